@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) for queries whose result it can state exactly.
+
+Each statement reads the source tables as views named after them.  Tests run
+the statement and the Spark query over the same folder and compare rows.
+"""
+
+from __future__ import annotations
+
+ORACLES: dict[str, str] = {}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
+from ..functions.timecols import local_wall
 
 KEY = "encounter_block"
 
@@ -83,13 +84,7 @@ def duplicate_audit(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Da
     """Key values occurring more than once, per table, with the surplus rows."""
     parts = []
     for name, (df, keys) in tables.items():
-        as_text = [
-            F.coalesce(
-                F.date_format(F.col(k), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") if dict(df.dtypes)[k].startswith("timestamp") else F.col(k).cast("string"),
-                F.lit(""),
-            )
-            for k in keys
-        ]
+        as_text = [F.coalesce(iso_utc(F.col(k)) if dict(df.dtypes)[k].startswith("timestamp") else F.col(k).cast("string"), F.lit("")) for k in keys]
         parts.append(
             df.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1).select(
                 F.lit(name).alias("table_name"), F.concat_ws("|", *as_text).alias("key_value"), F.col("n_rows").cast("long"),
@@ -102,6 +97,13 @@ def duplicate_audit(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Da
     return out
 
 
+def iso_utc(ts: Column) -> Column:
+    """ISO-8601 text of an instant in UTC, with microseconds only when non-zero."""
+    wall = local_wall(ts, "UTC")
+    base = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
+    return F.when(F.pmod(F.unix_micros(ts), F.lit(1_000_000)) != 0, F.concat(base, F.date_format(wall, ".SSSSSS"))).otherwise(base)
+
+
 def null_percentages(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Percent of null values per column, long format."""
     aggs = df.agg(F.count("*").alias("_n"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])

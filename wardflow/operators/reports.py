@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from ..functions.timecols import SITE_TZ, local_wall, micros_between, wall_of_key
 
 KEY = "encounter_block"
-BUSINESS = F.col("recorded_hour").between(8, 16)
+
+
+def business(hours: tuple[int, int] = (8, 16)) -> Column:
+    """Local hour inside the business range (inclusive)."""
+    return F.col("recorded_hour").between(*hours)
 
 
 def stack_criteria(df: DataFrame, criteria: Mapping[str, Sequence[str] | str], keep: Sequence[str], names: Sequence[str] = ("flag",)) -> DataFrame:
@@ -41,10 +45,10 @@ def eligibility_summary(flagged: DataFrame, criteria: Mapping[str, tuple[str, st
         long = stack_criteria(rows, criteria, [KEY, "recorded_hour"], ("all_flag", "bus_flag"))
         per_block = long.groupBy("criterion", KEY).agg(
             F.count("*").alias("h"),
-            F.count_if(BUSINESS).alias("bh"),
+            F.count_if(business()).alias("bh"),
             F.max("all_flag").alias("ever"),
             F.sum("all_flag").alias("eh"),
-            F.sum(F.when(BUSINESS, F.col("bus_flag")).otherwise(0)).alias("ebh"),
+            F.sum(F.when(business(), F.col("bus_flag")).otherwise(0)).alias("ebh"),
         )
         parts.append(
             per_block.groupBy("criterion").agg(
@@ -77,7 +81,7 @@ def daily_trend(flagged: DataFrame, criteria: Mapping[str, str], max_clock: int
     rows = flagged.where(F.col("time_from_vent") <= max_clock)
     long = stack_criteria(rows, criteria, ["time_from_vent", "recorded_hour"])
     out = long.groupBy("criterion", (F.col("time_from_vent") / 24).cast("int").alias("day")).agg(
-        F.count_if(BUSINESS).alias("business_hours"), F.count_if(BUSINESS & (F.col("flag") == 1)).alias("eligible_hours")
+        F.count_if(business()).alias("business_hours"), F.count_if(business() & (F.col("flag") == 1)).alias("eligible_hours")
     )
     return out.select(
         "criterion", "day", F.col("business_hours").cast("long"), F.col("eligible_hours").cast("long"),

@@ -19,6 +19,30 @@ ALL_HOURS = {
     "Patel": "patel_flag_all_hours", "TEAM": "team_flag_all_hours",
     "Yellow": "any_yellow_or_green_no_red_all_hours", "Green": "all_green_no_red_all_hours",
 }
+# Reference SQL (DuckDB dialect) for the unit audit; tests compare the query with it.
+UNIT_VALIDITY_SQL = """
+WITH ok(med_category, med_dose_unit) AS (VALUES
+  ('norepinephrine', 'mcg/kg/min'), ('norepinephrine', 'mcg/kg/hr'), ('norepinephrine', 'mg/kg/hr'), ('norepinephrine', 'mcg/min'), ('norepinephrine', 'mg/hr'),
+  ('epinephrine', 'mcg/kg/min'), ('epinephrine', 'mcg/kg/hr'), ('epinephrine', 'mg/kg/hr'), ('epinephrine', 'mcg/min'), ('epinephrine', 'mg/hr'),
+  ('phenylephrine', 'mcg/kg/min'), ('phenylephrine', 'mcg/kg/hr'), ('phenylephrine', 'mg/kg/hr'), ('phenylephrine', 'mcg/min'), ('phenylephrine', 'mg/hr'),
+  ('dopamine', 'mcg/kg/min'), ('dopamine', 'mcg/kg/hr'), ('dopamine', 'mg/kg/hr'), ('dopamine', 'mcg/min'), ('dopamine', 'mg/hr'),
+  ('dobutamine', 'mcg/kg/min'), ('dobutamine', 'mcg/kg/hr'), ('dobutamine', 'mg/kg/hr'), ('dobutamine', 'mcg/min'), ('dobutamine', 'mg/hr'),
+  ('metaraminol', 'mg/hr'), ('metaraminol', 'mcg/min'),
+  ('angiotensin', 'ng/kg/min'), ('angiotensin', 'ng/kg/hr'),
+  ('vasopressin', 'units/min'), ('vasopressin', 'units/hr'), ('vasopressin', 'milliunits/min'), ('vasopressin', 'milliunits/hr'),
+  ('vasopressin', 'milli-units/kg/hr'), ('vasopressin', 'milli-units/min'), ('vasopressin', 'milli-units/hr'),
+  ('vasopressin', 'milli-units/kg/h'), ('vasopressin', 'milliunits/kg/h'), ('vasopressin', 'milli-units/kg/min'),
+  ('vasopressin', 'milliunits/kg/min'))
+SELECT m.med_category, m.med_dose_unit, count(*) AS n_rows,
+       CASE WHEN bool_or(ok.med_category IS NOT NULL) THEN 'Valid'
+            WHEN m.med_category IN (SELECT med_category FROM ok) THEN 'Not an acceptable unit'
+            ELSE 'Not a vasoactive' END AS unit_validity
+FROM medication_admin_continuous m
+LEFT JOIN ok ON ok.med_category = m.med_category AND ok.med_dose_unit = m.med_dose_unit
+WHERE m.med_category IS NOT NULL AND m.med_dose_unit IS NOT NULL
+GROUP BY m.med_category, m.med_dose_unit
+"""
+
 CONSENSUS_REPORTED = [c for c in el.CONSENSUS_OUT if c not in ("all_green_no_red_yellow", "yellow_all_green", "all_yellow_no_red_green", "any_yellow_no_red_green")]
 
 

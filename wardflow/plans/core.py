@@ -17,6 +17,64 @@ from .study import ID, KEY, study
 
 PANEL_KEY = joins.PANEL_KEY
 
+# Reference SQL (DuckDB dialect, tables as views by name) for queries whose
+# result plain SQL states exactly; tests compare each query with its statement.
+
+VITALS_SUBSET_SQL = """
+SELECT hospitalization_id, recorded_dttm, vital_category, vital_value
+FROM vitals WHERE vital_category IN ('heart_rate', 'map', 'spo2')
+"""
+
+BOUNDED_VITALS_SQL = """
+SELECT hospitalization_id, recorded_dttm, vital_category,
+       CASE WHEN vital_value BETWEEN b.lo AND b.hi THEN vital_value END AS vital_value
+FROM vitals v JOIN (VALUES ('height_cm', 76.0, 255.0), ('weight_kg', 20.0, 1100.0), ('spo2', 60.0, 100.0),
+                           ('map', 0.0, 150.0), ('dbp', 0.0, 200.0), ('sbp', 0.0, 300.0),
+                           ('heart_rate', 0.0, 300.0), ('respiratory_rate', 0.0, 60.0)) b(cat, lo, hi)
+  ON v.vital_category = b.cat
+"""
+
+SITE_LOCAL_VITALS_SQL = """
+SELECT hospitalization_id, recorded_dttm, timezone('US/Central', recorded_dttm) AS recorded_local,
+       CAST(timezone('US/Central', recorded_dttm) AS DATE) AS recorded_date,
+       CAST(hour(timezone('US/Central', recorded_dttm)) AS INTEGER) AS recorded_hour,
+       isodow(timezone('US/Central', recorded_dttm)) <= 5 AS is_weekday, vital_category, vital_value
+FROM vitals
+"""
+
+ADULT_ADMISSIONS_SQL = """
+SELECT DISTINCT patient_id, hospitalization_id, admission_dttm, discharge_dttm, age_at_admission, discharge_category
+FROM hospitalization
+WHERE age_at_admission >= 18
+  AND timezone('US/Central', admission_dttm) >= TIMESTAMP '2018-01-01 00:00:00'
+  AND timezone('US/Central', admission_dttm) <= TIMESTAMP '2024-12-31 00:00:00'
+"""
+
+STITCHED_STAYS_SQL = """
+WITH h AS (SELECT DISTINCT * FROM hospitalization),
+o AS (SELECT *, lag(discharge_dttm) OVER (PARTITION BY patient_id ORDER BY admission_dttm, hospitalization_id) AS prev_dis FROM h),
+s AS (SELECT *, CASE WHEN patient_id IS NOT NULL AND prev_dis IS NOT NULL AND admission_dttm IS NOT NULL
+                      AND admission_dttm - prev_dis < INTERVAL 6 HOUR THEN 0 ELSE 1 END AS is_start FROM o),
+c AS (SELECT *, sum(is_start) OVER (PARTITION BY patient_id ORDER BY admission_dttm, hospitalization_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS chain FROM s)
+SELECT patient_id, hospitalization_id,
+       first_value(hospitalization_id) OVER (PARTITION BY patient_id, chain ORDER BY admission_dttm, hospitalization_id) AS encounter_block
+FROM c
+"""
+
+PARALYTIC_RUNS_SQL = """
+WITH t AS (SELECT DISTINCT hospitalization_id, med_category, admin_dttm FROM medication_admin_continuous
+           WHERE med_category IN ('cisatracurium', 'vecuronium') AND admin_dttm IS NOT NULL),
+g AS (SELECT *, CASE WHEN admin_dttm - lag(admin_dttm) OVER w <= INTERVAL 1 HOUR THEN 0 ELSE 1 END AS is_new FROM t
+      WINDOW w AS (PARTITION BY hospitalization_id, med_category ORDER BY admin_dttm)),
+r AS (SELECT *, sum(is_new) OVER (PARTITION BY hospitalization_id, med_category ORDER BY admin_dttm
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM g),
+s AS (SELECT hospitalization_id, med_category, min(admin_dttm) AS run_start, max(admin_dttm) AS run_end,
+             epoch_us(max(admin_dttm) - min(admin_dttm)) / 3600e6 AS run_hours
+      FROM r GROUP BY hospitalization_id, med_category, run)
+SELECT *, max(run_hours) OVER (PARTITION BY hospitalization_id, med_category) AS longest_run_hours FROM s
+"""
+
 
 def load_source_tables(spark: SparkSession, path: str) -> DataFrame:
     """Vitals rows of heart rate, MAP and SpO2 (exact labels), all columns, no limit."""

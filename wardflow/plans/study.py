@@ -47,7 +47,9 @@ class Study:
         self.start, self.end, self.min_age, self.gap_hours = start, end, min_age, gap_hours
         self.site = site
         key = f"{os.path.abspath(tables_path)}|{tz}|{start}|{end}|{min_age}|{gap_hours}"
-        self.stages = StageStore(spark, key, stage_root)
+        # ``wardflow.stage.root`` (a session setting) places stage tables elsewhere
+        # under shared storage, e.g. to time a run from scratch.
+        self.stages = StageStore(spark, key, stage_root or spark.conf.get("wardflow.stage.root", None))
 
     # ------------------------------------------------------------------ sources
 
@@ -275,7 +277,7 @@ _STUDIES: dict = {}
 
 def study(spark: SparkSession, tables_path: str, **kwargs) -> Study:
     """The process-wide :class:`Study` for a session, path and parameters."""
-    key = (id(spark), os.path.abspath(tables_path), tuple(sorted(kwargs.items())))
+    key = (id(spark), os.path.abspath(tables_path), spark.conf.get("wardflow.stage.root", None), tuple(sorted(kwargs.items())))
     if key not in _STUDIES:
         _STUDIES[key] = Study(spark, tables_path, **kwargs)
     return _STUDIES[key]

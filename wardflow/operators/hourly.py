@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.timecols import SITE_TZ, hour_key, micros_between, wall_of_key
+from . import scan
 from .joins import PANEL_KEY, panel_keys
 from .timeseries import HOUR_KEY, fill_down_up, fill_forward, lookback_value, ordered, relative_clock, running, sticky_flag
 
@@ -23,7 +24,7 @@ def hourly_ventilation(log: DataFrame, tz: str = SITE_TZ) -> DataFrame:
     """Per block-hour: min and max of the main settings, tracheostomy (filled
     forward per block, else 0) and on-ventilator flags as maxima."""
     order = ["recorded_dttm", "is_scaffold", "hospitalization_id"]
-    df = fill_forward(log, ["encounter_block"], order, ["tracheostomy"])
+    df = scan.fill(scan.add_chunk(log, "recorded_dttm"), ["encounter_block"], order, ["tracheostomy"])
     df = df.select("encounter_block", *hour_key("recorded_dttm", tz), *VENT_STATS, "tracheostomy", "on_vent")
     aggs = []
     for c in VENT_STATS:

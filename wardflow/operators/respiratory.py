@@ -4,8 +4,9 @@ Charting leaves the device or mode empty, duplicates timestamps and only
 records settings when they change.  The passes below infer missing devices,
 resolve collisions, add hourly marker rows, number nested device/mode
 episodes and fill settings inside the finest episode.  Every window is
-partitioned by stay (optionally plus an episode id), so the whole chain runs
-on one hash partitioning of the log.
+partitioned by stay and a time chunk (see :mod:`wardflow.operators.scan`),
+so the whole chain runs on one hash partitioning of the log and a very long
+stay is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.timecols import MICROS_PER_HOUR, utc_hour_floor
 from . import clean
-from .timeseries import fill_down_up, fill_forward, ordered, running
+from . import scan
+from .scan import CHUNK
+from .timeseries import order_cols
 
 ID = "hospitalization_id"
 LABELS = ["device_category", "device_name", "mode_category", "mode_name"]
@@ -81,6 +84,24 @@ def modal_labels(resp: DataFrame) -> DataFrame:
     )
 
 
+CHUNK_HOURS = 24.0
+
+
+def chunked(df: DataFrame, hours: float | None = None) -> DataFrame:
+    """Add the time chunk of ``recorded_dttm`` (``CHUNK_HOURS`` wide) unless present."""
+    return df if CHUNK in df.columns else scan.add_chunk(df, "recorded_dttm", hours or CHUNK_HOURS)
+
+
+def _with_neighbour_device(df: DataFrame) -> DataFrame:
+    return scan.neighbours(df, [ID], ROW_ORDER, ["device_category"])
+
+
+def _neighbour_is(value: str) -> Column:
+    return F.coalesce(F.col("_prev_device_category") == value, F.lit(False)) | F.coalesce(
+        F.col("_next_device_category") == value, F.lit(False)
+    )
+
+
 def _label(labels: DataFrame, name: str) -> Column:
     return labels.where(F.col("label") == name).select("value").scalar()
 
@@ -98,22 +119,18 @@ def infer_device(resp: DataFrame, labels: DataFrame) -> DataFrame:
     df = resp.withColumns({"device_category": F.when(a, F.lit("imv")).otherwise(cat), "device_name": F.when(a, m_imv).otherwise(name)})
     df = df.withColumn("device_name", F.when(_is("device_category", "imv") & name.isNull(), m_imv).otherwise(name))
 
-    def neighbour_is(value: str) -> Column:
-        w = ordered([ID], ROW_ORDER)
-        return F.coalesce(F.lag("device_category").over(w) == value, F.lit(False)) | F.coalesce(
-            F.lead("device_category").over(w) == value, F.lit(False)
-        )
-
     # b) between IMV rows with full ventilator settings
+    df = _with_neighbour_device(chunked(df))
     df = df.withColumn(
-        "_m", cat.isNull() & neighbour_is("imv") & _gt("peep_set", 1) & _gt("resp_rate_set", 1) & _gt("tidal_volume_set", 1)
+        "_m", cat.isNull() & _neighbour_is("imv") & _gt("peep_set", 1) & _gt("resp_rate_set", 1) & _gt("tidal_volume_set", 1)
     )
     df = df.withColumns(
         {"device_category": F.when(F.col("_m"), F.lit("imv")).otherwise(cat), "device_name": F.when(F.col("_m"), m_imv).otherwise(name)}
     )
     # c) next to NIPPV rows with inspiratory and support pressures
+    df = _with_neighbour_device(scan.cut(df.drop("_prev_device_category", "_next_device_category")))
     df = df.withColumn(
-        "_m", cat.isNull() & neighbour_is("nippv") & _gt("peak_inspiratory_pressure_set", 1) & _gt("pressure_support_set", 1)
+        "_m", cat.isNull() & _neighbour_is("nippv") & _gt("peak_inspiratory_pressure_set", 1) & _gt("pressure_support_set", 1)
     )
     df = df.withColumns(
         {
@@ -122,9 +139,10 @@ def infer_device(resp: DataFrame, labels: DataFrame) -> DataFrame:
         }
     )
     # d) back to IMV: not a trach device, volume and rate set
+    df = _with_neighbour_device(df.drop("_prev_device_category", "_next_device_category"))
     df = df.withColumn(
         "_m",
-        cat.isNull() & ~_contains("device_name", "trach") & neighbour_is("imv") & _gt("tidal_volume_set", 0) & _gt("resp_rate_set", 0),
+        cat.isNull() & ~_contains("device_name", "trach") & _neighbour_is("imv") & _gt("tidal_volume_set", 0) & _gt("resp_rate_set", 0),
     )
     fill_mode = F.col("_m") & F.col("mode_category").isNull()
     df = df.withColumns(
@@ -135,14 +153,14 @@ def infer_device(resp: DataFrame, labels: DataFrame) -> DataFrame:
             "mode_name": F.when(fill_mode, m_cmv).otherwise(F.col("mode_name")),
         }
     )
-    return df.drop("_m")
+    return df.drop("_m", "_prev_device_category", "_next_device_category")
 
 
 def resolve_collisions(resp: DataFrame) -> DataFrame:
     """At a (stay, time) charted more than once drop NIPPV rows, recount, then
     drop rows without a device.  This can remove every row at that time."""
-    w = Window.partitionBy(ID, "recorded_dttm")
-    df = resp.withColumn("_n", F.count("*").over(w)).where(~((F.col("_n") > 1) & _is("device_category", "nippv")))
+    w = Window.partitionBy(ID, CHUNK, "recorded_dttm")
+    df = chunked(resp).withColumn("_n", F.count("*").over(w)).where(~((F.col("_n") > 1) & _is("device_category", "nippv")))
     df = df.withColumn("_n", F.count("*").over(w)).where(~((F.col("_n") > 1) & F.col("device_category").isNull()))
     return df.drop("_n")
 
@@ -150,12 +168,12 @@ def resolve_collisions(resp: DataFrame) -> DataFrame:
 def drop_artifacts(resp: DataFrame) -> DataFrame:
     """Drop a lone NIPPV row before a trach collar, rows with nothing charted,
     and keep the first row per (stay, time) in row order."""
-    w = ordered([ID], ROW_ORDER)
-    prev, nxt = F.lag("device_category").over(w), F.lead("device_category").over(w)
+    df = _with_neighbour_device(chunked(resp))
+    prev, nxt = F.col("_prev_device_category"), F.col("_next_device_category")
     lone = _is("device_category", "nippv") & F.coalesce(nxt == "trach collar", F.lit(False)) & ~F.coalesce(prev == "nippv", F.lit(False))
-    df = resp.withColumn("_drop", lone).where(~F.col("_drop")).drop("_drop")
+    df = df.withColumn("_drop", lone).where(~F.col("_drop")).drop("_drop", "_prev_device_category", "_next_device_category")
     df = df.where(F.greatest(*[F.col(c).isNotNull() for c in CHARTED]))
-    first = F.row_number().over(ordered([ID, "recorded_dttm"], ROW_ORDER[1:]))
+    first = F.row_number().over(Window.partitionBy(ID, CHUNK, "recorded_dttm").orderBy(*order_cols(ROW_ORDER[1:])))
     return df.withColumn("_r", first).where(F.col("_r") == 1).drop("_r")
 
 
@@ -175,30 +193,30 @@ def hour_markers(raw: DataFrame, like: DataFrame) -> DataFrame:
 def add_hour_markers(cleaned: DataFrame, raw: DataFrame) -> DataFrame:
     """Cleaned rows (``is_scaffold`` false) plus the hourly markers of the raw log."""
     charted = cleaned.withColumn("is_scaffold", F.lit(False))
-    return charted.unionByName(hour_markers(raw, charted))
+    if CHUNK in charted.columns:
+        charted = charted.drop(CHUNK)
+    return chunked(charted.unionByName(hour_markers(raw, charted)))
 
 
 def _change_count(df: DataFrame, label: str, out: str, parent: str | None = None) -> DataFrame:
+    """Running count of label changes (null read as 'missing'), starting at 1;
+    a change of ``parent`` also counts."""
     lbl = F.coalesce(F.col(label), F.lit("missing"))
-    w = ordered([ID], LOG_ORDER)
-    changed = F.coalesce(lbl != F.lag(lbl).over(w), F.lit(True))
-    if parent is not None:
-        changed = changed | F.coalesce(F.col(parent) != F.lag(parent).over(w), F.lit(True))
-    df = df.withColumn("_chg", changed.cast("int"))
-    return df.withColumn(out, F.sum("_chg").over(running([ID], LOG_ORDER)).cast("int")).drop("_chg")
+    key = F.struct(F.col(parent), lbl) if parent else F.struct(lbl)
+    return scan.change_count(df, [ID], LOG_ORDER, key, out)
 
 
 def nested_episodes(log: DataFrame) -> DataFrame:
     """Fill labels into nested runs and number them: device category, device
     name, mode category, mode name.  Ids start at 1 per stay."""
-    df = fill_forward(log, [ID], LOG_ORDER, ["device_category"])
+    df = scan.fill(chunked(log), [ID], LOG_ORDER, ["device_category"])
     df = _change_count(df, "device_category", "device_cat_id")
-    df = fill_down_up(df, [ID, "device_cat_id"], LOG_ORDER, ["device_name"])
+    df = scan.cut(scan.fill_within(df, [ID], LOG_ORDER, ["device_cat_id"], ["device_name"]))
     df = _change_count(df, "device_name", "device_id")
-    df = fill_down_up(df, [ID, "device_id"], LOG_ORDER, ["mode_category"])
-    df = _change_count(df, "mode_category", "mode_cat_id", parent="device_id")
-    df = fill_down_up(df, [ID, "mode_cat_id"], LOG_ORDER, ["mode_name"])
-    return _change_count(df, "mode_name", "mode_name_id", parent="mode_cat_id")
+    df = scan.fill_within(df, [ID], LOG_ORDER, ["device_id"], ["mode_category"])
+    df = scan.cut(_change_count(df, "mode_category", "mode_cat_id", parent="device_id"))
+    df = scan.fill_within(df, [ID], LOG_ORDER, ["mode_cat_id"], ["mode_name"])
+    return scan.cut(_change_count(df, "mode_name", "mode_name_id", parent="mode_cat_id"))
 
 
 def apply_setting_rules(df: DataFrame) -> DataFrame:
@@ -218,17 +236,17 @@ def apply_setting_rules(df: DataFrame) -> DataFrame:
 def fill_settings(df: DataFrame) -> DataFrame:
     """Down-up fill of the settings inside each finest episode, restarting at
     every trach-collar row; tracheostomy carried forward per stay."""
-    df = df.withColumn(
-        "_tc", F.sum(_is("device_category", "trach collar").cast("int")).over(running([ID, "mode_name_id"], LOG_ORDER))
-    )
-    df = fill_down_up(df, [ID, "mode_name_id", "_tc"], LOG_ORDER, FILL_SETTINGS).drop("_tc")
+    # Trach-collar rows counted over the whole stay: together with the
+    # episode id this numbers the same segments as a count restarted per episode.
+    df = scan.running_sum(chunked(df), [ID], LOG_ORDER, _is("device_category", "trach collar").cast("int"), "_tc")
+    df = scan.fill_within(df, [ID], LOG_ORDER, ["mode_name_id", "_tc"], FILL_SETTINGS).drop("_tc")
     df = df.withColumn(
         "mode_category",
         F.when(F.col("mode_category").isNull() & _contains("device_name", "t-piece"), F.lit("blow by")).otherwise(F.col("mode_category")),
     )
     # Charted rows are unique per (stay, time) and markers per hour, so no
     # exact repeats remain and no de-duplication shuffle is needed.
-    return fill_forward(df, [ID], LOG_ORDER, ["tracheostomy"])
+    return scan.fill(df, [ID], LOG_ORDER, ["tracheostomy"])
 
 
 def prepare(resp: DataFrame) -> DataFrame:
@@ -246,11 +264,11 @@ def repair_log(raw: DataFrame, id_map: DataFrame | None = None) -> DataFrame:
     """
     prepared = prepare(raw)
     labels = modal_labels(prepared)
-    cleaned = drop_artifacts(resolve_collisions(infer_device(prepared, labels)))
+    cleaned = drop_artifacts(scan.cut(resolve_collisions(infer_device(prepared, labels))))
     log = add_hour_markers(cleaned, raw)
     log = fill_settings(apply_setting_rules(nested_episodes(log)))
     log = clean.impute_fio2_from_flow(clean.null_outliers(log))
-    log = log.withColumn("on_vent", _is("device_category", "imv").cast("int"))
+    log = log.withColumn("on_vent", _is("device_category", "imv").cast("int")).drop(CHUNK)
     if id_map is not None:
         log = log.join(id_map.select(ID, "encounter_block"), ID, "inner")
     return log

@@ -13,24 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecols import MICROS_PER_HOUR, SITE_TZ, hour_key, micros_between, utc_hour_floor
+from . import scan
 from .clean import dedupe_by_key
+from .scan import order_cols
 
 HOUR_KEY = ["recorded_date", "recorded_hour"]
 
 
-def order_cols(order: Sequence, reverse: bool = False) -> list[Column]:
-    """Sort expressions from names or ``(name, 'nulls_last')`` pairs, optionally reversed."""
-    out = []
-    for item in order:
-        name, nulls_last = (item, False) if isinstance(item, str) else (item[0], item[1] == "nulls_last")
-        c = F.col(name)
-        if not reverse:
-            out.append(c.asc_nulls_last() if nulls_last else c.asc_nulls_first())
-        else:
-            out.append(c.desc_nulls_first() if nulls_last else c.desc_nulls_last())
-    return out
-
-
 def running(part: Sequence[str], order: Sequence, reverse: bool = False, lookback: int | None = None):
     lo = Window.unboundedPreceding if lookback is None else -lookback
     return Window.partitionBy(*part).orderBy(*order_cols(order, reverse)).rowsBetween(lo, Window.currentRow)
@@ -190,6 +179,9 @@ def infusion_runs(
 ) -> DataFrame:
     """Split infusion records into runs per entity and drug.
 
+    The gap test and run numbering are chunked scans (:mod:`.scan`), so one
+    entity with a very long record is spread over many tasks.
+
     A record more than ``max_gap_hours`` after the previous one starts a new
     run (exactly the gap continues it); repeated times count once.  Gives
     ``run_start``, ``run_end``, ``run_hours``, ``n_rows`` (records, repeats
@@ -199,11 +191,11 @@ def infusion_runs(
     if drugs is not None:
         meds = meds.where(F.col("med_category").isin(list(drugs)))
     times = meds.where(F.col(ts).isNotNull()).groupBy(*part, ts).agg(F.count("*").alias("_n"))
-    w = ordered(part, [ts])
-    gap = micros_between(F.lag(ts).over(w), F.col(ts))
-    starts = times.withColumn("_new", F.coalesce(gap > F.lit(int(max_gap_hours * MICROS_PER_HOUR)), F.lit(True)).cast("int"))
+    times = scan.neighbours(scan.add_chunk(times, ts), part, [ts], [ts])
+    gap = micros_between(F.col(f"_prev_{ts}"), F.col(ts))
+    new = F.coalesce(gap > F.lit(int(max_gap_hours * MICROS_PER_HOUR)), F.lit(True)).cast("int")
     runs = (
-        starts.withColumn("_run", F.sum("_new").over(running(part, [ts])))
+        scan.running_sum(times, part, [ts], new, "_run")
         .groupBy(*part, "_run")
         .agg(F.min(ts).alias("run_start"), F.max(ts).alias("run_end"), F.sum("_n").alias("n_rows"))
         .withColumn("run_hours", micros_between(F.col("run_start"), F.col("run_end")) / F.lit(float(MICROS_PER_HOUR)))

@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,14 @@ def _code_fingerprint() -> str:
 CODE_FINGERPRINT = _code_fingerprint()
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Write an intermediate result under the checkpoint directory and read it back."""
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "wardflow-scratch", spark.sparkContext.applicationId, uuid.uuid4().hex)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 class StageStore:
     """Named stage tables of one study run, under one directory.
 

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from wardflow.operators import respiratory
 from wardflow.plans.study import Study
 
 from . import respiratory_brute as brute
@@ -27,10 +28,15 @@ def study_small(spark, sf001):
     return Study(spark, sf001, stage_root=None)
 
 
-def test_repair_matches_literal_version(study_small):
+@pytest.mark.parametrize("split", [False, True], ids=["per-stay", "chunked"])
+def test_repair_matches_literal_version(study_small, split):
     raw = study_small.resp_vent_raw.toPandas()
     expected = _frame(brute.repair(raw))
-    got = _frame(study_small.respiratory_log.toPandas())
+    got = _frame(respiratory.repair_log(study_small.resp_vent_raw, study_small.vent_stays, split=split).toPandas())
+    _assert_same(got, expected)
+
+
+def _assert_same(got: pd.DataFrame, expected: pd.DataFrame) -> None:
     assert len(got) == len(expected)
     for c in COLS:
         a, b = got[c], expected[c]
@@ -41,6 +47,14 @@ def test_repair_matches_literal_version(study_small):
             assert not mism.any(), (c, got[mism].head(), expected[mism].head())
 
 
+def test_chunked_scans_cross_many_chunk_borders(study_small, monkeypatch):
+    monkeypatch.setattr(respiratory, "CHUNK_HOURS", 1.0)
+    raw = study_small.resp_vent_raw.toPandas()
+    expected = _frame(brute.repair(raw))
+    got = _frame(respiratory.repair_log(study_small.resp_vent_raw, study_small.vent_stays, split=True).toPandas())
+    _assert_same(got, expected)
+
+
 def test_charted_rows_unique_per_time(study_small):
     log = study_small.respiratory_log
     charted = log.where("not is_scaffold")

@@ -126,11 +126,14 @@ class Study:
 
     @cached_property
     def grid(self) -> DataFrame:
-        return timeseries.hourly_grid(self.spans, tz=self.tz)
+        return self.stages.get_or_write("grid", lambda: timeseries.hourly_grid(self.spans, tz=self.tz))
 
     @cached_property
     def hourly_ventilation(self) -> DataFrame:
-        return hourly.hourly_ventilation(self.respiratory_log.join(self.spans.select(KEY), KEY, "left_semi"), self.tz)
+        return self.stages.get_or_write(
+            "hourly_ventilation",
+            lambda: hourly.hourly_ventilation(self.respiratory_log.join(self.spans.select(KEY), KEY, "left_semi"), self.tz),
+        )
 
     @cached_property
     def short_vent(self) -> DataFrame:
@@ -150,7 +153,7 @@ class Study:
     @cached_property
     def body_size(self) -> DataFrame:
         b = joins.nearest_baseline(self.bounded_vitals, self.spans, ["weight_kg", "height_cm"])
-        return b.withColumn("bmi", F.col("weight_kg") / F.pow(F.col("height_cm") / 100.0, 2))
+        return self.stages.get_or_write("body_size", lambda: b.withColumn("bmi", F.col("weight_kg") / F.pow(F.col("height_cm") / 100.0, 2)))
 
     @cached_property
     def derived_vitals(self) -> DataFrame:
@@ -158,7 +161,7 @@ class Study:
 
     @cached_property
     def hourly_vitals(self) -> DataFrame:
-        return hourly.hourly_vitals(self.derived_vitals, tz=self.tz)
+        return self.stages.get_or_write("hourly_vitals", lambda: hourly.hourly_vitals(self.derived_vitals, tz=self.tz))
 
     @cached_property
     def meds_cohort(self) -> DataFrame:
@@ -170,7 +173,8 @@ class Study:
         m = m.join(self.body_size.select(KEY, "weight_kg"), KEY, "left")
         m = clean.convert_doses(m, "weight_kg", rules.PRESSORS)
         m = clean.bound_by_category(m, rules.PRESSOR_BOUNDS, "med_category", "med_dose_converted", mode="drop")
-        return m.select(KEY, ID, "admin_dttm", "med_category", "med_dose", "med_dose_unit", "med_dose_converted")
+        cols = [KEY, ID, "admin_dttm", "med_category", "med_dose", "med_dose_unit", "med_dose_converted"]
+        return self.stages.get_or_write("pressor_doses", lambda: m.select(*cols))
 
     @cached_property
     def hourly_doses(self) -> DataFrame:
@@ -182,26 +186,32 @@ class Study:
 
     @cached_property
     def ne_hourly(self) -> DataFrame:
-        return hourly.pressor_equivalent(self.hourly_doses, self.dose_span_grid)
+        return self.stages.get_or_write("ne_hourly", lambda: hourly.pressor_equivalent(self.hourly_doses, self.dose_span_grid))
 
     @cached_property
     def antihypertensive_flags(self) -> DataFrame:
-        return hourly.hourly_drug_flags(self.meds_cohort, rules.ANTIHYPERTENSIVES, "red_meds_flag", self.tz)
+        return self.stages.get_or_write(
+            "antihypertensive_flags", lambda: hourly.hourly_drug_flags(self.meds_cohort, rules.ANTIHYPERTENSIVES, "red_meds_flag", self.tz)
+        )
 
     @cached_property
     def paralytic_flags(self) -> DataFrame:
-        return hourly.hourly_drug_flags(self.meds_cohort, rules.PARALYTICS, "paralytics_flag", self.tz)
+        return self.stages.get_or_write(
+            "paralytic_flags", lambda: hourly.hourly_drug_flags(self.meds_cohort, rules.PARALYTICS, "paralytics_flag", self.tz)
+        )
 
     @cached_property
     def lactate_hourly(self) -> DataFrame:
         labs = self.blocked("labs").join(self.spans.select(KEY), KEY, "left_semi")
-        return hourly.hourly_lab_nearest(labs, self.spans, tz=self.tz)
+        return self.stages.get_or_write("lactate_hourly", lambda: hourly.hourly_lab_nearest(labs, self.spans, tz=self.tz))
 
     # ------------------------------------------------------------------ panel
 
     @cached_property
     def excluded_blocks(self) -> DataFrame:
-        return self.short_vent.select(KEY).unionByName(self.trach_start.select(KEY)).distinct()
+        return self.stages.get_or_write(
+            "excluded_blocks", lambda: self.short_vent.select(KEY).unionByName(self.trach_start.select(KEY)).distinct()
+        )
 
     def build_panel(self) -> DataFrame:
         return hourly.assemble_panel(

@@ -39,10 +39,16 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; a new private folder only when unset."""
+    """The session's checkpoint directory.
+
+    On a cluster it must name shared storage; only a local session without one
+    gets a new private folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder for stage tables")
     if not root:
         root = tempfile.mkdtemp(prefix="wardflow-")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -25,7 +25,10 @@ def numeric_summary(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     by the measurement resolution rather than by the row count.
     """
     v = F.col(value)
-    return df.where(F.greatest(*[F.col(b).isNotNull() for b in by]) if len(by) > 1 else F.col(by[0]).isNotNull()).groupBy(*by).agg(
+    keep = F.lit(True)
+    for b in by:
+        keep = keep & F.col(b).isNotNull()
+    return df.where(keep).groupBy(*by).agg(
         F.count(v).cast("long").alias("n"),
         F.count_if(v.isNull()).cast("long").alias("n_missing"),
         F.min(v).alias("min"),

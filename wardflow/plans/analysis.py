@@ -376,6 +376,18 @@ def table_one(spark: SparkSession, path: str) -> DataFrame:
     return profile.table_one(df, subsets)
 
 
+SUMMARISED_SETTINGS = ["fio2_set", "peep_set", "lpm_set", "resp_rate_set", "resp_rate_obs", "tidal_volume_set", "pressure_support_set",
+                       "peak_inspiratory_pressure_set"]
+
+
+def respiratory_settings_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Repaired respiratory settings summarised per device, mode and setting (charted rows only)."""
+    log = study(spark, path).respiratory_log.where(~F.col("is_scaffold"))
+    stack = ", ".join(f"'{c}', `{c}`" for c in SUMMARISED_SETTINGS)
+    long = log.select("device_category", "mode_category", F.expr(f"stack({len(SUMMARISED_SETTINGS)}, {stack}) as (setting, value)"))
+    return profile.numeric_summary(long, "value", ["device_category", "mode_category", "setting"])
+
+
 def approx_vital_quantiles(spark: SparkSession, path: str) -> DataFrame:
     v = clean.bound_by_category(study(spark, path).table("vitals"), rules.VITAL_BOUNDS)
     return profile.approx_quantiles(v, "vital_value", "vital_category")

@@ -6,16 +6,16 @@ before it meets the panel, so joins always see small, unique keys.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.timecols import SITE_TZ, hour_key, micros_between, wall_of_key
+from ..functions.timecols import SITE_TZ, hour_key, micros_between
 from . import scan
 from .joins import PANEL_KEY, panel_keys
-from .timeseries import HOUR_KEY, fill_down_up, fill_forward, lookback_value, ordered, relative_clock, running, sticky_flag
+from .timeseries import HOUR_KEY, fill_down_up, fill_forward, lookback_value, relative_clock, running, sticky_flag
 
 VENT_STATS = ["fio2_set", "peep_set", "lpm_set", "resp_rate_obs"]
 

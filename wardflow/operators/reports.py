@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timecols import SITE_TZ, local_wall, micros_between, wall_of_key
+from ..functions.timecols import SITE_TZ, local_wall, wall_of_key
 
 KEY = "encounter_block"
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import failures as fa, hourly, survival
+from ..operators import hourly, survival
 from ..sources.stages import export_csv, path_exists
 from ..streaming import hourly_vitals_result, hourly_vitals_stream, infusion_runs_result, infusion_runs_stream
 from . import analysis
@@ -104,12 +104,11 @@ def eligibility_stage(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"hourly panel lacks required columns {missing}")
     events = s.events.withColumnRenamed("flag", "criterion")
     events.write.mode("overwrite").partitionBy("criterion").parquet(os.path.join(out, "events"))
-    for name in ("eligibility_summary", "component_failure_rates", "failure_overview", "flag_totals", "daily_trend"):
+    for name in ("eligibility_summary", "failure_overview", "flag_totals", "daily_trend"):
         export_csv(getattr(analysis, name)(spark, path), os.path.join(out, "reports", name), s.site)
-    never = fa.never_eligible(s.flagged)
-    rates = fa.component_failure_rates(s.flagged, never)
-    for crit in fa.NEVER_FLAGS:
-        export_csv(rates.where(F.col("criterion") == crit), os.path.join(out, "reports", f"component_failure_rates_{crit}"), s.site)
+    # One file per criterion, from a single pass over the flagged panel.
+    export_csv(analysis.component_failure_rates(spark, path), os.path.join(out, "reports", "component_failure_rates"), s.site,
+               partition_by=["criterion"])
     ev = spark.read.parquet(os.path.join(out, "events"))
     return ev.select("criterion", KEY, "time_eligibility", "time_death", "time_discharge_alive", "t_event", "outcome")
 

@@ -116,17 +116,21 @@ class StageStore:
         return self.write(build(), name, partition_by)
 
 
-def export_csv(df: DataFrame, path: str, site: str | None = None, single_file: bool = True) -> str:
+def export_csv(df: DataFrame, path: str, site: str | None = None, single_file: bool = True,
+               partition_by: list[str] | None = None) -> str:
     """Write a report with a header row, tagged with the site name.
 
-    Reports are aggregates, so they are written as one file; pass
-    ``single_file=False`` for row-level exports.
+    Reports are aggregates, so they are written as one file (per partition
+    value with ``partition_by``); pass ``single_file=False`` for row-level exports.
     """
     if site is not None:
         df = df.withColumn("site_name", F.lit(site))
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    writer = df.write.mode("overwrite").option("header", True)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
     return path
 
 

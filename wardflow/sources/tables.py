@@ -56,10 +56,20 @@ def schema_of(name: str) -> StructType:
     return _parse_datatype_string(SCHEMAS[name])
 
 
+def _exists(path: str) -> bool:
+    """Existence on the session's file system (local paths, HDFS, object stores)."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return os.path.exists(path)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def _locate(tables_path: str, name: str) -> tuple[str, str]:
     for fmt in ("parquet", "csv"):
         path = os.path.join(tables_path, f"{name}.{fmt}")
-        if os.path.exists(path):
+        if _exists(path):
             return path, fmt
     raise FileNotFoundError(f"table {name!r}: no {name}.parquet or {name}.csv under {tables_path}")
 
@@ -94,7 +104,7 @@ def read_table(
         path, fmt = _locate(tables_path, name)
     else:
         path = os.path.join(tables_path, f"{name}.{fmt}")
-        if not os.path.exists(path):
+        if not _exists(path):
             raise FileNotFoundError(path)
     if fmt == "parquet":
         raw = spark.read.parquet(path)

@@ -17,12 +17,18 @@ def source_stream(spark: SparkSession, tables_path: str, name: str, files_per_ba
         reader = reader.option("header", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not os.path.isdir(path):
+    if path.endswith(f".{fmt}") and not _is_dir(spark, path):
         # A single-file table: watch its folder and pick the file by name.
         return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
     return reader.load(path)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
+
+
 def batch_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id:012d}")
 

@@ -100,6 +100,8 @@ def read_table(
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}")
     schema = schema_of(name)
+    if fmt not in (None, "parquet", "csv"):
+        raise ValueError(f"unsupported format {fmt!r}: tables are Parquet or CSV")
     if fmt is None:
         path, fmt = _locate(tables_path, name)
     else:

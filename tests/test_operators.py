@@ -153,3 +153,20 @@ def test_censor_at_horizon(spark):
     ev = spark.createDataFrame([(72.0, 1), (90.0, 2), (10.0, 1)], "t_event double, outcome int")
     got = [(r.time, r.status) for r in survival.censor_at_horizon(ev, 72.0).collect()]
     assert got == [(72.0, 0), (72.0, 2), (10.0, 1)]
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_site_hours_do_not_depend_on_the_session_zone(spark, session_zone):
+    from wardflow.functions.timecols import hour_key
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        df = spark.createDataFrame(
+            [(1, 1509862620), (2, 1509866220), (3, 1710059400)], "k int, epoch long"
+        ).select("k", F.timestamp_seconds("epoch").alias("ts"))
+        got = {r.k: (str(r.recorded_date), r.recorded_hour) for r in df.select("k", *hour_key("ts")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    # 06:17 and 07:17 UTC on 2017-11-05 are both 01:17 in Chicago; 2024-03-10 08:30 UTC is 03:30.
+    assert got == {1: ("2017-11-05", 1), 2: ("2017-11-05", 1), 3: ("2024-03-10", 3)}

@@ -8,25 +8,26 @@ the site's wall-clock time, and date, hour and weekday are read from that.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SITE_TZ = "US/Central"
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def _session_tz() -> str:
-    spark = SparkSession.getActiveSession()
-    return spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
-
-
 def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def local_wall(ts, tz: str = SITE_TZ) -> Column:
-    """Wall-clock ``timestamp_ntz`` of an instant in zone ``tz``."""
-    return F.convert_timezone(F.lit(_session_tz()), F.lit(tz), col_(ts))
+    """Wall-clock ``timestamp_ntz`` of an instant in zone ``tz``.
+
+    ``from_utc_timestamp`` shifts the instant by the zone's offset at that
+    instant (no ambiguity), and the shifted count of microseconds is laid on
+    the NTZ epoch, so the session time zone never enters.
+    """
+    shifted = F.unix_micros(F.from_utc_timestamp(col_(ts), F.lit(tz)))
+    return F.timestamp_add("MICROSECOND", shifted, F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")))
 
 
 def local_date(ts, tz: str = SITE_TZ) -> Column:

@@ -122,7 +122,7 @@ def mean_hours_by_day(flagged: DataFrame, anchors: DataFrame, flags: Sequence[st
     and the hour, in local wall time, plus one.
     """
     df = flagged.join(anchors.select(KEY, "block_vent_start_dttm"), KEY)
-    elapsed = F.unix_micros(F.to_timestamp(wall_of_key())) - F.unix_micros(F.to_timestamp(local_wall("block_vent_start_dttm", tz)))
+    elapsed = F.timestamp_diff("MICROSECOND", local_wall("block_vent_start_dttm", tz), wall_of_key())
     df = df.withColumn("calendar_day", (F.floor(elapsed / F.lit(86_400_000_000)) + 1).cast("int"))
     parts = []
     for hname, h in horizons.items():

@@ -98,10 +98,20 @@ class StageStore:
         return path_exists(self.spark, os.path.join(self.path(name), "_SUCCESS"))
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write a stage table atomically: into a private folder, then renamed into place.
+
+        If another run finished the same stage first, its table is kept and read.
+        """
+        final = self.path(name)
+        private = f"{final}.tmp-{uuid.uuid4().hex}"
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(private)
+        src, fs = _hadoop_path(self.spark, private)
+        dst, _ = _hadoop_path(self.spark, final)
+        if not fs.exists(dst):
+            fs.rename(src, dst)
         return self.read(name)
 
     def read(self, name: str, schema=None) -> DataFrame:

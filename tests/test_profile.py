@@ -47,3 +47,14 @@ def test_primary_blocker_rule(spark, sf001):
         expected = max(firsts)[2] if firsts else "never_achieved"
         row = got[(got.criterion == "TEAM") & (got.encounter_block == block)].iloc[0]
         assert row.primary_blocker == expected
+
+
+def test_first_hour_rows_pick_the_first_qualifying_hour(spark, sf001):
+    from wardflow.operators import profile
+
+    f = study(spark, sf001).flagged
+    got = profile.first_hour_rows(f).where("subset = 'Patel Criteria'").toPandas().set_index("encounter_block").sort_index()
+    rows = f.toPandas()
+    hit = rows[rows.patel_flag == 1].sort_values("time_from_vent").groupby("encounter_block").first().sort_index()
+    assert list(got.index) == list(hit.index)
+    np.testing.assert_allclose(got.max_peep_set.to_numpy(dtype=float), hit.max_peep_set.to_numpy(dtype=float), equal_nan=True)

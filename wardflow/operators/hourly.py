@@ -123,16 +123,18 @@ def pressor_equivalent(hourly: DataFrame, span_grid: DataFrame) -> DataFrame:
     return df.withColumn("_c", carried).select(*PANEL_KEY, *[F.col(f"_c.{c}").alias(c) for c in cols])
 
 
-def hourly_drug_flags(meds: DataFrame, drugs: Sequence[str], name: str | None = None, tz: str = SITE_TZ) -> DataFrame:
+def hourly_drug_flags(meds: DataFrame, drugs: Sequence[str], name: str | None = None, tz: str = SITE_TZ,
+                      positive_dose: bool = True) -> DataFrame:
     """Per block-hour with any row of ``drugs``: ``<drug>_flag`` is 1 when any dose
-    in the hour is > 0, and ``name`` (if given) is the maximum of those flags."""
+    in the hour is > 0, and ``name`` (if given) is the maximum of those flags.
+
+    ``positive_dose=False`` is the older rule: any charted row counts, whatever the dose.
+    """
     df = meds.where(F.col("med_category").isin(list(drugs))).select(
         "encounter_block", *hour_key("admin_dttm", tz), "med_category", "med_dose"
     )
-    aggs = [
-        F.max(F.when((F.col("med_category") == d) & F.coalesce(F.col("med_dose") > 0, F.lit(False)), 1).otherwise(0)).alias(f"{d}_flag")
-        for d in drugs
-    ]
+    given = F.coalesce(F.col("med_dose") > 0, F.lit(False)) if positive_dose else F.lit(True)
+    aggs = [F.max(F.when((F.col("med_category") == d) & given, 1).otherwise(0)).alias(f"{d}_flag") for d in drugs]
     out = df.groupBy(*PANEL_KEY).agg(*aggs)
     if name:
         out = out.withColumn(name, F.greatest(*[F.col(f"{d}_flag") for d in drugs]))

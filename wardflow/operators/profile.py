@@ -238,3 +238,59 @@ def table_one(blocks: DataFrame, subsets: Mapping[str, Column], categorical: Seq
         F.format_string("%.1f [%.1f, %.1f]", F.col("median"), F.col("q1"), F.col("q3")),
     ).otherwise(F.format_string("%d (%.1f%%)", F.col("n"), F.coalesce(F.col("pct"), F.lit(0.0))))
     return out.withColumn("summary", summary)
+
+
+FIRST_HOUR_VALUES = ["ne_calc_min", "max_peep_set", "min_fio2_set"]
+FIRST_HOUR_SUBSETS = {
+    "All Encounters": None,
+    "Patel Criteria": "patel_flag",
+    "TEAM Criteria": "team_flag",
+    "Yellow Criteria": "any_yellow_or_green_no_red",
+    "Green Criteria": "all_green",
+}
+SCORE_COLUMNS = ["sofa_cv_97", "sofa_coag", "sofa_renal", "sofa_liver", "sofa_resp", "sofa_cns", "sofa_total"]
+
+
+def first_hour_rows(flagged: DataFrame, subsets: Mapping[str, str | None] = FIRST_HOUR_SUBSETS,
+                    values: Sequence[str] = FIRST_HOUR_VALUES) -> DataFrame:
+    """Per block and subset, the panel values at the block's first qualifying hour
+    (the first hour at all for a subset without a flag); one aggregate pass."""
+    row = F.struct(*[F.col(v) for v in values])
+    aggs = [
+        F.min_by(row if flag is None else F.when(F.col(flag) == 1, row), F.when(F.lit(True) if flag is None else F.col(flag) == 1, F.col("time_from_vent"))).alias(f"s{i}")
+        for i, flag in enumerate(subsets.values())
+    ]
+    per = flagged.groupBy(KEY).agg(*aggs)
+    stack = ", ".join(f"'{name}', `s{i}`" for i, name in enumerate(subsets))
+    long = per.select(KEY, F.expr(f"stack({len(subsets)}, {stack}) as (subset, v)")).where(F.col("v").isNotNull())
+    return long.select(KEY, "subset", *[F.col(f"v.{v}").alias(v) for v in values])
+
+
+def table_one_first_hour(rows: DataFrame, categorical: Sequence[str], normal: Sequence[str], skewed: Sequence[str]) -> DataFrame:
+    """Descriptive table per subset: ``n (%)`` per level, ``mean (SD)`` for roughly
+    normal variables and ``median [Q1, Q3]`` for skewed ones (scores), long format."""
+    sizes = rows.groupBy("subset").agg(F.count("*").alias("n_subset"))
+    stack = ", ".join(f"'{c}', cast(`{c}` as string)" for c in categorical)
+    levels = rows.select("subset", F.expr(f"stack({len(categorical)}, {stack}) as (variable, level)")).withColumn(
+        "level", F.coalesce("level", F.lit("Missing"))
+    )
+    none = F.lit(None).cast("double")
+    cat_rows = levels.groupBy("subset", "variable", "level").agg(F.count("*").alias("n")).join(sizes, "subset").select(
+        "subset", "variable", "level", F.col("n").cast("long"), (F.lit(100.0) * F.col("n") / F.col("n_subset")).alias("pct"),
+        none.alias("mean"), none.alias("sd"), none.alias("median"), none.alias("q1"), none.alias("q3"),
+    )
+    cont = list(normal) + list(skewed)
+    cstack = ", ".join(f"'{c}', cast(`{c}` as double)" for c in cont)
+    vals = rows.select("subset", F.expr(f"stack({len(cont)}, {cstack}) as (variable, value)"))
+    num_rows = vals.groupBy("subset", "variable").agg(
+        F.count("value").cast("long").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
+        F.percentile("value", 0.5).alias("median"), F.percentile("value", 0.25).alias("q1"), F.percentile("value", 0.75).alias("q3"),
+    ).select("subset", "variable", F.lit(None).cast("string").alias("level"), "n", none.alias("pct"), "mean", "sd", "median", "q1", "q3")
+    out = cat_rows.unionByName(num_rows)
+    is_skewed = F.col("variable").isin(list(skewed))
+    summary = (
+        F.when(F.col("level").isNotNull(), F.format_string("%d (%.1f%%)", F.col("n"), F.col("pct")))
+        .when(is_skewed, F.format_string("%.1f [%.1f, %.1f]", F.col("median"), F.col("q1"), F.col("q3")))
+        .otherwise(F.format_string("%.2f (%.2f)", F.col("mean"), F.coalesce(F.col("sd"), F.lit(0.0))))
+    )
+    return out.withColumn("summary", summary)

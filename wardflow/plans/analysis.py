@@ -376,6 +376,17 @@ def table_one(spark: SparkSession, path: str) -> DataFrame:
     return profile.table_one(df, subsets)
 
 
+def table_one_first_hour(spark: SparkSession, path: str) -> DataFrame:
+    """Descriptive table of blocks at their first qualifying hour under each criterion."""
+    rows = profile.first_hour_rows(_flagged(spark, path))
+    feats = block_features(spark, path)
+    df = rows.join(feats, KEY, "left")
+    return profile.table_one_first_hour(
+        df, ["sex_category", "race_group", "ethnicity_category", "is_dead"],
+        ["age_at_admission", *profile.FIRST_HOUR_VALUES], profile.SCORE_COLUMNS,
+    )
+
+
 SUMMARISED_SETTINGS = ["fio2_set", "peep_set", "lpm_set", "resp_rate_set", "resp_rate_obs", "tidal_volume_set", "pressure_support_set",
                        "peak_inspiratory_pressure_set"]
 

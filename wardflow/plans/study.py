@@ -242,7 +242,7 @@ class Study:
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return cohort.block_outcomes(self.spans, self.blocks, self.patients)
+        return self.stages.get_or_write("outcomes", lambda: cohort.block_outcomes(self.spans, self.blocks, self.patients))
 
     @cached_property
     def windows(self) -> DataFrame:
@@ -268,7 +268,7 @@ class Study:
 
     @cached_property
     def sofa(self) -> DataFrame:
-        return severity.sofa_total(self.organ_scores, self.dialysis, self.windows)
+        return self.stages.get_or_write("sofa", lambda: severity.sofa_total(self.organ_scores, self.dialysis, self.windows))
 
     # ------------------------------------------------------------------ time to event
 

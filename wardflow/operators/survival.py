@@ -158,7 +158,11 @@ def fine_gray(
     (group, time, status) reach the driver; their number is bounded by the
     number of distinct event hours, not by the number of rows.
     """
-    rows = stacked.groupBy("group", "time", "status").agg(F.count("*").alias("n")).collect()
+    # Rows of competing causes stay at risk for good, so their times do not
+    # matter; dropping them keeps the collected counts bounded by the distinct
+    # event and censoring times of the cause.
+    kept_time = F.when(F.col("status").isin(0, cause), F.col("time"))
+    rows = stacked.groupBy("group", kept_time.alias("time"), "status").agg(F.count("*").alias("n")).collect()
     k = len(levels)
     idx = {g: i for i, g in enumerate(levels)}
     n_g = np.zeros(k)
@@ -228,9 +232,9 @@ def fine_gray(
         for r in rows:
             g = idx[r["group"]]
             s, t, cnt = r["status"], r["time"], r["n"]
-            if t is None:
-                continue
             if s in (0, cause):
+                if t is None:
+                    continue
                 j = bisect.bisect_right(times, float(t)) - 1
                 c = cumcomp[j, g] if j >= 0 else np.zeros(len(free))
                 eta = -c

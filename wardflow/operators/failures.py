@@ -258,13 +258,17 @@ def explain_hours(flagged: DataFrame, criteria: Mapping[str, tuple[str, Sequence
 
 
 def top_reasons(flagged: DataFrame, criteria: Mapping[str, tuple[str, Sequence[str]]] = EXPLAIN, k: int = 5) -> DataFrame:
-    """For never-eligible blocks, the ``k`` conditions failed in the most hours."""
+    """For never-eligible blocks, the ``k`` conditions failed in the most hours.
+
+    Conditions are named as in :func:`explain_hours` (``MAP``, ``TRACH``, ...);
+    red flags keep their name without the flag suffix (``RED_MAP``).
+    """
     parts = []
     for crit, (flag, comps) in criteria.items():
-        conds = [(_reason_name(c, f"{crit}_"), F.col(c) == 0) for c in comps]
+        conds = [(_reason_name(c, f"{crit}_").upper(), F.col(c) == 0) for c in comps]
         conds += [("TRACH", F.col("hourly_trach") == 1), ("PARALYTICS", F.col("paralytics_flag") == 1)]
         if crit in ("green", "yellow"):
-            conds += [(_reason_name(c, ""), F.col(c) == 1) for c in el.RED]
+            conds += [(_reason_name(c, "").upper(), F.col(c) == 1) for c in el.RED]
         per = flagged.groupBy(KEY).agg(F.max(flag).alias("_ever"), *[F.count_if(e).alias(f"_c{i}") for i, (_, e) in enumerate(conds)])
         per = per.where(F.coalesce(F.col("_ever"), F.lit(0)) != 1)
         stack = ", ".join(f"{i}, '{n}', `_c{i}`" for i, (n, _) in enumerate(conds))

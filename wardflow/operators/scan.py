@@ -216,3 +216,21 @@ def largest_entity(df: DataFrame, part: Sequence[str]) -> int:
     """Rows of the largest entity (a partial aggregate; one number reaches the driver)."""
     top = df.groupBy(*part).count().agg(F.max("count")).first()[0]
     return int(top or 0)
+
+
+def running_sums(df: DataFrame, part: Sequence[str], order: Sequence, sums: dict, exclusive: bool = False) -> DataFrame:
+    """Running sums of several numeric expressions in one pass (``{out: expr}``).
+
+    ``exclusive`` sums the rows strictly before each row.  The order must be
+    total within an entity for the exclusive form to be well defined.
+    """
+    names = list(sums)
+    df = df.withColumns({f"_v_{n}": e for n, e in sums.items()})
+    local = _local(part, order)
+    df = df.withColumns({f"_s_{n}": F.sum(f"_v_{n}").over(local) for n in names})
+    summ = df.groupBy(*part, CHUNK).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
+    summ = summ.select(*part, CHUNK, *[F.coalesce(F.sum(f"_t_{n}").over(_across(part)), F.lit(0)).alias(f"_c_{n}") for n in names])
+    df = df.join(summ, [*part, CHUNK], "left")
+    own = {n: F.col(f"_v_{n}") if exclusive else F.lit(0) for n in names}
+    df = df.withColumns({n: F.col(f"_s_{n}") + F.col(f"_c_{n}") - own[n] for n in names})
+    return df.drop(*[f"_{k}_{n}" for k in ("v", "s", "c") for n in names])

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecols import hours_between
+from . import scan
 
 BUSINESS_FLAGS = ["patel_flag", "team_flag", "any_yellow_or_green_no_red", "all_green", "all_green_no_red"]
 WEEKDAY_FLAGS = [f"{f}_weekday" for f in BUSINESS_FLAGS]
@@ -70,12 +71,15 @@ def uncensored(events: DataFrame) -> DataFrame:
     return events.withColumns({"time": F.col("t_event"), "status": F.col("outcome").cast("int")})
 
 
-def cumulative_incidence(events: DataFrame, groups: Sequence[str] = ("run", "flag"), cause: int = 1) -> DataFrame:
+def cumulative_incidence(events: DataFrame, groups: Sequence[str] = ("run", "flag"), cause: int = 1,
+                         chunk_hours: float = 24.0) -> DataFrame:
     """Aalen-Johansen cumulative incidence of ``cause`` with a delta-method
     variance and a 95% band clipped to [0, 1], one row per event time.
 
     Input columns: ``groups``, ``time``, ``status`` (0 censored).  The squared
-    differences of the variance are expanded into running sums.
+    differences of the variance are expanded into running sums.  All running
+    sums are two-level scans over time chunks (:mod:`.scan`), so a group with
+    very many distinct times is spread over many tasks.
     """
     g = list(groups)
     per_time = events.where(F.col("time").isNotNull()).groupBy(*g, "time").agg(
@@ -83,35 +87,31 @@ def cumulative_incidence(events: DataFrame, groups: Sequence[str] = ("run", "fla
         F.count_if(F.col("status") > 0).alias("d"),
         F.count_if(F.col("status") == cause).alias("e"),
     )
-    before = Window.partitionBy(*g).orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
-    run = Window.partitionBy(*g).orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy(*g)
-    df = per_time.withColumn("n", F.sum("_rows").over(total) - F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    df = df.where(F.col("d") > 0)
-    # S just before each time: product of (1 - d/n) over earlier event times.
+    per_time = per_time.withColumn(scan.CHUNK, F.floor(F.col("time") / F.lit(chunk_hours)).cast("long"))
+    order = ["time"]
+    totals = per_time.groupBy(*g).agg(F.sum("_rows").alias("_total"))
+    df = scan.running_sums(per_time, g, order, {"_before": F.col("_rows")}, exclusive=True)
+    df = df.join(totals, g).withColumn("n", F.col("_total") - F.col("_before")).where(F.col("d") > 0)
+    # S just before each time: product of (1 - d/n) over earlier event times (0 once any factor is 0).
     zero = F.when(F.col("d") == F.col("n"), 1).otherwise(0)
     logs = F.when(F.col("d") < F.col("n"), F.log(F.lit(1.0) - F.col("d") / F.col("n"))).otherwise(F.lit(0.0))
-    df = df.withColumns({"_z": zero, "_l": logs})
-    df = df.withColumn(
-        "s_prev",
-        F.when(F.coalesce(F.sum("_z").over(before), F.lit(0)) > 0, F.lit(0.0)).otherwise(F.exp(F.coalesce(F.sum("_l").over(before), F.lit(0.0)))),
-    )
+    df = scan.running_sums(df, g, order, {"_zb": zero, "_lb": logs}, exclusive=True)
+    df = df.withColumn("s_prev", F.when(F.col("_zb") > 0, F.lit(0.0)).otherwise(F.exp(F.col("_lb"))))
     n, d, e, sp = F.col("n"), F.col("d"), F.col("e"), F.col("s_prev")
-    df = df.withColumn("estimate", F.sum(sp * e / n).over(run))
+    df = scan.running_sums(df, g, order, {"estimate": sp * e / n})
     a = F.when(n > d, d / (n * (n - d))).otherwise(F.lit(0.0))
     fj = F.col("estimate")
-    df = df.withColumns(
+    df = scan.running_sums(
+        df, g, order,
         {
-            "_a": a,
-            "_fa": fj * a,
-            "_ffa": fj * fj * a,
-            "_dd": sp * sp * e * (n - e) / (n * n * n),
-            "_se": sp * e / (n * n),
-            "_fse": fj * sp * e / (n * n),
-        }
+            "S_a": a,
+            "S_fa": fj * a,
+            "S_ffa": fj * fj * a,
+            "S_dd": sp * sp * e * (n - e) / (n * n * n),
+            "S_se": sp * e / (n * n),
+            "S_fse": fj * sp * e / (n * n),
+        },
     )
-    sums = {c: F.sum(c).over(run) for c in ("_a", "_fa", "_ffa", "_dd", "_se", "_fse")}
-    df = df.withColumns({f"S{c}": v for c, v in sums.items()})
     ft = F.col("estimate")
     var = ft * ft * F.col("S_a") - F.lit(2.0) * ft * F.col("S_fa") + F.col("S_ffa") + F.col("S_dd") - F.lit(2.0) * (ft * F.col("S_se") - F.col("S_fse"))
     df = df.withColumn("variance", F.greatest(var, F.lit(0.0)))

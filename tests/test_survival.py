@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from wardflow.operators import survival
 from wardflow.plans import analysis
@@ -65,10 +66,11 @@ def test_fine_gray_matches_row_level(spark):
     assert fit["n"] == n and fit["n_events"] == int((status == 1).sum())
 
 
-def test_cumulative_incidence_matches_row_level(spark, sf001):
+@pytest.mark.parametrize("split", [False, True], ids=["per-group", "chunked"])
+def test_cumulative_incidence_matches_row_level(spark, sf001, split):
     ev = study(spark, sf001).events
     runs = analysis.event_runs(ev)
-    got = survival.cumulative_incidence(runs).toPandas()
+    got = survival.cumulative_incidence(runs, split=split).toPandas()
     pdf = runs.toPandas()
     for (run, flag), rows in pdf.groupby(["run", "flag"]):
         t, s = rows.time.to_numpy(), rows.status.to_numpy()

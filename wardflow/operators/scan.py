@@ -218,7 +218,8 @@ def largest_entity(df: DataFrame, part: Sequence[str]) -> int:
     return int(top or 0)
 
 
-def running_sums(df: DataFrame, part: Sequence[str], order: Sequence, sums: dict, exclusive: bool = False) -> DataFrame:
+def running_sums(df: DataFrame, part: Sequence[str], order: Sequence, sums: dict, exclusive: bool = False,
+                 split: bool = True) -> DataFrame:
     """Running sums of several numeric expressions in one pass (``{out: expr}``).
 
     ``exclusive`` sums the rows strictly before each row.  The order must be
@@ -226,6 +227,10 @@ def running_sums(df: DataFrame, part: Sequence[str], order: Sequence, sums: dict
     """
     names = list(sums)
     df = df.withColumns({f"_v_{n}": e for n, e in sums.items()})
+    if not split:
+        w = _whole(part, order)
+        own = {n: F.col(f"_v_{n}") if exclusive else F.lit(0) for n in names}
+        return df.withColumns({n: F.sum(f"_v_{n}").over(w) - own[n] for n in names}).drop(*[f"_v_{n}" for n in names])
     local = _local(part, order)
     df = df.withColumns({f"_s_{n}": F.sum(f"_v_{n}").over(local) for n in names})
     summ = df.groupBy(*part, CHUNK).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])

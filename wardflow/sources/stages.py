@@ -112,6 +112,8 @@ class StageStore:
         dst, _ = _hadoop_path(self.spark, final)
         if not fs.exists(dst):
             fs.rename(src, dst)
+        else:
+            fs.delete(src, True)  # another run finished this stage first; drop our own copy
         return self.read(name)
 
     def read(self, name: str, schema=None) -> DataFrame:

@@ -67,11 +67,13 @@ def slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def byte_slices(batches, column: str = "text", most: int = 4 << 20):
+def byte_slices(batches, column: str = "text", field: str | None = None, most: int = 4 << 20):
     """Cut Arrow batches so that the texts of each part hold about ``most`` bytes;
-    yields the part and its texts as bytes."""
+    yields the part and its texts as bytes, null ones empty.  ``field`` names the
+    text in a struct column."""
     for batch in batches:
-        texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_binary())
+        texts = batch.column(batch.schema.get_field_index(column))
+        texts = (texts.field(field) if field else texts).cast(pa.large_binary()).fill_null(b"")
         sizes = np.diff(np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)) if len(texts) else np.zeros(0, int)
         for start, stop in slices(sizes, most):
             yield batch.slice(start, stop - start), texts.slice(start, stop - start).to_pylist()

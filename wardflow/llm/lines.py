@@ -53,15 +53,16 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10, most_removed: floa
     )
     spread = widespread_lines(lines.select("h1", "h2", "site"), min_sites)
     found = lines.join(spread, ["h1", "h2"]).groupBy("key_id", "key_text").agg(
-        F.collect_set("line_no").alias("drop_lines"), F.sum("size").alias("drop_size")
+        F.collect_set(F.struct("line_no", "size")).alias("drop")  # a set, as repeated rows share their key
     )
     whole = docs.select(F.struct("*").alias("doc"), *row_key())
     joined = whole.join(found, ["key_id", "key_text"], "left")
     text = F.col("doc.text").cast("string")
-    cut = F.col("drop_lines").isNotNull() & (F.col("drop_size") <= most_removed * F.length(text))
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("drop_lines", i)), "\n")
+    dropped = F.aggregate("drop.size", F.lit(0), lambda a, size: a + size)
+    cut = F.col("drop").isNotNull() & (dropped <= most_removed * F.length(text))
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("drop.line_no", i)), "\n")
     return joined.select(
         F.col("doc").withField("text", F.when(cut, kept).otherwise(text)).alias("doc"),
         F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n"))).cast("long").alias("n_lines"),
-        F.when(cut, F.size("drop_lines")).otherwise(0).cast("long").alias("n_removed"),
+        F.when(cut, F.size("drop")).otherwise(0).cast("long").alias("n_removed"),
     )

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardflow.llm.chunks import BYTE_VALUES, Chunk, asked, covered, opened, range_count, range_cuts, repeated, repeated_keys, text_chunks, window_hashes
+from wardflow.llm.chunks import BYTE_VALUES, Chunk, asked, covered, mixed, opened, range_count, range_cuts, repeated, repeated_keys, text_chunks, window_hashes
 from wardflow.llm.common import NO_ID
 
 #: Bytes of text whose phrases go to one range.
@@ -53,7 +53,8 @@ def parse(chunk: Chunk, window: int, gram: int) -> tuple[np.ndarray, np.ndarray,
     least = np.minimum(least[: len(least) - rest], least[rest:])
     trigger = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     new = np.concatenate(([0], np.flatnonzero(trigger[1:] != trigger[:-1]) + 1))
-    return starts[new], np.diff(np.append(new, len(starts))), trigger[new], hashes[trigger[new]]
+    # Triggers have small hashes; mixed again, they spread evenly over the ranges.
+    return starts[new], np.diff(np.append(new, len(starts))), trigger[new], mixed(hashes[trigger[new]])
 
 
 def window_classes(data: bytes, starts: np.ndarray, width: int) -> np.ndarray:

@@ -121,7 +121,7 @@ def offensive_words(words: Words, toxic_text: np.ndarray) -> np.ndarray:
     whole = words.features[-1].astype(np.uint64)
     near = np.concatenate(([0], whole, [0])).astype(np.uint64)
     context = mixed(near[:-2] * np.uint64(3) + (near[1:-1] << np.uint64(21)) + (near[2:] << np.uint64(42)))
-    once = np.unique(np.stack([context, toxic.astype(np.uint64)]), axis=1, return_index=True)[1]
+    once = np.unique(context << np.uint64(1) | toxic, return_index=True)[1]
     share = max(toxic[once].mean(), 1e-9) if len(once) else 0.5
     label = np.zeros(len(toxic), bool)
     for feature in words.features:
@@ -134,7 +134,7 @@ def offensive_words(words: Words, toxic_text: np.ndarray) -> np.ndarray:
     return label & toxic
 
 
-def trained(texts: list[bytes], toxic: np.ndarray, shares: np.ndarray, steps: int = 60, most_chains: int = 12_000) -> Tagger:
+def trained(texts: list[bytes], toxic: np.ndarray, shares: np.ndarray, steps: int = 60, most_chains: int = 8_000) -> Tagger:
     """Fit the field to labelled texts; ``shares`` weighs them for the document score.
 
     All runs of words with a toxic one are used, and up to ``most_chains`` others.
@@ -146,32 +146,34 @@ def trained(texts: list[bytes], toxic: np.ndarray, shares: np.ndarray, steps: in
         chains = in_chains(words.text)
         hot = (label[chains] & (chains >= 0)).any(axis=0)
         others = np.flatnonzero(~hot)
-        others = others[np.random.default_rng(0).permutation(len(others))[:most_chains]]
-        chains = np.hstack([chains[:, hot], chains[:, others]])
+        drawn = others[np.random.default_rng(0).permutation(len(others))[:most_chains]]
+        chains = np.hstack([chains[:, hot], chains[:, drawn]])
         used = chains >= 0
+        # Runs that were drawn stand for all of their kind.
+        counts = np.where(np.arange(chains.shape[1]) < hot.sum(), 1.0, len(others) / max(1, len(drawn)))
+        weight = np.broadcast_to(counts, chains.shape)[used]
+        pair_weight = np.broadcast_to(counts, chains[1:].shape)[used[1:]]
         own, target = words.features[:, chains[used]], label[chains[used]].astype(float)
         wanted = np.zeros((2, 2))
         state = np.where(used, label[chains], 0).astype(int)
-        np.add.at(wanted, (state[:-1][used[1:]], state[1:][used[1:]]), 1)
-        active, place = np.unique(own, return_inverse=True)
-        place = place.reshape(own.shape)
-        weights, seen = np.zeros(len(active) + 5), np.full(len(active) + 5, 1e-3)
+        np.add.at(wanted, (state[:-1][used[1:]], state[1:][used[1:]]), pair_weight)
+        weights, seen = np.zeros(len(tagger.weights) + 5), np.full(len(tagger.weights) + 5, 1e-3)
         weights[-5] = tagger.base
         for _ in range(steps):
             moves = np.exp(weights[-4:].reshape(2, 2))
             odds = np.ones(used.shape)
-            odds[used] = np.exp(np.clip(weights[-5] + weights[place].sum(axis=0), -30, 30))
+            odds[used] = np.exp(np.clip(weights[-5] + sum(weights[f] for f in own), -30, 30))
             forward, backward = passes(odds, used, moves)
             ratio = (forward * backward)[used]
-            miss = ratio / (1 + ratio) - target
-            before, after = np.stack([np.ones_like(odds), forward])[:, :-1], np.stack([np.ones_like(odds), odds * backward])[:, 1:]
-            pairs = before[:, None] * moves[:, :, None, None] * after[None]
-            expected = (pairs / pairs.sum(axis=(0, 1)))[:, :, used[1:]].sum(axis=2)
-            slope = np.concatenate([sum(np.bincount(p, miss, len(active)) for p in place), [miss.sum()], (expected - wanted).ravel()]) + 0.05 * weights
+            miss = weight * (ratio / (1 + ratio) - target)
+            before, after = forward[:-1][used[1:]], (odds * backward)[1:][used[1:]]
+            pairs = [[moves[0, 0], moves[0, 1] * after], [moves[1, 0] * before, moves[1, 1] * before * after]]
+            every = (pairs[0][0] + pairs[0][1] + pairs[1][0] + pairs[1][1]) / pair_weight
+            expected = np.array([[(p / every).sum() for p in row] for row in pairs])
+            slope = np.concatenate([sum(np.bincount(f, miss, len(tagger.weights)) for f in own), [miss.sum()], (expected - wanted).ravel()]) + 0.05 * weights
             seen += slope**2
             weights -= 0.5 * slope / np.sqrt(seen)
-        tagger.weights[active] = weights[: len(active)]
-        tagger.base, tagger.moves = weights[-5], weights[-4:].reshape(2, 2)
+        tagger.weights, tagger.base, tagger.moves = weights[:-5], weights[-5], weights[-4:].reshape(2, 2)
         # A line from the evidence to the labels, fitted by Newton steps.
         x = tagger.evidence(words, tagger.toxic(words), len(texts))
         line, table = np.array([0.0, 0.0]), np.stack([x, np.ones_like(x)])
@@ -183,11 +185,11 @@ def trained(texts: list[bytes], toxic: np.ndarray, shares: np.ndarray, steps: in
     return tagger
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, most_bytes: int = 1 << 15) -> Tagger:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 2500, most_bytes: int = 1 << 13) -> Tagger:
     """Fit a tagger to labelled documents: ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1).
 
     The sample has up to ``most_rows`` texts of each label, of up to ``most_bytes``
-    each, so at most 250 MB.  Null labels and texts are left out; a document with
+    each, so at most 40 MB.  Null labels and texts are left out; a document with
     both labels counts as toxic.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("long").alias("labelled")).agg(F.max("toxic").alias("toxic"))

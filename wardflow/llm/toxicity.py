@@ -194,12 +194,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 2500, most
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("long").alias("labelled")).agg(F.max("toxic").alias("toxic"))
     counts = dict(known.groupBy("toxic").count().collect())
+    drawn = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("labelled"), "labelled").limit(most_rows) for kind in (0, 1)]
     texts = docs.select(F.col("doc_id").cast("long").alias("labelled"), F.col("text").cast("string").alias("text"))
-    rows = texts.where(F.octet_length("text").between(1, most_bytes)).join(known, "labelled")
-    rows = [r for kind in (0, 1) for r in rows.where(F.col("toxic") == kind).select("text", "toxic").orderBy(F.xxhash64("labelled"), "text").limit(most_rows).collect()]
+    texts = texts.where(F.octet_length("text").between(1, most_bytes))
+    # The drawn ids are few by construction, so the texts stay where they are.
+    rows = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "labelled").select("text", "toxic").limit(2 * most_rows).collect()
     toxic = np.array([r["toxic"] for r in rows], bool)
-    drawn = {k: max(1, int((toxic == k).sum())) for k in (0, 1)}
-    return trained([r["text"].encode() for r in rows], toxic, np.array([counts.get(int(t), 0) / drawn[int(t)] for t in toxic]))
+    used = {k: max(1, int((toxic == k).sum())) for k in (0, 1)}
+    return trained([r["text"].encode() for r in rows], toxic, np.array([counts.get(int(t), 0) / used[int(t)] for t in toxic]))
 
 
 def toxic_spans(docs: DataFrame, tagger: Tagger) -> DataFrame:

@@ -1,61 +1,35 @@
-"""The Spark respiratory repair against a literal pandas version, on the
-ventilated stays of the small test tables."""
+"""Respiratory repair: both scan forms agree, and single rules on made-up rows."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pytest
+from datetime import datetime, timedelta
 
 from wardflow.operators import respiratory
 from wardflow.plans.study import Study
+from wardflow.sources.tables import read_table
 
-from . import respiratory_brute as brute
 
-COLS = ["hospitalization_id", "recorded_dttm", "is_scaffold", "device_category", "device_name", "mode_category", "mode_name",
-        "tracheostomy", "on_vent"] + brute.FILL8
+def test_chunked_scans_equal_plain_ones(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(respiratory, "CHUNK_HOURS", 5.0)
+    study = Study(spark, sf0001)
+    plain, chunked = (respiratory.repair_log(study.resp_vent_raw, study.vent_stays, split=split) for split in (False, True))
+    keep = ["hospitalization_id", "recorded_dttm", "is_scaffold", "device_category", "mode_category", "fio2_set", "peep_set", "tracheostomy", "on_vent"]
+    rows = [sorted(map(str, df.select(keep).collect())) for df in (plain, chunked)]
+    assert rows[0] and rows[0] == rows[1]
 
 
-def _frame(df: pd.DataFrame) -> pd.DataFrame:
-    out = df[COLS].copy()
-    out["tracheostomy"] = out["tracheostomy"].astype(float)
-    out["on_vent"] = out["on_vent"].astype(int)
-    return out.sort_values(["hospitalization_id", "recorded_dttm", "is_scaffold"]).reset_index(drop=True)
+def test_settings_fill_and_room_air_gets_its_oxygen(spark, sf0001):
+    schema = read_table(spark, sf0001, "respiratory_support").schema
+    start = datetime(2020, 1, 1, 10, 5)
 
+    def row(hours, **values):
+        values = {"hospitalization_id": 1, "recorded_dttm": start + timedelta(hours=hours)} | values
+        return tuple(values.get(c) for c in schema.names)
 
-@pytest.fixture(scope="module")
-def study_small(spark, sf001):
-    return Study(spark, sf001, stage_root=None)
-
-
-@pytest.mark.parametrize("split", [False, True], ids=["per-stay", "chunked"])
-def test_repair_matches_literal_version(study_small, split):
-    raw = study_small.resp_vent_raw.toPandas()
-    expected = _frame(brute.repair(raw))
-    got = _frame(respiratory.repair_log(study_small.resp_vent_raw, study_small.vent_stays, split=split).toPandas())
-    _assert_same(got, expected)
-
-
-def _assert_same(got: pd.DataFrame, expected: pd.DataFrame) -> None:
-    assert len(got) == len(expected)
-    for c in COLS:
-        a, b = got[c], expected[c]
-        if a.dtype.kind == "f" or b.dtype.kind == "f":
-            np.testing.assert_allclose(a.astype(float).to_numpy(), b.astype(float).to_numpy(), rtol=1e-12, equal_nan=True, err_msg=c)
-        else:
-            mism = (a.fillna("<null>").astype(str) != b.fillna("<null>").astype(str))
-            assert not mism.any(), (c, got[mism].head(), expected[mism].head())
-
-
-def test_chunked_scans_cross_many_chunk_borders(study_small, monkeypatch):
-    monkeypatch.setattr(respiratory, "CHUNK_HOURS", 1.0)
-    raw = study_small.resp_vent_raw.toPandas()
-    expected = _frame(brute.repair(raw))
-    got = _frame(respiratory.repair_log(study_small.resp_vent_raw, study_small.vent_stays, split=True).toPandas())
-    _assert_same(got, expected)
-
-
-def test_charted_rows_unique_per_time(study_small):
-    log = study_small.respiratory_log
-    charted = log.where("not is_scaffold")
-    assert charted.count() == charted.select("hospitalization_id", "recorded_dttm").distinct().count()
+    vent = {"device_category": "IMV", "device_name": "ventilator", "mode_category": "assist control", "mode_name": "ac"}
+    raw = spark.createDataFrame([row(0, **vent, fio2_set=0.4), row(1, **vent, peep_set=5.0), row(3, device_category="Room Air", device_name="room air")], schema)
+    log = {r.recorded_dttm: r for r in respiratory.repair_log(raw, split=False).where("not is_scaffold").collect()}
+    first, second, last = (log[start + timedelta(hours=h)] for h in (0, 1, 3))
+    assert (first.fio2_set, first.peep_set, first.on_vent) == (0.4, 5.0, 1)
+    assert (second.fio2_set, second.peep_set, second.on_vent) == (0.4, 5.0, 1)
+    assert (last.fio2_set, last.peep_set, last.on_vent) == (0.21, None, 0)

@@ -171,14 +171,14 @@ def assemble_panel(
     """The raw hourly panel, as if built step by step:
 
     1. grid extended with the ventilation hours; 2. excluded blocks dropped;
-    3. vitals joined on the hours present so far; 4. each add-on in turn
+    3. vitals joined on the hours of the grid; 4. each add-on in turn
     extends the panel past its end.  The final hour set is computed first from
     the narrow key tables (:func:`panel_keys`); each feature table is then
     joined once on the unique hour key.
     """
     steps = panel_keys(grid, [ventilation, *addons])
     keep = excluded_blocks.select("encounter_block")
-    vital_keys = steps[0].distinct().join(keep, "encounter_block", "left_anti")
+    vital_keys = grid.select(*PANEL_KEY).distinct().join(keep, "encounter_block", "left_anti")
     keys = steps[-1].distinct().join(keep, "encounter_block", "left_anti")
     panel = keys.join(ventilation, PANEL_KEY, "left").join(vitals.join(vital_keys, PANEL_KEY, "left_semi"), PANEL_KEY, "left")
     for addon in addons:

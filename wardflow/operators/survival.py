@@ -213,11 +213,17 @@ def fine_gray(
         for j in range(len(times)):
             pj = p[j, free]
             info += d[j] * (np.diag(pj) - np.outer(pj, pj))
-        if len(free) == 0 or np.max(np.abs(U)) < tol:
+        if len(free) == 0:
             converged = True
             break
         step = np.linalg.solve(info, U)
         beta[free] += step
+        # The score itself keeps a rounding error that grows with the row count.
+        if np.max(np.abs(step)) < tol:
+            converged = True
+            break
+    if not converged:
+        raise ArithmeticError(f"the regression did not settle within {max_iter} steps")
     cov = np.full((k - 1, k - 1), np.nan)
     se = np.full(k - 1, np.nan)
     if free and converged:

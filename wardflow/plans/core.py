@@ -103,8 +103,8 @@ def dedupe_by_key(spark: SparkSession, path: str) -> DataFrame:
 def null_outliers(spark: SparkSession, path: str) -> DataFrame:
     """Respiratory settings of ventilated stays with out-of-bounds values blanked."""
     s = study(spark, path)
-    df = clean.null_outliers(respiratory.prepare(s.resp_vent_raw))
-    return df.select(ID, "recorded_dttm", "device_category", "fio2_set", "lpm_set", "resp_rate_set", "peep_set", "resp_rate_obs")
+    df = clean.null_outliers(respiratory.prepare(s.resp_vent_raw.withColumn("device_as_charted", F.col("device_category"))))
+    return df.select(ID, "recorded_dttm", F.col("device_as_charted").alias("device_category"), "fio2_set", "lpm_set", "resp_rate_set", "peep_set", "resp_rate_obs")
 
 
 def bound_vitals(spark: SparkSession, path: str) -> DataFrame:
@@ -115,7 +115,7 @@ def bound_vitals(spark: SparkSession, path: str) -> DataFrame:
 def rescale_fio2(spark: SparkSession, path: str) -> DataFrame:
     """Respiratory rows of ventilated stays with percent FiO2 made a fraction."""
     s = study(spark, path)
-    df = clean.rescale_fio2(clean.normalize_types(s.resp_vent_raw))
+    df = clean.rescale_fio2(clean.normalize_types(s.resp_vent_raw, lower=()))
     return df.select(ID, "recorded_dttm", "device_category", "fio2_set")
 
 

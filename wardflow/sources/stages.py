@@ -9,7 +9,6 @@ and a lost executor never forces a recomputation from the raw extracts.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import tempfile
 import uuid
@@ -150,9 +149,3 @@ def export_json(df: DataFrame, path: str) -> str:
     """Write a small nested result (one object per row) as JSON lines."""
     df.coalesce(1).write.mode("overwrite").json(path)
     return path
-
-
-def write_text(path: str, payload: dict) -> None:
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w") as fh:
-        json.dump(payload, fh)

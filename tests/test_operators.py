@@ -147,8 +147,8 @@ def test_cumulative_incidence_example(spark):
     assert abs(cif[4.0].estimate - 0.25) < 1e-12 and abs(cif[6.0].estimate - 0.5) < 1e-12
     assert abs(cif[6.0].variance - 0.0625) < 1e-12
     assert survival.median_time(survival.cumulative_incidence(ev)).first().median_time == 6.0
-    # One-hour chunks put every event time in its own chunk: carries cross every border.
-    small = {r.time: r for r in survival.cumulative_incidence(ev, chunk_hours=1.0, split=True).collect()}
+    # Two ranges give the same curve as many.
+    small = {r.time: r for r in survival.cumulative_incidence(ev, ranges=2).collect()}
     assert all(abs(small[t].estimate - cif[t].estimate) < 1e-12 and abs(small[t].variance - cif[t].variance) < 1e-12 for t in cif)
 
 

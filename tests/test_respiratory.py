@@ -1,4 +1,4 @@
-"""Respiratory repair: both scan forms agree, and single rules on made-up rows."""
+"""Respiratory repair: chunk borders leave no trace, and single rules on made-up rows."""
 
 from __future__ import annotations
 
@@ -9,12 +9,13 @@ from wardflow.plans.study import Study
 from wardflow.sources.tables import read_table
 
 
-def test_chunked_scans_equal_plain_ones(spark, sf0001, monkeypatch):
-    monkeypatch.setattr(respiratory, "CHUNK_HOURS", 5.0)
+def test_chunk_borders_leave_no_trace(spark, sf0001, monkeypatch):
     study = Study(spark, sf0001)
-    plain, chunked = (respiratory.repair_log(study.resp_vent_raw, study.vent_stays, split=split) for split in (False, True))
     keep = ["hospitalization_id", "recorded_dttm", "is_scaffold", "device_category", "mode_category", "fio2_set", "peep_set", "tracheostomy", "on_vent"]
-    rows = [sorted(map(str, df.select(keep).collect())) for df in (plain, chunked)]
+    rows = []
+    for hours in (5.0, 1e6):  # many chunks for each stay, and one
+        monkeypatch.setattr(respiratory, "CHUNK_HOURS", hours)
+        rows.append(sorted(map(str, respiratory.repair_log(study.resp_vent_raw, study.vent_stays).select(keep).collect())))
     assert rows[0] and rows[0] == rows[1]
 
 
@@ -28,7 +29,7 @@ def test_settings_fill_and_room_air_gets_its_oxygen(spark, sf0001):
 
     vent = {"device_category": "IMV", "device_name": "ventilator", "mode_category": "assist control", "mode_name": "ac"}
     raw = spark.createDataFrame([row(0, **vent, fio2_set=0.4), row(1, **vent, peep_set=5.0), row(3, device_category="Room Air", device_name="room air")], schema)
-    log = {r.recorded_dttm: r for r in respiratory.repair_log(raw, split=False).where("not is_scaffold").collect()}
+    log = {r.recorded_dttm: r for r in respiratory.repair_log(raw).where("not is_scaffold").collect()}
     first, second, last = (log[start + timedelta(hours=h)] for h in (0, 1, 3))
     assert (first.fio2_set, first.peep_set, first.on_vent) == (0.4, 5.0, 1)
     assert (second.fio2_set, second.peep_set, second.on_vent) == (0.4, 5.0, 1)

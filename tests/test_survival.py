@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from wardflow.operators import survival
 from wardflow.plans import analysis
@@ -66,11 +65,10 @@ def test_fine_gray_matches_row_level(spark):
     assert fit["n"] == n and fit["n_events"] == int((status == 1).sum())
 
 
-@pytest.mark.parametrize("split", [False, True], ids=["per-group", "chunked"])
-def test_cumulative_incidence_matches_row_level(spark, sf001, split):
+def test_cumulative_incidence_matches_row_level(spark, sf001):
     ev = study(spark, sf001).events
     runs = analysis.event_runs(ev)
-    got = survival.cumulative_incidence(runs, split=split).toPandas()
+    got = survival.cumulative_incidence(runs).toPandas()
     pdf = runs.toPandas()
     for (run, flag), rows in pdf.groupby(["run", "flag"]):
         t, s = rows.time.to_numpy(), rows.status.to_numpy()
@@ -83,3 +81,15 @@ def test_cumulative_incidence_matches_row_level(spark, sf001, split):
             cif += surv * e / n
             surv *= 1 - d / n
             assert abs(curve.loc[tj, "estimate"] - cif) < 1e-9
+
+
+def test_fine_gray_does_not_depend_on_the_number_of_rows():
+    # Made-up counts per time and group, once as they are and once as ten billion rows.
+    rows = [(LEVELS[g], float(t), s, 3 + (5 * g + 7 * t + 2 * s) % 11) for g in range(4) for t in range(1, 9) for s in (0, 1, 2)]
+    total = sum(r[3] for r in rows)
+
+    def fit(scale: int) -> list[float]:
+        counts = [{"group": g, "time": t, "status": s, "n": n * scale} for g, t, s, n in rows]
+        return [t["coef"] for t in survival.fine_gray_from_counts(counts, LEVELS)["terms"]]
+
+    np.testing.assert_allclose(fit(10**10 // total), fit(1), rtol=1e-7, atol=1e-9)

@@ -143,3 +143,14 @@ SCORE_LAB_BOUNDS = {
     "platelet_count": (0.0, 2000.0),
 }
 SCORED_PRESSORS = ["norepinephrine", "epinephrine", "dopamine", "dobutamine"]
+
+# Categories that a site's tables must hold: category column, value column, names.
+REQUIRED_CATEGORIES = {
+    "vitals": ("vital_category", "vital_value", ["heart_rate", "respiratory_rate", "sbp", "dbp", "map", "spo2", "weight_kg", "height_cm"]),
+    "labs": ("lab_category", "lab_value_numeric", ["lactate", "creatinine", "bilirubin_total", "po2_arterial", "platelet_count"]),
+    "medication_admin_continuous": ("med_category", "med_dose", [
+        "norepinephrine", "epinephrine", "phenylephrine", "vasopressin", "dopamine", "angiotensin", "nicardipine", "nitroprusside",
+        "clevidipine", "cisatracurium", "vecuronium", "rocuronium",
+    ]),
+    "patient_assessments": ("assessment_category", "numerical_value", ["gcs_total"]),
+}

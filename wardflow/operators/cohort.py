@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timecols import SITE_TZ, local_wall, micros_between
+from ..functions.timecols import SITE_TZ, local_wall
 from .clean import dedupe_by_key
 from .timeseries import fill_forward
 
@@ -118,22 +117,6 @@ def key_differences(a: DataFrame, b: DataFrame, key: str = "encounter_block", na
     )
 
 
-def attrition_counts(counts: Mapping[str, DataFrame]) -> DataFrame:
-    """``(metric, value)`` rows from named one-column id tables, counting distinct ids.
-
-    All counts run as one union of narrow aggregates rather than one job per step.
-    """
-    parts = [df.agg(F.count_distinct(F.col(df.columns[0])).alias("value")).withColumn("metric", F.lit(name)) for name, df in counts.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("metric", F.col("value").cast("long"))
-
-
 def first_patient_rows(patients: DataFrame) -> DataFrame:
     """One patient row per id, chosen as in :func:`dedupe_by_key`."""
     return dedupe_by_key(patients, ["patient_id"], ["death_dttm"])
-
-
-def hours(a, b):
-    return micros_between(a, b) / F.lit(3_600_000_000.0)

@@ -38,10 +38,6 @@ CONSENSUS_OUT = [
     "any_yellow_or_green_no_red", "any_yellow_or_green_no_red_all_hours", "any_yellow_or_green_no_red_weekday",
     "yellow_not_all_green", "yellow_resp_flag", "yellow_cardio_flag",
 ]
-ALL_FLAGS = PATEL_OUT + TEAM_OUT + RED + YELLOW + GREEN_OUT + CONSENSUS_OUT
-
-# Display criteria and their overall business-hours flags.
-CRITERIA = {"Patel": "patel_flag", "TEAM": "team_flag", "Yellow": "any_yellow_or_green_no_red", "Green": "all_green_no_red"}
 
 
 def _f(c: str) -> Column:

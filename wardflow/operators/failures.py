@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import eligibility as el
+from .profile import exact_quantiles
 
 KEY = "encounter_block"
-NEGATIVE = set(el.RED) | {"hourly_trach", "paralytics_flag"}
+NEGATIVE = set(el.RED) | {"any_red", "hourly_trach", "paralytics_flag"}
 BARRIERS = ["hourly_trach", "paralytics_flag"]
 
 # Components examined for never-eligible blocks, in tie-break order.
@@ -45,20 +46,18 @@ def never_eligible(flagged: DataFrame, flags: Mapping[str, str] = NEVER_FLAGS) -
 
 
 def _component_table(flagged: DataFrame, population: DataFrame, components: Mapping[str, Sequence[str]], agg) -> DataFrame:
-    """Per criterion, block and component: ``agg(met(c))`` over the block's rows, long format."""
-    parts = []
-    for crit, comps in components.items():
-        pop = population.where(F.col("criterion") == crit).select(KEY)
-        rows = flagged.join(pop, KEY, "left_semi")
-        per = rows.groupBy(KEY).agg(F.count("*").alias("_rows"), *[agg(c).alias(c) for c in comps])
-        stack = ", ".join(f"{i}, '{c}', `{c}`" for i, c in enumerate(comps))
-        parts.append(
-            per.select(KEY, "_rows", F.expr(f"stack({len(comps)}, {stack}) as (pos, component, value)")).withColumn("criterion", F.lit(crit))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per criterion, block and component: ``agg(c)`` over the block's rows, long format.
+
+    The panel is aggregated once for the components of all criteria.
+    """
+    used = list(dict.fromkeys(c for comps in components.values() for c in comps))
+    per = flagged.groupBy(KEY).agg(F.count("*").alias("_rows"), *[agg(c).alias(c) for c in used])
+
+    def cells(comps: Sequence[str]) -> Column:
+        return F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(c).alias("component"), F.col(c).alias("value")) for i, c in enumerate(comps)])
+
+    own = F.coalesce(*[F.when(F.col("criterion") == crit, cells(comps)) for crit, comps in components.items()])
+    return population.join(per, KEY).select("criterion", KEY, "_rows", F.inline(own))
 
 
 def _population_sizes(population: DataFrame, criteria: Sequence[str]) -> DataFrame:
@@ -122,6 +121,36 @@ def primary_blocker(flagged: DataFrame, population: DataFrame, components: Mappi
     )
 
 
+def blocker_shares(blockers: DataFrame) -> DataFrame:
+    """Blocks per primary blocker and their share of the criterion's never-eligible blocks."""
+    counts = blockers.groupBy("criterion", "primary_blocker").agg(F.count("*").alias("n_blocks"))
+    totals = counts.groupBy("criterion").agg(F.sum("n_blocks").alias("_all"))
+    return counts.join(totals, "criterion").select("criterion", "primary_blocker", "n_blocks", (F.col("n_blocks") / F.col("_all")).alias("share"))
+
+
+#: Components and combined flags examined for blocks discharged before they were eligible.
+DISCHARGE_COMPONENTS = {
+    "Patel": [*FAILURE_COMPONENTS["Patel"], "patel_flag"],
+    "TEAM": FAILURE_COMPONENTS["TEAM"],
+    "Yellow": [
+        *FAILURE_COMPONENTS["Yellow"], "any_red", "any_yellow", "any_green", "all_green", "all_green_no_red", "all_green_no_red_yellow",
+        "all_yellow_no_red_green", "any_yellow_no_red_green", "any_yellow_or_green_no_red", "yellow_resp_flag", "yellow_cardio_flag",
+        "yellow_all_green", "yellow_not_all_green",
+    ],
+    "Green": [*FAILURE_COMPONENTS["Green"], "all_green_no_red"],
+}
+
+
+def ranked_failures(flagged: DataFrame, population: DataFrame) -> DataFrame:
+    """Failed hours and never-met components in percent, ranked by blocks that never met them."""
+    rates = component_failure_rates(flagged, population, DISCHARGE_COMPONENTS)
+    w = Window.partitionBy("criterion").orderBy(F.col("n_blocks_never_met").desc(), "pos")  # a few dozen components each
+    return rates.select(
+        "criterion", "component", (F.lit(100.0) * F.col("frac_hours_failed")).alias("pct_hours_failed"), "n_blocks_never_met",
+        (F.lit(100.0) * F.col("frac_blocks_never_met")).alias("pct_blocks_never_met"), F.row_number().over(w).alias("rank"),
+    )
+
+
 def failure_combinations(flagged: DataFrame, population: DataFrame, components: Mapping[str, Sequence[str]] = FAILURE_COMPONENTS) -> DataFrame:
     """Blocks per pattern of components ever failed, with a readable signature and rank."""
     per = _component_table(flagged, population, components, lambda c: F.max(F.when(met(c), 0).otherwise(1)))
@@ -204,10 +233,11 @@ def business_hour_exposure(flagged: DataFrame, population: DataFrame, criteria:
     df = population.join(per, KEY)
     agg = df.groupBy("criterion").agg(
         F.count_if(F.col("share") == 0).alias("n_never"), F.count_if((F.col("share") > 0) & (F.col("share") < 1)).alias("n_mixed"),
-        F.count_if(F.col("share") == 1).alias("n_only"), F.percentile("share", 0.5).alias("median_share"), F.avg("share").alias("mean_share"),
+        F.count_if(F.col("share") == 1).alias("n_only"), F.avg("share").alias("mean_share"),
     )
     sizes = _population_sizes(population, criteria)
-    return sizes.join(agg, "criterion", "left").select(
+    median = exact_quantiles(df, "share", ["criterion"], {"median_share": 0.5})
+    return sizes.join(agg, "criterion", "left").join(median, "criterion", "left").select(
         "criterion", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_never", "n_mixed", "n_only")], "median_share", "mean_share"
     )
 

@@ -6,7 +6,8 @@ before it meets the panel, so joins always see small, unique keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -186,6 +187,32 @@ def assemble_panel(
     return relative_clock(panel, "encounter_block", HOUR_KEY, cool_off)
 
 
+def audit_panel(grid: DataFrame, ventilation: DataFrame, excluded_blocks: DataFrame, vitals: DataFrame,
+                addons: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, blocks and repeated hour keys after each step of :func:`assemble_panel`.
+
+    Reading the result fails if the panel or a table that joins it repeats an hour key.
+    """
+    extended = panel_keys(grid, [ventilation, *addons.values()])
+    keep = excluded_blocks.select("encounter_block")
+
+    def joined(keys: DataFrame, table: DataFrame) -> DataFrame:
+        return keys.join(table.select(*PANEL_KEY), PANEL_KEY, "left")
+
+    first = joined(extended[0], ventilation)
+    kept = [keys.join(keep, "encounter_block", "left_anti") for keys in extended]
+    steps = {"grid": grid, "ventilation": first, "exclusions": kept[0], "vitals": joined(kept[0], vitals)}
+    steps |= {name: joined(keys, addon) for (name, addon), keys in zip(addons.items(), kept[1:])}
+    parts = []
+    for number, (name, rows) in enumerate(steps.items(), start=1):
+        counts = rows.agg(F.count("*").alias("n_rows"), F.count_distinct("encounter_block").alias("n_blocks"), F.count_distinct(*PANEL_KEY).alias("n_keys"))
+        parts.append(counts.select(F.lit(number).alias("step_no"), F.lit(name).alias("step"), "n_rows", "n_blocks", (F.col("n_rows") - F.col("n_keys")).alias("n_repeated_keys")))
+    repeated = F.when(F.col("n_repeated_keys") == 0, F.col("n_repeated_keys")).otherwise(
+        F.raise_error(F.concat(F.lit("hour keys repeat in the panel after step "), F.col("step"))).cast("long")
+    )
+    return reduce(DataFrame.unionByName, parts).withColumn("n_repeated_keys", repeated)
+
+
 FLAG_SUFFIX = "_flag"
 
 

@@ -18,19 +18,6 @@ def attach_blocks(events: DataFrame, id_map: DataFrame, how: str = "inner") -> D
     return events.join(id_map.select("hospitalization_id", "encounter_block"), "hospitalization_id", how)
 
 
-def restrict_to_cohort(df: DataFrame, ids: DataFrame, on: str | list[str], keep: bool = True) -> DataFrame:
-    """Keep (semi-join) or remove (anti-join) rows by id membership."""
-    return df.join(ids, on, "left_semi" if keep else "left_anti")
-
-
-def merge_many(frames: Sequence[DataFrame], on: list[str], how: str = "outer") -> DataFrame:
-    """N-way join of frames on shared keys."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.join(f, on, how)
-    return out
-
-
 def events_in_window(
     events: DataFrame,
     windows: DataFrame,

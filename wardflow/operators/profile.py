@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.timecols import local_wall
+from . import scan
 
 KEY = "encounter_block"
 
@@ -18,26 +19,50 @@ def distinct_counts(df: DataFrame, cols: Mapping[str, str]) -> DataFrame:
     return df.agg(*[F.count_distinct(F.col(c)).cast("long").alias(name) for name, c in cols.items()])
 
 
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+
+def exact_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Mapping[str, float] = QUARTILES) -> DataFrame:
+    """Exact quantiles per group, linear between neighbours, one column per name in ``probs``.
+
+    Equal values are counted first and the counts added up over ranges of values, so
+    no task holds all values of a group.  Groups without a value, or with a null key, have no row.
+    """
+    by = list(by)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_value")).agg(F.count("*").alias("_n"))
+    counts = counts.dropna(subset=by)
+    upto = scan.running_sums(scan.add_ranges(counts, by, "_value"), by, ["_value"], {"_upto": F.col("_n")})
+    placed = upto.join(counts.groupBy(*by).agg(F.sum("_n").alias("_size")), by)
+    parts, results = [], []
+    for name, p in probs.items():
+        at = (F.col("_size") - 1) * F.lit(float(p))
+        parts += [
+            F.min(F.when(F.col("_upto") > F.floor(at), F.col("_value"))).alias(f"_low_{name}"),
+            F.min(F.when(F.col("_upto") > F.ceil(at), F.col("_value"))).alias(f"_high_{name}"),
+            F.max(at - F.floor(at)).alias(f"_part_{name}"),
+        ]
+        low, high, part = (F.col(f"_{k}_{name}") for k in ("low", "high", "part"))
+        results.append(F.when(low == high, low).otherwise((1 - part) * low + part * high).alias(name))
+    return placed.groupBy(*by).agg(*parts).select(*by, *results)
+
+
 def numeric_summary(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Per group: non-null count, nulls, min, exact quartiles (linear interpolation), mean and max.
 
-    Exact percentiles keep a per-group map of distinct values, which is bounded
-    by the measurement resolution rather than by the row count.
+    Rows with a null key are left out.
     """
     v = F.col(value)
-    keep = F.lit(True)
-    for b in by:
-        keep = keep & F.col(b).isNotNull()
-    return df.where(keep).groupBy(*by).agg(
+    known = df.dropna(subset=list(by))
+    summary = known.groupBy(*by).agg(
         F.count(v).cast("long").alias("n"),
         F.count_if(v.isNull()).cast("long").alias("n_missing"),
         F.min(v).alias("min"),
-        F.percentile(v, 0.25).alias("q1"),
-        F.percentile(v, 0.5).alias("median"),
-        F.percentile(v, 0.75).alias("q3"),
         F.avg(v).alias("mean"),
         F.max(v).alias("max"),
     )
+    return summary.join(exact_quantiles(known, value, by), list(by), "left").select(
+        *by, "n", "n_missing", "min", "q1", "median", "q3", "mean", "max"
+    )
 
 
 def dose_summary(meds: DataFrame, drugs: Sequence[str] = rules.SUMMARY_DRUGS) -> DataFrame:
@@ -47,10 +72,12 @@ def dose_summary(meds: DataFrame, drugs: Sequence[str] = rules.SUMMARY_DRUGS) ->
     out = df.groupBy("med_category", "med_dose_unit").agg(
         F.count("*").cast("long").alias("n_rows"),
         F.count_if(d.isNull()).cast("long").alias("n_missing"),
-        F.min(d).alias("min"), F.percentile(d, 0.25).alias("q1"), F.percentile(d, 0.5).alias("median"),
-        F.percentile(d, 0.75).alias("q3"), F.max(d).alias("max"),
+        F.min(d).alias("min"), F.max(d).alias("max"),
+    )
+    by = ["med_category", "med_dose_unit"]
+    return out.join(exact_quantiles(df, "med_dose", by), by, "left").select(
+        *by, "n_rows", "n_missing", "min", "q1", "median", "q3", "max", (F.col("n_missing") == F.col("n_rows")).alias("all_missing")
     )
-    return out.withColumn("all_missing", F.col("n_missing") == F.col("n_rows"))
 
 
 def unit_audit(meds: DataFrame, units: Mapping[str, Sequence[str]] = rules.AUDIT_UNITS) -> DataFrame:
@@ -75,7 +102,7 @@ def grouped_histogram(df: DataFrame, value: str, by: str, bins: int = 30) -> Dat
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col(value) - F.col("_lo")) / width) + 1, F.lit(bins))
     ).cast("int")
-    counts = df.where(F.col(value).isNotNull()).join(F.broadcast(rng), by).withColumn("bin", b).groupBy(by, "bin", "_lo", "_hi").agg(
+    counts = df.where(F.col(value).isNotNull()).join(rng, by).withColumn("bin", b).groupBy(by, "bin", "_lo", "_hi").agg(
         F.count("*").cast("long").alias("n")
     )
     lo = F.col("_lo") + (F.col("bin") - 1) * width
@@ -107,6 +134,22 @@ def iso_utc(ts: Column) -> Column:
     return F.when(F.pmod(F.unix_micros(ts), F.lit(1_000_000)) != 0, F.concat(base, F.date_format(wall, ".SSSSSS"))).otherwise(base)
 
 
+def category_readiness(df: DataFrame, category: str, value: str, required: Sequence[str]) -> DataFrame:
+    """Per required category (lower case): rows spelled exactly so, their stays and missing
+    values, and rows that match only after ignoring case and outer blanks."""
+    name = F.lower(F.trim(F.col(category)))
+    exact = F.col(category) == F.col("category")
+    v = F.col(value)
+    found = df.withColumn("category", name).where(name.isin(list(required))).groupBy("category").agg(
+        F.count_if(exact).alias("n_rows"),
+        F.count_distinct(F.when(exact, F.col("hospitalization_id"))).alias("n_stays"),
+        F.count_if(exact & (v.isNull() | F.isnan(v))).alias("n_without_value"),
+        F.count_if(~exact).alias("n_misspelled"),
+    )
+    wanted = df.sparkSession.createDataFrame([(c,) for c in required], "category string")
+    return wanted.join(found, "category", "left").fillna(0)
+
+
 def null_percentages(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Percent of null values per column, long format."""
     aggs = df.agg(F.count("*").alias("_n"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
@@ -226,10 +269,8 @@ def table_one(blocks: DataFrame, subsets: Mapping[str, Column], categorical: Seq
     )
     cstack = ", ".join(f"'{c}', cast(`{c}` as double)" for c in continuous)
     vals = df.select("subset", F.expr(f"stack({len(continuous)}, {cstack}) as (variable, value)"))
-    cont_rows = vals.groupBy("subset", "variable").agg(
-        F.count("value").cast("long").alias("n"), F.percentile("value", 0.5).alias("median"),
-        F.percentile("value", 0.25).alias("q1"), F.percentile("value", 0.75).alias("q3"),
-    ).select("subset", "variable", F.lit(None).cast("string").alias("level"), "n", F.lit(None).cast("double").alias("pct"), "median", "q1", "q3")
+    by = ["subset", "variable"]
+    cont_rows = vals.groupBy(*by).agg(F.count("value").cast("long").alias("n")).join(exact_quantiles(vals, "value", by), by, "left").select("subset", "variable", F.lit(None).cast("string").alias("level"), "n", F.lit(None).cast("double").alias("pct"), "median", "q1", "q3")
     n_rows = sizes.select("subset", F.lit("n").alias("variable"), F.lit(None).cast("string").alias("level"), F.col("n_subset").cast("long").alias("n"),
                           F.lit(100.0).alias("pct"), *[F.lit(None).cast("double").alias(c) for c in ("median", "q1", "q3")])
     out = n_rows.unionByName(cat_rows).unionByName(cont_rows)
@@ -284,8 +325,7 @@ def table_one_first_hour(rows: DataFrame, categorical: Sequence[str], normal: Se
     vals = rows.select("subset", F.expr(f"stack({len(cont)}, {cstack}) as (variable, value)"))
     num_rows = vals.groupBy("subset", "variable").agg(
         F.count("value").cast("long").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
-        F.percentile("value", 0.5).alias("median"), F.percentile("value", 0.25).alias("q1"), F.percentile("value", 0.75).alias("q3"),
-    ).select("subset", "variable", F.lit(None).cast("string").alias("level"), "n", none.alias("pct"), "mean", "sd", "median", "q1", "q3")
+    ).join(exact_quantiles(vals, "value", ["subset", "variable"]), ["subset", "variable"], "left").select("subset", "variable", F.lit(None).cast("string").alias("level"), "n", none.alias("pct"), "mean", "sd", "median", "q1", "q3")
     out = cat_rows.unionByName(num_rows)
     is_skewed = F.col("variable").isin(list(skewed))
     summary = (

@@ -92,8 +92,8 @@ def chunked(df: DataFrame, hours: float | None = None) -> DataFrame:
     return df if CHUNK in df.columns else scan.add_chunk(df, "recorded_dttm", hours or CHUNK_HOURS)
 
 
-def _with_neighbour_device(df: DataFrame, split: bool = True) -> DataFrame:
-    return scan.neighbours(df, [ID], ROW_ORDER, ["device_category"], split=split)
+def _with_neighbour_device(df: DataFrame) -> DataFrame:
+    return scan.neighbours(df, [ID], ROW_ORDER, ["device_category"])
 
 
 def _neighbour_is(value: str) -> Column:
@@ -106,7 +106,7 @@ def _label(labels: DataFrame, name: str) -> Column:
     return labels.where(F.col("label") == name).select("value").scalar()
 
 
-def infer_device(resp: DataFrame, labels: DataFrame, split: bool = True) -> DataFrame:
+def infer_device(resp: DataFrame, labels: DataFrame) -> DataFrame:
     """Four ordered passes that fill a null device from the mode, the neighbouring
     rows and the settings; neighbours are recomputed before each pass."""
     m_imv, m_nippv, m_cmv = (_label(labels, n) for n in ("imv_device_name", "nippv_device_name", "cmv_mode_name"))
@@ -120,7 +120,7 @@ def infer_device(resp: DataFrame, labels: DataFrame, split: bool = True) -> Data
     df = df.withColumn("device_name", F.when(_is("device_category", "imv") & name.isNull(), m_imv).otherwise(name))
 
     # b) between IMV rows with full ventilator settings
-    df = _with_neighbour_device(chunked(df), split)
+    df = _with_neighbour_device(chunked(df))
     df = df.withColumn(
         "_m", cat.isNull() & _neighbour_is("imv") & _gt("peep_set", 1) & _gt("resp_rate_set", 1) & _gt("tidal_volume_set", 1)
     )
@@ -128,7 +128,7 @@ def infer_device(resp: DataFrame, labels: DataFrame, split: bool = True) -> Data
         {"device_category": F.when(F.col("_m"), F.lit("imv")).otherwise(cat), "device_name": F.when(F.col("_m"), m_imv).otherwise(name)}
     )
     # c) next to NIPPV rows with inspiratory and support pressures
-    df = _with_neighbour_device(scan.cut(df.drop("_prev_device_category", "_next_device_category"), split), split)
+    df = _with_neighbour_device(scan.cut(df.drop("_prev_device_category", "_next_device_category")))
     df = df.withColumn(
         "_m", cat.isNull() & _neighbour_is("nippv") & _gt("peak_inspiratory_pressure_set", 1) & _gt("pressure_support_set", 1)
     )
@@ -139,7 +139,7 @@ def infer_device(resp: DataFrame, labels: DataFrame, split: bool = True) -> Data
         }
     )
     # d) back to IMV: not a trach device, volume and rate set
-    df = _with_neighbour_device(df.drop("_prev_device_category", "_next_device_category"), split)
+    df = _with_neighbour_device(df.drop("_prev_device_category", "_next_device_category"))
     df = df.withColumn(
         "_m",
         cat.isNull() & ~_contains("device_name", "trach") & _neighbour_is("imv") & _gt("tidal_volume_set", 0) & _gt("resp_rate_set", 0),
@@ -165,10 +165,10 @@ def resolve_collisions(resp: DataFrame) -> DataFrame:
     return df.drop("_n")
 
 
-def drop_artifacts(resp: DataFrame, split: bool = True) -> DataFrame:
+def drop_artifacts(resp: DataFrame) -> DataFrame:
     """Drop a lone NIPPV row before a trach collar, rows with nothing charted,
     and keep the first row per (stay, time) in row order."""
-    df = _with_neighbour_device(chunked(resp), split)
+    df = _with_neighbour_device(chunked(resp))
     prev, nxt = F.col("_prev_device_category"), F.col("_next_device_category")
     lone = _is("device_category", "nippv") & F.coalesce(nxt == "trach collar", F.lit(False)) & ~F.coalesce(prev == "nippv", F.lit(False))
     df = df.withColumn("_drop", lone).where(~F.col("_drop")).drop("_drop", "_prev_device_category", "_next_device_category")
@@ -198,25 +198,25 @@ def add_hour_markers(cleaned: DataFrame, raw: DataFrame) -> DataFrame:
     return chunked(charted.unionByName(hour_markers(raw, charted)))
 
 
-def _change_count(df: DataFrame, label: str, out: str, parent: str | None = None, split: bool = True) -> DataFrame:
+def _change_count(df: DataFrame, label: str, out: str, parent: str | None = None) -> DataFrame:
     """Running count of label changes (null read as 'missing'), starting at 1;
     a change of ``parent`` also counts."""
     lbl = F.coalesce(F.col(label), F.lit("missing"))
     key = F.struct(F.col(parent), lbl) if parent else F.struct(lbl)
-    return scan.change_count(df, [ID], LOG_ORDER, key, out, split)
+    return scan.change_count(df, [ID], LOG_ORDER, key, out)
 
 
-def nested_episodes(log: DataFrame, split: bool = True) -> DataFrame:
+def nested_episodes(log: DataFrame) -> DataFrame:
     """Fill labels into nested runs and number them: device category, device
     name, mode category, mode name.  Ids start at 1 per stay."""
-    df = scan.fill(chunked(log), [ID], LOG_ORDER, ["device_category"], split=split)
-    df = _change_count(df, "device_category", "device_cat_id", split=split)
-    df = scan.cut(scan.fill_within(df, [ID], LOG_ORDER, ["device_cat_id"], ["device_name"], split), split)
-    df = _change_count(df, "device_name", "device_id", split=split)
-    df = scan.fill_within(df, [ID], LOG_ORDER, ["device_id"], ["mode_category"], split)
-    df = scan.cut(_change_count(df, "mode_category", "mode_cat_id", parent="device_id", split=split), split)
-    df = scan.fill_within(df, [ID], LOG_ORDER, ["mode_cat_id"], ["mode_name"], split)
-    return scan.cut(_change_count(df, "mode_name", "mode_name_id", parent="mode_cat_id", split=split), split)
+    df = scan.fill(chunked(log), [ID], LOG_ORDER, ["device_category"])
+    df = _change_count(df, "device_category", "device_cat_id")
+    df = scan.cut(scan.fill_within(df, [ID], LOG_ORDER, ["device_cat_id"], ["device_name"]))
+    df = _change_count(df, "device_name", "device_id")
+    df = scan.fill_within(df, [ID], LOG_ORDER, ["device_id"], ["mode_category"])
+    df = scan.cut(_change_count(df, "mode_category", "mode_cat_id", parent="device_id"))
+    df = scan.fill_within(df, [ID], LOG_ORDER, ["mode_cat_id"], ["mode_name"])
+    return scan.cut(_change_count(df, "mode_name", "mode_name_id", parent="mode_cat_id"))
 
 
 def apply_setting_rules(df: DataFrame) -> DataFrame:
@@ -233,20 +233,20 @@ def apply_setting_rules(df: DataFrame) -> DataFrame:
     )
 
 
-def fill_settings(df: DataFrame, split: bool = True) -> DataFrame:
+def fill_settings(df: DataFrame) -> DataFrame:
     """Down-up fill of the settings inside each finest episode, restarting at
     every trach-collar row; tracheostomy carried forward per stay."""
     # Trach-collar rows counted over the whole stay: together with the
     # episode id this numbers the same segments as a count restarted per episode.
-    df = scan.running_sum(chunked(df), [ID], LOG_ORDER, _is("device_category", "trach collar").cast("int"), "_tc", split)
-    df = scan.fill_within(df, [ID], LOG_ORDER, ["mode_name_id", "_tc"], FILL_SETTINGS, split).drop("_tc")
+    df = scan.running_sum(chunked(df), [ID], LOG_ORDER, _is("device_category", "trach collar").cast("int"), "_tc")
+    df = scan.fill_within(df, [ID], LOG_ORDER, ["mode_name_id", "_tc"], FILL_SETTINGS).drop("_tc")
     df = df.withColumn(
         "mode_category",
         F.when(F.col("mode_category").isNull() & _contains("device_name", "t-piece"), F.lit("blow by")).otherwise(F.col("mode_category")),
     )
     # Charted rows are unique per (stay, time) and markers per hour, so no
     # exact repeats remain and no de-duplication shuffle is needed.
-    return scan.fill(df, [ID], LOG_ORDER, ["tracheostomy"], split=split)
+    return scan.fill(df, [ID], LOG_ORDER, ["tracheostomy"])
 
 
 def prepare(resp: DataFrame) -> DataFrame:
@@ -254,31 +254,24 @@ def prepare(resp: DataFrame) -> DataFrame:
     return clean.rescale_fio2(clean.normalize_types(resp))
 
 
-# A stay with more rows than this is split into time chunks for ordered scans.
-HOT_STAY_ROWS = 1_000_000
+def repaired(episodes: DataFrame, id_map: DataFrame | None = None) -> DataFrame:
+    """The finished log from its numbered episodes: settings filled and bounded, FiO2
+    imputed from the flow, ``on_vent`` and, with an ``id_map``, ``encounter_block``."""
+    log = fill_settings(apply_setting_rules(episodes))
+    log = clean.impute_fio2_from_flow(clean.null_outliers(log))
+    log = log.withColumn("on_vent", _is("device_category", "imv").cast("int")).drop(CHUNK)
+    if id_map is not None:
+        log = log.join(id_map.select(ID, "encounter_block"), ID, "inner")
+    return log
 
 
-def repair_log(raw: DataFrame, id_map: DataFrame | None = None, split: bool | None = None) -> DataFrame:
+def repair_log(raw: DataFrame, id_map: DataFrame | None = None) -> DataFrame:
     """The respiratory log repaired end to end (see the module docstring).
 
     ``raw`` are the respiratory rows of the stays to repair; they also define
     the population for the FiO2 rescaling and the modal labels.  Output has one
-    charted row per (stay, time) plus hourly markers, ``on_vent`` and, with an
-    ``id_map``, ``encounter_block``.
-
-    ``split`` chooses two-level chunked scans; by default they are used when
-    the largest stay has more than ``HOT_STAY_ROWS`` rows, and plain per-stay
-    windows (fewer stages) otherwise.
+    charted row per (stay, time) plus hourly markers.
     """
-    if split is None:
-        split = scan.largest_entity(raw, [ID]) > HOT_STAY_ROWS
     prepared = prepare(raw)
-    labels = modal_labels(prepared)
-    cleaned = drop_artifacts(scan.cut(resolve_collisions(infer_device(prepared, labels, split)), split), split)
-    log = add_hour_markers(cleaned, raw)
-    log = fill_settings(apply_setting_rules(nested_episodes(log, split)), split)
-    log = clean.impute_fio2_from_flow(clean.null_outliers(log))
-    log = log.withColumn("on_vent", _is("device_category", "imv").cast("int")).drop(CHUNK)
-    if id_map is not None:
-        log = log.join(id_map.select(ID, "encounter_block"), ID, "inner")
-    return log
+    cleaned = drop_artifacts(scan.cut(resolve_collisions(infer_device(prepared, modal_labels(prepared)))))
+    return repaired(nested_episodes(add_hour_markers(cleaned, raw)), id_map)

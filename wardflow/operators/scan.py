@@ -45,6 +45,18 @@ def add_chunk(df: DataFrame, ts: str, hours: float = 24.0) -> DataFrame:
     return df.withColumn(CHUNK, F.floor(F.unix_micros(F.col(ts)) / F.lit(hours * MICROS_PER_HOUR)).cast("long"))
 
 
+def add_ranges(df: DataFrame, part: Sequence[str], value: str, ranges: int = 32) -> DataFrame:
+    """Add ``_chunk`` as ranges of ``value`` that hold about the same number of rows of an entity.
+
+    The borders come from a mergeable sketch; they only share out the work, so results
+    do not depend on them.  Entity columns must not be null.
+    """
+    borders = F.percentile_approx(value, [i / ranges for i in range(1, ranges)], 1000)
+    cuts = df.groupBy(*part).agg(borders.alias("_cuts"))
+    chunk = F.size(F.filter("_cuts", lambda c: c < F.col(value))).cast("long")
+    return df.join(cuts, list(part)).withColumn(CHUNK, chunk).drop("_cuts")
+
+
 def _local(part: Sequence[str], order: Sequence, reverse: bool = False, frame: bool = True):
     w = Window.partitionBy(*part, CHUNK).orderBy(*order_cols(order, reverse))
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow) if frame else w
@@ -59,21 +71,9 @@ def _with_position(df: DataFrame, part: Sequence[str], order: Sequence) -> DataF
     return df.withColumn(RN, F.row_number().over(_local(part, order, frame=False)))
 
 
-def _whole(part: Sequence[str], order: Sequence, reverse: bool = False, frame: bool = True):
-    w = Window.partitionBy(*part).orderBy(*order_cols(order, reverse))
-    return w.rowsBetween(Window.unboundedPreceding, Window.currentRow) if frame else w
-
-
-def neighbours(df: DataFrame, part: Sequence[str], order: Sequence, cols: Iterable[str], prefix=("_prev_", "_next_"),
-               split: bool = True) -> DataFrame:
-    """Add the previous and next row's value of each column (null at the entity's ends).
-
-    With ``split=False`` this is a plain window per entity (one task per entity).
-    """
+def neighbours(df: DataFrame, part: Sequence[str], order: Sequence, cols: Iterable[str], prefix=("_prev_", "_next_")) -> DataFrame:
+    """Add the previous and next row's value of each column (null at the entity's ends)."""
     cols = list(cols)
-    if not split:
-        w = _whole(part, order, frame=False)
-        return df.withColumns({f"{prefix[0]}{c}": F.lag(c).over(w) for c in cols} | {f"{prefix[1]}{c}": F.lead(c).over(w) for c in cols})
     df = _with_position(df, part, order)
     w = _local(part, order, frame=False)
     df = df.withColumns({f"{prefix[0]}{c}": F.lag(c).over(w) for c in cols} | {f"{prefix[1]}{c}": F.lead(c).over(w) for c in cols})
@@ -90,16 +90,12 @@ def neighbours(df: DataFrame, part: Sequence[str], order: Sequence, cols: Iterab
     return df.drop("__sc_n", "__sc_pl", "__sc_nf", RN)
 
 
-def fill(df: DataFrame, part: Sequence[str], order: Sequence, cols: Iterable[str], reverse: bool = False, suffix: str = "",
-         split: bool = True) -> DataFrame:
+def fill(df: DataFrame, part: Sequence[str], order: Sequence, cols: Iterable[str], reverse: bool = False, suffix: str = "") -> DataFrame:
     """Last non-null value up to each row (``reverse``: first non-null from it on).
 
     Writes ``<col><suffix>`` (the column itself when ``suffix`` is empty).
     """
     cols = list(cols)
-    if not split:
-        w = _whole(part, order, reverse)
-        return df.withColumns({f"{c}{suffix}": F.last(F.col(c), ignorenulls=True).over(w) for c in cols})
     df = _with_position(df, part, order)
     w = _local(part, order, reverse)
     df = df.withColumns({f"_f_{c}": F.last(F.col(c), ignorenulls=True).over(w) for c in cols})
@@ -112,10 +108,8 @@ def fill(df: DataFrame, part: Sequence[str], order: Sequence, cols: Iterable[str
     return df.drop(RN, *[f"_f_{c}" for c in cols], *[f"_c_{c}" for c in cols])
 
 
-def running_sum(df: DataFrame, part: Sequence[str], order: Sequence, col: Column, out: str, split: bool = True) -> DataFrame:
+def running_sum(df: DataFrame, part: Sequence[str], order: Sequence, col: Column, out: str) -> DataFrame:
     """Running sum of ``col`` (an integer expression) up to each row."""
-    if not split:
-        return df.withColumn(out, F.sum(col).over(_whole(part, order)).cast("int"))
     df = df.withColumn("_v", col)
     df = df.withColumn("_s", F.sum("_v").over(_local(part, order)))
     summ = df.groupBy(*part, CHUNK).agg(F.sum("_v").alias("_t"))
@@ -124,8 +118,7 @@ def running_sum(df: DataFrame, part: Sequence[str], order: Sequence, col: Column
     return df.withColumn(out, (F.col("_s") + F.col("_carry")).cast("int")).drop("_v", "_s", "_carry")
 
 
-def fill_within(df: DataFrame, part: Sequence[str], order: Sequence, group: Sequence[str], cols: Iterable[str],
-                split: bool = True) -> DataFrame:
+def fill_within(df: DataFrame, part: Sequence[str], order: Sequence, group: Sequence[str], cols: Iterable[str]) -> DataFrame:
     """Forward then backward fill inside contiguous groups, in one pass.
 
     ``group`` columns must be non-decreasing along the order (running counts),
@@ -134,15 +127,6 @@ def fill_within(df: DataFrame, part: Sequence[str], order: Sequence, group: Sequ
     when its group matches the row's.
     """
     cols = list(cols)
-    if not split:
-        w_f, w_b = _whole(part, order), _whole(part, order, reverse=True)
-        df = df.withColumn("_g", F.struct(*[F.col(g) for g in group]))
-        pair = {c: F.when(F.col(c).isNotNull(), F.struct(F.col("_g").alias("g"), F.col(c).alias("v"))) for c in cols}
-        df = df.withColumns({f"_fw_{c}": F.last(p, ignorenulls=True).over(w_f) for c, p in pair.items()})
-        df = df.withColumns({f"_bw_{c}": F.last(p, ignorenulls=True).over(w_b) for c, p in pair.items()})
-        keep = {c: F.coalesce(F.when(F.col(f"_fw_{c}")["g"] == F.col("_g"), F.col(f"_fw_{c}")["v"]),
-                              F.when(F.col(f"_bw_{c}")["g"] == F.col("_g"), F.col(f"_bw_{c}")["v"])) for c in cols}
-        return df.withColumns(keep).drop("_g", *[f"_fw_{c}" for c in cols], *[f"_bw_{c}" for c in cols])
     df = _with_position(df.withColumn("_g", F.struct(*[F.col(g) for g in group])), part, order)
     pair = {c: F.when(F.col(c).isNotNull(), F.struct(F.col("_g").alias("g"), F.col(c).alias("v"))) for c in cols}
     fwd, bwd = _local(part, order), _local(part, order, reverse=True)
@@ -174,7 +158,7 @@ def fill_within(df: DataFrame, part: Sequence[str], order: Sequence, group: Sequ
     return df.drop("_g", RN, *[f"_{k}_{c}" for k in ("fw", "bw", "cf", "cb") for c in cols])
 
 
-def change_count(df: DataFrame, part: Sequence[str], order: Sequence, key: Column, out: str, split: bool = True) -> DataFrame:
+def change_count(df: DataFrame, part: Sequence[str], order: Sequence, key: Column, out: str) -> DataFrame:
     """Running count of changes of ``key`` along the order, starting at 1 on each
     entity's first row, in one pass.
 
@@ -182,11 +166,6 @@ def change_count(df: DataFrame, part: Sequence[str], order: Sequence, key: Colum
     changes inside the chunk; whether the chunk's first row is a change depends
     only on the previous chunk's last key.
     """
-    if not split:
-        w = _whole(part, order, frame=False)
-        df = df.withColumn("_k", key)
-        chg = F.when(~F.col("_k").eqNullSafe(F.lag("_k").over(w)), 1).otherwise(0)
-        return df.withColumn("_i", chg).withColumn(out, F.sum("_i").over(_whole(part, order)).cast("int")).drop("_k", "_i")
     df = _with_position(df.withColumn("_k", key), part, order)
     w = _local(part, order, frame=False)
     inner = F.when((F.col(RN) > 1) & ~F.col("_k").eqNullSafe(F.lag("_k").over(w)), 1).otherwise(0)
@@ -202,24 +181,17 @@ def change_count(df: DataFrame, part: Sequence[str], order: Sequence, key: Colum
     return df.withColumn(out, (F.col("_is") + F.col("_fc") + F.col("_carry")).cast("int")).drop("_k", RN, "_i", "_is", "_fc", "_carry")
 
 
-def cut(df: DataFrame, split: bool = True) -> DataFrame:
+def cut(df: DataFrame) -> DataFrame:
     """Write ``df`` to shared storage and read it back, ending its lineage.
 
     The two-level scans join each step with a summary of itself, so a chain of
     them doubles the plan at every step; cutting every few steps keeps plans
     small and makes the written step survive executor loss.
     """
-    return scratch_table(df) if split else df
-
-
-def largest_entity(df: DataFrame, part: Sequence[str]) -> int:
-    """Rows of the largest entity (a partial aggregate; one number reaches the driver)."""
-    top = df.groupBy(*part).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
+    return scratch_table(df)
 
 
-def running_sums(df: DataFrame, part: Sequence[str], order: Sequence, sums: dict, exclusive: bool = False,
-                 split: bool = True) -> DataFrame:
+def running_sums(df: DataFrame, part: Sequence[str], order: Sequence, sums: dict, exclusive: bool = False) -> DataFrame:
     """Running sums of several numeric expressions in one pass (``{out: expr}``).
 
     ``exclusive`` sums the rows strictly before each row.  The order must be
@@ -227,10 +199,6 @@ def running_sums(df: DataFrame, part: Sequence[str], order: Sequence, sums: dict
     """
     names = list(sums)
     df = df.withColumns({f"_v_{n}": e for n, e in sums.items()})
-    if not split:
-        w = _whole(part, order)
-        own = {n: F.col(f"_v_{n}") if exclusive else F.lit(0) for n in names}
-        return df.withColumns({n: F.sum(f"_v_{n}").over(w) - own[n] for n in names}).drop(*[f"_v_{n}" for n in names])
     local = _local(part, order)
     df = df.withColumns({f"_s_{n}": F.sum(f"_v_{n}").over(local) for n in names})
     summ = df.groupBy(*part, CHUNK).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])

@@ -160,6 +160,18 @@ def organ_scores(worst: DataFrame) -> DataFrame:
     ).withColumns({c: F.col(c).cast("int") for c in SCORES})
 
 
+RATIOS = ["p_f", "p_f_imputed", "s_f"]
+
+
+def missing_ratios(scores: DataFrame) -> DataFrame:
+    """Per oxygenation ratio, the scored blocks for which it is missing (a null share if there are no blocks)."""
+    counts = scores.agg(F.count("*").alias("n_blocks"), *[F.count_if(F.col(r).isNull()).alias(r) for r in RATIOS])
+    cells = F.array(*[F.struct(F.lit(r).alias("ratio"), F.col(r).alias("n_missing")) for r in RATIOS])
+    return counts.select("n_blocks", F.inline(cells)).select(
+        "ratio", "n_blocks", "n_missing", F.try_divide("n_missing", "n_blocks").alias("missing_share")
+    )
+
+
 SCORES = ["sofa_cv_97", "sofa_coag", "sofa_liver", "sofa_resp", "sofa_cns", "sofa_renal"]
 
 

@@ -15,7 +15,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timecols import hours_between
@@ -71,20 +71,14 @@ def uncensored(events: DataFrame) -> DataFrame:
     return events.withColumns({"time": F.col("t_event"), "status": F.col("outcome").cast("int")})
 
 
-# A curve group with more distinct times than this is summed in time chunks.
-HOT_GROUP_TIMES = 1_000_000
-
-
-def cumulative_incidence(events: DataFrame, groups: Sequence[str] = ("run", "flag"), cause: int = 1,
-                         chunk_hours: float = 24.0, split: bool | None = None) -> DataFrame:
+def cumulative_incidence(events: DataFrame, groups: Sequence[str] = ("run", "flag"), cause: int = 1, ranges: int = 32) -> DataFrame:
     """Aalen-Johansen cumulative incidence of ``cause`` with a delta-method
     variance and a 95% band clipped to [0, 1], one row per event time.
 
     Input columns: ``groups``, ``time``, ``status`` (0 censored).  The squared
-    differences of the variance are expanded into running sums.  When a group
-    has more than ``HOT_GROUP_TIMES`` distinct times (or ``split`` is true) the
-    running sums are two-level scans over time chunks (:mod:`.scan`), so such a
-    group is spread over many tasks; otherwise they are plain windows.
+    differences of the variance are expanded into running sums.  These are
+    two-level scans (:mod:`.scan`) over ``ranges`` of time that hold about as many
+    distinct times each, so a group is spread over as many tasks.
     """
     g = list(groups)
     per_time = events.where(F.col("time").isNotNull()).groupBy(*g, "time").agg(
@@ -92,20 +86,18 @@ def cumulative_incidence(events: DataFrame, groups: Sequence[str] = ("run", "fla
         F.count_if(F.col("status") > 0).alias("d"),
         F.count_if(F.col("status") == cause).alias("e"),
     )
-    per_time = per_time.withColumn(scan.CHUNK, F.floor(F.col("time") / F.lit(chunk_hours)).cast("long"))
+    per_time = scan.add_ranges(per_time, g, "time", ranges)
     order = ["time"]
-    if split is None:
-        split = scan.largest_entity(per_time, g) > HOT_GROUP_TIMES
     totals = per_time.groupBy(*g).agg(F.sum("_rows").alias("_total"))
-    df = scan.running_sums(per_time, g, order, {"_before": F.col("_rows")}, exclusive=True, split=split)
+    df = scan.running_sums(per_time, g, order, {"_before": F.col("_rows")}, exclusive=True)
     df = df.join(totals, g).withColumn("n", F.col("_total") - F.col("_before")).where(F.col("d") > 0)
     # S just before each time: product of (1 - d/n) over earlier event times (0 once any factor is 0).
     zero = F.when(F.col("d") == F.col("n"), 1).otherwise(0)
     logs = F.when(F.col("d") < F.col("n"), F.log(F.lit(1.0) - F.col("d") / F.col("n"))).otherwise(F.lit(0.0))
-    df = scan.running_sums(df, g, order, {"_zb": zero, "_lb": logs}, exclusive=True, split=split)
+    df = scan.running_sums(df, g, order, {"_zb": zero, "_lb": logs}, exclusive=True)
     df = df.withColumn("s_prev", F.when(F.col("_zb") > 0, F.lit(0.0)).otherwise(F.exp(F.col("_lb"))))
     n, d, e, sp = F.col("n"), F.col("d"), F.col("e"), F.col("s_prev")
-    df = scan.running_sums(df, g, order, {"estimate": sp * e / n}, split=split)
+    df = scan.running_sums(df, g, order, {"estimate": sp * e / n})
     a = F.when(n > d, d / (n * (n - d))).otherwise(F.lit(0.0))
     fj = F.col("estimate")
     df = scan.running_sums(
@@ -118,7 +110,6 @@ def cumulative_incidence(events: DataFrame, groups: Sequence[str] = ("run", "fla
             "S_se": sp * e / (n * n),
             "S_fse": fj * sp * e / (n * n),
         },
-        split=split,
     )
     ft = F.col("estimate")
     var = ft * ft * F.col("S_a") - F.lit(2.0) * ft * F.col("S_fa") + F.col("S_ffa") + F.col("S_dd") - F.lit(2.0) * (ft * F.col("S_se") - F.col("S_fse"))
@@ -171,6 +162,11 @@ def fine_gray(
     # event and censoring times of the cause.
     kept_time = F.when(F.col("status").isin(0, cause), F.col("time"))
     rows = stacked.groupBy("group", kept_time.alias("time"), "status").agg(F.count("*").alias("n")).collect()
+    return fine_gray_from_counts(rows, levels, cause, tol, max_iter)
+
+
+def fine_gray_from_counts(rows: Sequence, levels: Sequence[str], cause: int = 1, tol: float = 1e-9, max_iter: int = 100) -> dict:
+    """The fit of :func:`fine_gray` from rows of ``group``, ``time``, ``status`` and their number ``n``."""
     k = len(levels)
     idx = {g: i for i, g in enumerate(levels)}
     n_g = np.zeros(k)

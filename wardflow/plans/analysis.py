@@ -5,14 +5,18 @@ Every function takes ``(spark, tables_path)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..operators import clean, eligibility as el, failures as fa, joins, profile, reports, survival
+from ..operators import clean, eligibility as el, failures as fa, hourly, joins, profile, reports, severity, survival
 from ..operators.severity import SCORES
 from ..operators.joins import PANEL_KEY
-from .study import ID, KEY, study
+from ..sources.stages import export_csv
+from .study import ID, KEY, Study, study
 
 DISPLAY_FLAGS = {"Patel": "patel_flag", "TEAM": "team_flag", "Yellow": "any_yellow_or_green_no_red", "Green": "all_green"}
 ALL_HOURS = {
@@ -50,6 +54,13 @@ def _flagged(spark: SparkSession, path: str) -> DataFrame:
     return study(spark, path).flagged
 
 
+def _exported(s: Study, name: str, build) -> DataFrame:
+    """A report kept as a stage table and exported as CSV tagged with the site's name."""
+    report = s.stages.get_or_write(f"report_{name}", build)
+    export_csv(report, os.path.join(s.outputs, "reports", name), s.site)
+    return report
+
+
 # ----------------------------------------------------------------------------- flags
 
 
@@ -200,6 +211,30 @@ def primary_blocker(spark: SparkSession, path: str) -> DataFrame:
     return fa.primary_blocker(_flagged(spark, path), _never(spark, path))
 
 
+def primary_blocker_summary(spark: SparkSession, path: str) -> DataFrame:
+    """How many never-eligible blocks have each component as their main barrier; also exported."""
+    return _exported(study(spark, path), "primary_blocker_summary", lambda: fa.blocker_shares(primary_blocker(spark, path)))
+
+
+def discharge_failure_analysis(spark: SparkSession, path: str) -> DataFrame:
+    """Why blocks without a tracheostomy went home before they were eligible.
+
+    Exports the ranked components and, for all blocks discharged first, their business
+    hours, how many had a tracheostomy, and how many had no, some or only business hours.
+    """
+    s = study(spark, path)
+    discharged = _discharged_first(spark, path, "all_green_no_red")
+    trach = F.max(F.coalesce(F.col("hourly_trach"), F.lit(0)) == 1).alias("had_trach")
+    hours = s.flagged.groupBy(KEY).agg(F.count("*").alias("n_hours"), F.count_if(F.col("recorded_hour").between(8, 16)).alias("business_hours"), trach)
+    blocks = discharged.join(hours, KEY).withColumn("business_share", F.col("business_hours") / F.col("n_hours"))
+    blocks = _exported(s, "discharged_business_hours", lambda: blocks)
+    _exported(s, "discharged_tracheostomy", lambda: blocks.groupBy("criterion", "had_trach").agg(F.count("*").alias("n_blocks")))
+    kind = F.when(F.col("business_share") == 0, "none").when(F.col("business_share") == 1, "only").otherwise("some")
+    _exported(s, "discharged_exposure", lambda: blocks.groupBy("criterion", kind.alias("business_hours")).agg(F.count("*").alias("n_blocks")))
+    population = blocks.where(~F.col("had_trach")).select("criterion", KEY)
+    return _exported(s, "discharge_failure_analysis", lambda: fa.ranked_failures(s.flagged, population))
+
+
 def failure_combinations(spark: SparkSession, path: str) -> DataFrame:
     return fa.failure_combinations(_flagged(spark, path), _never(spark, path))
 
@@ -353,6 +388,13 @@ def block_rollup(spark: SparkSession, path: str) -> DataFrame:
     return out.select(KEY, "mode", *[f"ever_{f}" for f in profile.ROLLUP_FLAGS], "max_ne", "mean_peep", "mean_fio2")
 
 
+def block_rollup_custom(spark: SparkSession, path: str, flag_hours: str = "time_from_vent <= 72", value_hours: str = "time_from_vent <= 72") -> DataFrame:
+    """Block roll-up over the hours that meet the caller's two conditions (SQL over panel columns)."""
+    flags = [f"ever_{f}" for f in profile.ROLLUP_FLAGS]
+    rolled = profile.block_rollup(_flagged(spark, path), "custom", flag_filter=F.expr(flag_hours), value_filter=F.expr(value_hours))
+    return rolled.dropna("all", subset=flags).fillna(0, subset=flags).drop("mode")
+
+
 def block_features(spark: SparkSession, path: str) -> DataFrame:
     s = study(spark, path)
     ward = joins.nearest_location(joins.attach_blocks(s.adt, s.vent_stays), s.spans).select(KEY, "location_category")
@@ -402,3 +444,37 @@ def respiratory_settings_summary(spark: SparkSession, path: str) -> DataFrame:
 def approx_vital_quantiles(spark: SparkSession, path: str) -> DataFrame:
     v = clean.bound_by_category(study(spark, path).table("vitals"), rules.VITAL_BOUNDS)
     return profile.approx_quantiles(v, "vital_value", "vital_category")
+
+
+DEVICE_SETTINGS = ["fio2_set", "peep_set", "lpm_set", "resp_rate_set", "resp_rate_obs"]
+
+
+def device_settings_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Charted ventilator settings per device before any repair, for all adult stays; also exported."""
+    s = study(spark, path)
+    rows = s.table("respiratory_support").join(s.adult_stays.select(ID), ID, "left_semi")
+    rows = clean.rescale_fio2(clean.normalize_types(rows, lower=["device_category"]))
+    cells = F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).alias("value")) for c in DEVICE_SETTINGS])
+    long = rows.select("device_category", F.inline(cells))
+    return _exported(s, "device_settings_summary", lambda: profile.numeric_summary(long, "value", ["device_category", "variable"]))
+
+
+def source_readiness(spark: SparkSession, path: str) -> DataFrame:
+    """Whether each category that the study needs is there and spelled as the study matches it."""
+    s = study(spark, path)
+    parts = [
+        profile.category_readiness(s.table(name), category, value, required).select(F.lit(name).alias("table_name"), "*")
+        for name, (category, value, required) in rules.REQUIRED_CATEGORIES.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def oxygenation_missingness(spark: SparkSession, path: str) -> DataFrame:
+    """Share of scored blocks without each first-day oxygenation ratio."""
+    return severity.missing_ratios(study(spark, path).organ_scores)
+
+
+def panel_join_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Rows, blocks and repeated hour keys after each step of the panel's assembly."""
+    s = study(spark, path)
+    return hourly.audit_panel(s.grid, s.hourly_ventilation, s.excluded_blocks, s.hourly_vitals, s.addons)

@@ -190,51 +190,34 @@ def modal_device_labels(spark: SparkSession, path: str) -> DataFrame:
     return respiratory.modal_labels(respiratory.prepare(s.resp_vent_raw)).select("label", "value", F.col("n_rows").cast("long"))
 
 
-def _inferred(spark: SparkSession, path: str) -> DataFrame:
-    s = study(spark, path)
-    prepared = respiratory.prepare(s.resp_vent_raw)
-    return respiratory.infer_device(prepared, respiratory.modal_labels(prepared))
-
-
 def infer_missing_device(spark: SparkSession, path: str) -> DataFrame:
     """Respiratory rows after the four device-inference passes."""
-    return _inferred(spark, path).select(ID, "recorded_dttm", "device_name", "device_category", "mode_name", "mode_category")
+    return study(spark, path).inferred_log.select(ID, "recorded_dttm", "device_name", "device_category", "mode_name", "mode_category")
 
 
 def resolve_device_collisions(spark: SparkSession, path: str) -> DataFrame:
     """Rows after dropping NIPPV and device-less duplicates at shared timestamps."""
-    return respiratory.resolve_collisions(_inferred(spark, path)).select(
+    return respiratory.resolve_collisions(study(spark, path).inferred_log).select(
         ID, "recorded_dttm", "device_category", "device_name", "mode_category"
     )
 
 
-def _cleaned(spark: SparkSession, path: str) -> DataFrame:
-    return respiratory.drop_artifacts(respiratory.resolve_collisions(_inferred(spark, path)))
-
-
 def drop_respiratory_artifacts(spark: SparkSession, path: str) -> DataFrame:
     """One charted row per (stay, time) after artifact removal."""
-    return _cleaned(spark, path).select(
+    return study(spark, path).cleaned_log.select(
         ID, "recorded_dttm", "device_category", "device_name", "mode_category", "mode_name", "tracheostomy", "fio2_set", "peep_set"
     )
 
 
-def _markers(spark: SparkSession, path: str) -> DataFrame:
-    return respiratory.add_hour_markers(_cleaned(spark, path), study(spark, path).resp_vent_raw)
-
-
 def respiratory_hour_markers(spark: SparkSession, path: str) -> DataFrame:
     """Cleaned rows plus hourly marker rows."""
-    return _markers(spark, path).select(ID, "recorded_dttm", "is_scaffold", "device_category")
-
-
-def _episodes(spark: SparkSession, path: str) -> DataFrame:
-    return respiratory.nested_episodes(_markers(spark, path))
+    s = study(spark, path)
+    return respiratory.add_hour_markers(s.cleaned_log, s.resp_vent_raw).select(ID, "recorded_dttm", "is_scaffold", "device_category")
 
 
 def respiratory_episodes(spark: SparkSession, path: str) -> DataFrame:
     """Filled labels and the four nested episode ids."""
-    return _episodes(spark, path).select(
+    return study(spark, path).episodes_log.select(
         ID, "recorded_dttm", "is_scaffold", "device_category", "device_name", "mode_category", "mode_name",
         "device_cat_id", "device_id", "mode_cat_id", "mode_name_id",
     )
@@ -242,14 +225,14 @@ def respiratory_episodes(spark: SparkSession, path: str) -> DataFrame:
 
 def respiratory_setting_rules(spark: SparkSession, path: str) -> DataFrame:
     """Episodes with the room-air and tidal-volume rules applied."""
-    return respiratory.apply_setting_rules(_episodes(spark, path)).select(
+    return respiratory.apply_setting_rules(study(spark, path).episodes_log).select(
         ID, "recorded_dttm", "is_scaffold", "device_category", "mode_category", "fio2_set", "tidal_volume_set"
     )
 
 
 def fill_respiratory_settings(spark: SparkSession, path: str) -> DataFrame:
     """Settings filled inside the finest episodes; tracheostomy carried forward."""
-    df = respiratory.fill_settings(respiratory.apply_setting_rules(_episodes(spark, path)))
+    df = respiratory.fill_settings(respiratory.apply_setting_rules(study(spark, path).episodes_log))
     return df.select(ID, "recorded_dttm", "is_scaffold", "device_category", "mode_category", "tracheostomy", *respiratory.FILL_SETTINGS)
 
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import hourly, survival
+from ..operators import survival
 from ..sources.stages import export_csv, path_exists
 from ..streaming import hourly_vitals_result, hourly_vitals_stream, infusion_runs_result, infusion_runs_stream
 from . import analysis
@@ -27,8 +27,7 @@ REQUIRED_PANEL = [
 
 
 def output_root(spark: SparkSession, path: str) -> str:
-    s = study(spark, path)
-    return os.path.join(s.stages.root, "outputs", s.site)
+    return study(spark, path).outputs
 
 
 def attrition_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -80,12 +79,11 @@ def cohort_stage(spark: SparkSession, path: str) -> DataFrame:
         .join(s.outcomes.select(KEY, "is_dead", "final_outcome_dttm"), KEY, "left")
         .select(KEY, "patient_id", "block_vent_start_dttm", "block_last_vital_dttm", "n_hours", "sofa_total", "is_dead", "final_outcome_dttm")
     )
-    dup = panel.groupBy(*hourly.PANEL_KEY).count().where(F.col("count") > 1).limit(1).count()
-    if dup:
-        raise ValueError("hourly panel has repeated hour keys")
+    export_csv(analysis.panel_join_audit(spark, path), os.path.join(out, "panel_join_audit"), s.site)  # fails if an hour key repeats
     s.outcomes.join(s.retained, KEY, "left_semi").write.mode("overwrite").parquet(os.path.join(out, "block_outcomes"))
     analysis.block_features(spark, path).write.mode("overwrite").parquet(os.path.join(out, "block_features"))
     export_csv(attrition_counts(spark, path), os.path.join(out, "attrition_counts"), s.site)
+    export_csv(analysis.fill_missingness(spark, path), os.path.join(out, "fill_missingness"), s.site)
     result.write.mode("overwrite").parquet(os.path.join(out, "cohort"))
     return spark.read.parquet(os.path.join(out, "cohort"))
 

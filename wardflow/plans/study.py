@@ -2,7 +2,7 @@
 
 :class:`Study` wires the operators from the raw extracts to the flagged panel
 and the event table.  Intermediate results are plain lazy DataFrames; the
-three heavy products (repaired respiratory log, raw hourly panel, flagged
+heavy products (steps of the respiratory repair, raw hourly panel, flagged
 panel) are written once as stage tables under the session's checkpoint
 directory and read back, which cuts the lineage, lets later stages rerun
 alone and keeps every report query's plan small.
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.timecols import SITE_TZ
 from ..operators import clean, cohort, eligibility, hourly, joins, respiratory, severity, survival, timeseries
-from ..sources.stages import StageStore
-from ..sources.tables import read_table, table_exists
+from ..sources.stages import StageStore, input_state
+from ..sources.tables import SCHEMAS, read_table, table_exists
 
 ID = "hospitalization_id"
 KEY = "encounter_block"
@@ -46,11 +46,16 @@ class Study:
         self.tz = tz
         self.start, self.end, self.min_age, self.gap_hours = start, end, min_age, gap_hours
         self.site = site
-        key = f"{os.path.abspath(tables_path)}|{tz}|{start}|{end}|{min_age}|{gap_hours}"
+        key = f"{input_state(spark, tables_path, SCHEMAS)}|{tz}|{start}|{end}|{min_age}|{gap_hours}"
         # ``wardflow.stage.root`` (a session setting) places stage tables elsewhere
         # under shared storage, e.g. to time a run from scratch.
         self.stages = StageStore(spark, key, stage_root or spark.conf.get("wardflow.stage.root", None))
 
+    @property
+    def outputs(self) -> str:
+        """Folder of the site's exported results."""
+        return os.path.join(self.stages.root, "outputs", self.site)
+
     # ------------------------------------------------------------------ sources
 
     def table(self, name: str) -> DataFrame:
@@ -109,11 +114,31 @@ class Study:
         return self.table("respiratory_support").join(self.vent_stays.select(ID), ID, "left_semi")
 
     @cached_property
-    def respiratory_log(self) -> DataFrame:
+    def inferred_log(self) -> DataFrame:
+        """Respiratory rows with inferred devices."""
+        prepared = respiratory.prepare(self.resp_vent_raw)
+        return self.stages.get_or_write(
+            "respiratory_inferred", lambda: respiratory.infer_device(prepared, respiratory.modal_labels(prepared))
+        )
+
+    @cached_property
+    def cleaned_log(self) -> DataFrame:
+        """One charted respiratory row per stay and time."""
+        return self.stages.get_or_write(
+            "respiratory_cleaned", lambda: respiratory.drop_artifacts(respiratory.resolve_collisions(self.inferred_log))
+        )
+
+    @cached_property
+    def episodes_log(self) -> DataFrame:
+        """Cleaned rows and hour markers with numbered episodes."""
         return self.stages.get_or_write(
-            "respiratory_log", lambda: respiratory.repair_log(self.resp_vent_raw, self.vent_stays)
+            "respiratory_episodes", lambda: respiratory.nested_episodes(respiratory.add_hour_markers(self.cleaned_log, self.resp_vent_raw))
         )
 
+    @cached_property
+    def respiratory_log(self) -> DataFrame:
+        return self.stages.get_or_write("respiratory_log", lambda: respiratory.repaired(self.episodes_log, self.vent_stays))
+
     # ------------------------------------------------------------------ spans and grid
 
     @cached_property
@@ -219,9 +244,19 @@ class Study:
             self.hourly_ventilation,
             self.excluded_blocks,
             self.hourly_vitals,
-            [self.ne_hourly, self.antihypertensive_flags, self.paralytic_flags, self.lactate_hourly],
+            list(self.addons.values()),
         )
 
+    @property
+    def addons(self) -> dict[str, DataFrame]:
+        """Hourly tables that may extend the panel, in the order in which they join it."""
+        return {
+            "vasopressors": self.ne_hourly,
+            "antihypertensives": self.antihypertensive_flags,
+            "paralytics": self.paralytic_flags,
+            "lactate": self.lactate_hourly,
+        }
+
     @cached_property
     def panel(self) -> DataFrame:
         return self.stages.get_or_write("hourly_panel", self.build_panel)
@@ -278,7 +313,6 @@ class Study:
         return self.stages.get_or_write(
             "events",
             lambda: survival.competing_events(self.flagged, self.outcomes, self.spans, survival.EVENT_FLAGS),
-            partition_by=None,
         )
 
 
@@ -286,8 +320,9 @@ _STUDIES: dict = {}
 
 
 def study(spark: SparkSession, tables_path: str, **kwargs) -> Study:
-    """The process-wide :class:`Study` for a session, path and parameters."""
-    key = (id(spark), os.path.abspath(tables_path), spark.conf.get("wardflow.stage.root", None), tuple(sorted(kwargs.items())))
+    """The process-wide :class:`Study` for a session, the tables as they are now and parameters."""
+    state = input_state(spark, tables_path, SCHEMAS)
+    key = (spark.sparkContext.applicationId, id(spark), state, spark.conf.get("wardflow.stage.root", None), tuple(sorted(kwargs.items())))
     if key not in _STUDIES:
         _STUDIES[key] = Study(spark, tables_path, **kwargs)
     return _STUDIES[key]

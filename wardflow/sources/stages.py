@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,21 +38,27 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory.
-
-    On a cluster it must name shared storage; only a local session without one
-    gets a new private folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a shared folder for stage tables")
-    if not root:
-        root = tempfile.mkdtemp(prefix="wardflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    """The session's checkpoint directory, or its warehouse where none is set; both
+    name shared storage on a cluster."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+
+
+def input_state(spark: SparkSession, tables_path: str, names: Iterable[str]) -> str:
+    """The folder's full address with the size, file count and last change of each
+    table in it; another text means other input."""
+    root, fs = _hadoop_path(spark, tables_path)
+    state = [str(fs.makeQualified(root))]
+    for name in names:
+        for fmt in ("parquet", "csv"):
+            p, _ = _hadoop_path(spark, os.path.join(tables_path, f"{name}.{fmt}"))
+            if fs.exists(p):
+                total = fs.getContentSummary(p)
+                state.append(f"{name}.{fmt}:{total.getLength()}:{total.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}")
+    return "|".join(state)
 
 
 def _code_fingerprint() -> str:
@@ -69,20 +75,32 @@ def _code_fingerprint() -> str:
 CODE_FINGERPRINT = _code_fingerprint()
 
 
+#: Scratch folders that this process has written and not yet deleted.
+_SCRATCH: list[str] = []
+
+
 def scratch_table(df: DataFrame) -> DataFrame:
-    """Write an intermediate result under the checkpoint directory and read it back."""
+    """Write an intermediate result under the checkpoint directory and read it back.
+
+    Those made while a stage table is built are deleted once it is written.
+    """
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "wardflow-scratch", spark.sparkContext.applicationId, uuid.uuid4().hex)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.parquet(path)
+    _SCRATCH.append(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class StageStore:
     """Named stage tables of one study run, under one directory.
 
-    The directory is keyed by the input location, the study parameters and the
-    library version, so a rerun with the same inputs reuses finished stages and
-    a changed library never reads stale ones.
+    The directory is keyed by the state of the input files, the study parameters
+    and the library version, so a rerun with the same inputs reuses finished stages
+    and neither changed tables nor a changed library read stale ones.
+
+    Every write goes to a folder of its own under the stage's name and counts once
+    Spark has marked it as finished.  So a stopped run leaves nothing that is ever
+    read, and runs at the same time don't disturb each other.
     """
 
     def __init__(self, spark: SparkSession, key: str, root: str | None = None):
@@ -90,41 +108,24 @@ class StageStore:
         digest = hashlib.sha1(f"{key}|{CODE_FINGERPRINT}".encode()).hexdigest()[:16]
         self.root = os.path.join(root or checkpoint_root(spark), f"wardflow-{digest}")
 
-    def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
-
-    def exists(self, name: str) -> bool:
-        return path_exists(self.spark, os.path.join(self.path(name), "_SUCCESS"))
-
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write a stage table atomically: into a private folder, then renamed into place.
-
-        If another run finished the same stage first, its table is kept and read.
-        """
-        final = self.path(name)
-        private = f"{final}.tmp-{uuid.uuid4().hex}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(private)
-        src, fs = _hadoop_path(self.spark, private)
-        dst, _ = _hadoop_path(self.spark, final)
-        if not fs.exists(dst):
-            fs.rename(src, dst)
-        else:
-            fs.delete(src, True)  # another run finished this stage first; drop our own copy
-        return self.read(name)
-
-    def read(self, name: str, schema=None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
-
-    def get_or_write(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
-        if self.exists(name):
-            return self.read(name)
-        return self.write(build(), name, partition_by)
+    def finished(self, name: str) -> str | None:
+        """Folder of the finished copy of a stage table, if there is one."""
+        stage = os.path.join(self.root, name)
+        copies = (os.path.join(stage, copy) for copy in list_dir(self.spark, stage))
+        return next((c for c in copies if path_exists(self.spark, os.path.join(c, "_SUCCESS"))), None)
+
+    def get_or_write(self, name: str, build) -> DataFrame:
+        """The stage table ``name``, built and written first unless a finished copy exists."""
+        path = self.finished(name)
+        if path is None:
+            before = len(_SCRATCH)
+            path = os.path.join(self.root, name, uuid.uuid4().hex)
+            build().write.parquet(path)
+            for scratch in _SCRATCH[before:]:
+                folder, fs = _hadoop_path(self.spark, scratch)
+                fs.delete(folder, True)
+            del _SCRATCH[before:]
+        return self.spark.read.parquet(path)
 
 
 def export_csv(df: DataFrame, path: str, site: str | None = None, single_file: bool = True,

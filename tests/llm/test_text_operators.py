@@ -110,6 +110,17 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert [r.text for r in copies] == ["a whole notice\nof two lines"]
 
 
+def test_short_pages_lose_long_shared_lines(spark):
+    shared = "accept all cookies to go on reading this page and the other pages of our site"
+    pick = random.Random(8)
+    own = [" ".join(str(pick.randrange(10**6)) for _ in range(6)) for _ in range(12)]
+    notice = " ".join(f"term{i}" for i in range(300))
+    rows = [(i, f"{own[i]}\n{shared}", f"site{i}") for i in range(12)]
+    rows += [(100 + i, f"{notice}\nsecond line of the notice{'.' * (i % 2)}\n{shared}", f"site{i}") for i in range(12)]
+    found = without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=8).collect()
+    assert {r.doc.doc_id: r.doc.text for r in found} == {i: text.removesuffix(f"\n{shared}") for i, text, _ in rows}
+
+
 def test_shards_are_even_gapless_and_close(spark):
     rows = [(i, "x" * (i % 97), i % 16, i // 16 % 16, "en" if i % 3 else None) for i in range(1000)] + [(None, None, None, None, None)] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string, a int, b int, curve string")

@@ -83,6 +83,15 @@ def test_near_phrases_are_told_apart(spark):
     assert {r.doc_id: (r["items"], r.near_items) for r in found} == {1: ([], ["7"]), 2: (["7"], []), 3: ([], [])}
 
 
+def test_changed_copies_of_benchmark_items_are_near_items(spark, tmp_path):
+    item = [f"word{i}" for i in range(15)]
+    texts = [" ".join(item), " ".join([*item[:7], "new", *item[7:]]), " ".join(item[::-1])]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(7, texts[0])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = queries.benchmark_leaks(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_hit, r.n_items, r.contaminated, r.n_near_items) for r in found} == {0: (15, 1, True, 0), 1: (0, 0, False, 1), 2: (0, 0, False, 0)}
+
+
 def test_pieces_match_the_library(spark):
     model = queries.piece_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)

@@ -16,6 +16,8 @@ from wardflow.llm import decontamination, hilbert, lines, nearest, passages, pie
 
 SHARDS = 24
 BENCHMARK_WINDOW = 10
+#: Further words that a near phrase of a benchmark item may hold.
+BENCHMARK_SLACK = 2
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -61,8 +63,10 @@ def repeated_passages_removed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
-    """Words of every document that stand in a ten-word phrase of a benchmark item."""
-    matches = decontamination.benchmark_matches(table(spark, tables, "documents"), table(spark, tables, "benchmark"), window=BENCHMARK_WINDOW)
+    """Words of every document that stand in a ten-word phrase of a benchmark item, and
+    the number of further items with a phrase that has words put in between."""
+    docs, benchmark = table(spark, tables, "documents"), table(spark, tables, "benchmark")
+    matches = decontamination.benchmark_matches(docs, benchmark, window=BENCHMARK_WINDOW, slack=BENCHMARK_SLACK)
     return decontamination.match_digests(matches)
 
 

@@ -188,6 +188,16 @@ def test_neighbours_of_odd_vectors(spark):
     assert nearest_neighbours(spark.createDataFrame([], schema), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_every_query_gets_all_its_neighbours(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(60, 8))
+    vectors[7] *= 1000  # beside it, all others look alike
+    for count in (60, 12):
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors[:count])], "vec_id long, embedding array<double>")
+        found = nearest_neighbours(rows, F.lit(True)).groupBy("query_id").agg(F.countDistinct("vec_id").alias("n")).collect()
+        assert {r.query_id: r.n for r in found} == dict.fromkeys(range(count), min(20, count - 1))
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     root = os.path.join(os.path.dirname(sf001), "sf0.1")
     labels = queries.table(spark, root, "labels").select("doc_id", "toxic")

@@ -4,7 +4,8 @@ A hash function projects a vector on a random normal direction and cuts the line
 into cells of one width.  Several of them name a bucket, and every table has its own
 functions.  A neighbour that is not in the query's bucket lies most likely just
 across the nearest cell borders.  So a query visits further buckets in order of
-the squared distances to the borders that it would have to cross.
+the squared distances to the borders that it would have to cross.  A query that has
+met too few vectors by then is compared with all of them.
 
 Largest inner products are found as smallest distances: vectors are scaled to length
 one at most and get one more component that brings them to length one.
@@ -93,6 +94,25 @@ def _searched(table: pa.Table, vectors: pa.Table, most: int) -> pa.Table:
     return pa.table([np.repeat(query, best.shape[1]), ids[best].ravel(), np.take_along_axis(scores, best, axis=1).ravel()], schema=names)
 
 
+def _compared(visits: DataFrame, entries: DataFrame, most: int) -> DataFrame:
+    """The ``most`` best vectors that each query meets in its buckets, with their ``place``.
+
+    ``visits`` holds ``table``, ``bucket``, ``query`` and ``vector``, ``entries`` the same
+    with ``vec_id``.  Large buckets are compared in blocks, each pair of blocks on its own.
+    """
+    key = ["table", "bucket"]
+    parts = lambda df, name: df.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    blocks = parts(entries, "blocks").join(parts(visits, "query_blocks"), key)
+    own = lambda c, n: F.pmod(F.xxhash64(c), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    entries = entries.join(blocks, key).withColumn("block", own("vec_id", "blocks")).withColumn("query_block", every("query_blocks"))
+    visits = visits.join(blocks, key).withColumn("query_block", own("query", "query_blocks")).withColumn("block", every("blocks"))
+    cell = [*key, "block", "query_block"]
+    found = visits.select(*cell, "query", "vector").groupBy(*cell).cogroup(entries.select(*cell, "vec_id", "vector").groupBy(*cell))
+    found = found.applyInArrow(lambda a, b: _searched(a, b, most), "query long, vec_id long, score double")
+    return _best(found.distinct(), "query", most)
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: Column, most: int = 20, tables: int = 4, hashes: int = 4, width: float = 1.5, probes: int = 30, seed: int = 1
 ) -> DataFrame:
@@ -103,7 +123,7 @@ def nearest_neighbours(
     to the smaller ``vec_id``.  Every row is indexed.  Which of them a query
     meets depends on its ``probes`` in each of the ``tables``; more of either find
     more of the true neighbours, and more ``hashes`` or a smaller ``width`` make
-    buckets smaller.
+    buckets smaller.  A query gets fewer than ``most`` rows only if there are no more.
 
     Null or zero vectors, vectors with null or non-finite components or of another
     length than most have, and rows without an id take no part.  Of many
@@ -147,18 +167,17 @@ def nearest_neighbours(
 
     entries = stored(first.mapInArrow(index, "table int, bucket long, vec_id long, vector array<double>"), "buckets")
     visits = stored(distinct.mapInArrow(visit, "table int, bucket long, query long, vector array<double>"), "probes")
-    key = ["table", "bucket"]
-    parts = lambda df, name: df.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    blocks = parts(entries, "blocks").join(parts(visits, "query_blocks"), key)
-    own = lambda c, n: F.pmod(F.xxhash64(c), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    entries = entries.join(blocks, key).withColumn("block", own("vec_id", "blocks")).withColumn("query_block", every("query_blocks"))
-    visits = visits.join(blocks, key).withColumn("query_block", own("query", "query_blocks")).withColumn("block", every("blocks"))
-    cell = [*key, "block", "query_block"]
-    found = visits.select(*cell, "query", "vector").groupBy(*cell).cogroup(entries.select(*cell, "vec_id", "vector").groupBy(*cell))
-    found = found.applyInArrow(lambda a, b: _searched(a, b, most + 1), "query long, vec_id long, score double")
-
-    nearest = _best(found.distinct(), "query", most + 1).groupBy("query").agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("nearest"))
+    met = stored(_compared(visits, entries, most + 1), "met")
+    # A query may meet itself, so it needs one more than it returns, or every vector there is.
+    wanted = min(most + 1, entries.where("table = 0").count())
+    enough = met.groupBy("query").count().where(F.col("count") >= wanted)
+    short = stored(distinct.join(enough, "query", "left_anti"), "short")
+    if not short.isEmpty():
+        one = [F.lit(0).alias("table"), F.lit(0).cast("long").alias("bucket")]
+        rest = _compared(short.select(*one, "query", "vector"), entries.where("table = 0").select(*one, "vec_id", "vector"), most + 1)
+        met = met.join(enough, "query", "left_semi").unionByName(rest)
+
+    nearest = met.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("nearest"))
     each = asking.select(F.col("vec_id").alias("query_id"), "same").join(names, "same").join(nearest, "query")
     others = F.slice(F.filter("nearest", lambda n: n["vec_id"] != F.col("query_id")), 1, most)
     return each.distinct().select("query_id", F.posexplode(others).alias("at", "n")).select("query_id", (F.col("at") + 1).alias("rank"), "n.vec_id", "n.score")

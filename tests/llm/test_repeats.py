@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from wardflow.llm import chunks
+from wardflow.llm import chunks, suffixes
 from wardflow.llm.passages import without_repeated_passages
 from wardflow.llm.suffixes import without_repeated_strings
 
@@ -70,6 +70,27 @@ def test_strings_match_a_scan_in_corpus_order(spark, chunk_bytes, window):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.text)) for r in found} == strings_by_scan(texts, window)
 
 
+def test_phrases_around_a_common_line_do_not_meet_in_one_group(spark, chunk_bytes, monkeypatch):
+    pick = random.Random(6)
+    line = "".join(pick.choice("abcdefgh ") for _ in range(70))
+    around = ["".join(pick.choice("abcdefgh ") for _ in range(150)) for _ in range(150)]
+    texts = [(i, f"{pick.choice(around)}{line}{pick.choice(around)}") for i in range(200)]
+    sort = suffixes.started_earlier
+
+    def limited(phrases, triggers, windows, window):
+        sizes = Counter()
+        for phrase, trigger in zip(phrases, triggers):
+            sizes[trigger] += len(phrase)
+        assert max(sizes.values(), default=0) <= 8000
+        return sort(phrases, triggers, windows, window)
+
+    monkeypatch.setattr(suffixes, "started_earlier", limited)
+    monkeypatch.setattr(suffixes, "SORTED_BYTES", 4000)
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    found = without_repeated_strings(docs).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.text)) for r in found} == strings_by_scan(texts, 100)
+
+
 @pytest.mark.parametrize("operator", [without_repeated_passages, without_repeated_strings])
 def test_odd_rows(spark, operator):
     schema = "doc_id long, text string, chunk string, hits int"

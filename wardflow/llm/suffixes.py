@@ -11,6 +11,9 @@ the same distance from equal triggers.  This gives
 Highly repetitive text has a small dictionary.  Only that is suffix-sorted, up to the
 wanted length.  Laid out in corpus order, it shows for every window whether an equal
 one starts earlier; the parse carries this to all other places of a phrase.
+
+A trigger inside a common line has a new phrase for each surrounding.  The windows of
+such triggers are dealt out one by one, by their own hashes, over all ranges.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardflow.llm.chunks import BYTE_VALUES, Chunk, asked, covered, mixed, opened, range_count, range_cuts, repeated, repeated_keys, text_chunks, window_hashes
 from wardflow.llm.common import NO_ID
@@ -29,6 +33,8 @@ from wardflow.llm.common import NO_ID
 RANGE_BYTES = 8 << 20
 #: Bytes of the dictionary that are suffix-sorted at a time; phrases of one trigger stay together.
 SORTED_BYTES = 2 << 20
+#: Bytes of each chunk in which common triggers are looked for.
+SAMPLE_BYTES = 64 << 10
 PLACES = np.dtype([("doc", "<i8"), ("at", "<i4"), ("trigger", "<u2"), ("windows", "<u2")])
 
 
@@ -57,6 +63,32 @@ def parse(chunk: Chunk, window: int, gram: int) -> tuple[np.ndarray, np.ndarray,
     return starts[new], np.diff(np.append(new, len(starts))), trigger[new], mixed(hashes[trigger[new]])
 
 
+def common_triggers(chunks: DataFrame, window: int, gram: int) -> np.ndarray:
+    """Hashes of the triggers whose distinct phrases have more than ``SORTED_BYTES``
+    together, as estimated from a part of every chunk."""
+
+    def sample(batches):
+        for (chunk,) in opened(batches):
+            at = int(np.random.default_rng(chunk.number).integers(0, max(1, len(chunk.data) - SAMPLE_BYTES + 1)))
+            data = chunk.data[at : at + SAMPLE_BYTES]
+            start, count, _, hashes = parse(Chunk(chunk.number, [None], np.array([0]), np.array([len(data)]), data), window, gram)
+            if len(start):
+                ends = window_hashes(BYTE_VALUES[np.frombuffer(data, np.uint8)], window)
+                phrase = ends[start] + np.uint64(3) * ends[start + count - 1]
+                size = (count + window - 1) * (len(chunk.data) / len(data))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(phrase.view(np.int64)), pa.array(size)], ["trigger", "phrase", "size"])
+
+    phrases = chunks.mapInArrow(sample, "trigger long, phrase long, size double").groupBy("trigger", "phrase").agg(F.max("size").alias("size"))
+    common = phrases.groupBy("trigger").agg(F.sum("size").alias("size")).where(F.col("size") > SORTED_BYTES)
+    return np.array([t for t, _ in common.collect()], np.int64).view(np.uint64)
+
+
+def distinct_windows(chunk: Chunk, places: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of the windows at ascending places, and where in ``places`` each comes first."""
+    hashes = window_hashes(BYTE_VALUES[np.frombuffer(chunk.data, np.uint8)], window)
+    return np.unique(hashes[places], return_index=True)
+
+
 def window_classes(data: bytes, starts: np.ndarray, width: int) -> np.ndarray:
     """Rank of the ``width`` bytes from each start in the order of all such strings;
     equal strings get equal ranks.  Known order is doubled from 8 bytes on."""
@@ -113,7 +145,8 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, gram: int = 32)
 
     Null texts count as empty and shorter texts stay whole.  A null ``doc_id`` comes
     first, and rows with the same ``doc_id`` follow each other in any order, so one
-    of several repeated rows keeps its text.  Other columns are ignored.
+    of several repeated rows keeps its text.  Other columns are ignored.  Strings are
+    compared byte by byte, and around very common triggers by 64-bit hashes.
     """
     if not gram < window <= 4096 or window < 16:
         raise ValueError("a repeated string has 16 to 4096 bytes, more than a trigger")
@@ -126,21 +159,27 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, gram: int = 32)
 
     def repeated_phrases(chunk: Chunk, hits: list[bytes] | None):
         """Phrases with a repeated trigger: their places, which of them are the first of
-        their kind in the chunk, in order of trigger hash, and that hash."""
+        their kind in the chunk, in order of trigger hash, and that hash.  Common
+        triggers are left out; the places of their windows come last."""
         start, count, trigger, hashes = parse(chunk, window, gram)
         hit = repeated(hashes, hits, ranges)
+        often = np.isin(hashes, common)
+        size = count[often]
+        single = np.repeat(start[often] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        hit &= ~often
         start, count, trigger, hashes = start[hit], count[hit], trigger[hit], hashes[hit]
         seen: dict[tuple[int, bytes], int] = {}
         own = [seen.setdefault(chunk.data[a:b], i) == i for i, (a, b) in enumerate(zip(start.tolist(), (start + count + window - 1).tolist()))]
         first = np.flatnonzero(np.array(own, bool))
-        return start, count, trigger, first[np.argsort(hashes[first], kind="stable")], hashes
+        return start, count, trigger, first[np.argsort(hashes[first], kind="stable")], hashes, single
 
     hits = repeated_keys(chunks, triggers, ranges, "hits", exact=False)
+    common = common_triggers(chunks, window, gram)
     chunks = chunks.join(hits, "chunk", "left")
 
     def ask(batches):
         for chunk, hit in opened(batches, "hits"):
-            start, count, trigger, first, hashes = repeated_phrases(chunk, hit)
+            start, count, trigger, first, hashes, _ = repeated_phrases(chunk, hit)
             if not len(first):
                 continue
             doc = np.searchsorted(chunk.starts, start[first], side="right") - 1
@@ -183,12 +222,52 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, gram: int = 32)
         bits = pa.array([np.packbits(f).tobytes() for f in np.split(found, np.cumsum(sizes)[:-1])], pa.binary())
         return pa.table([table.column("range"), table.column("chunk"), bits], names=["range", "chunk", "bits"])
 
+    def ask_windows(batches):
+        for chunk, hit in opened(batches, "hits"):
+            single = repeated_phrases(chunk, hit)[-1]
+            if not len(single):
+                continue
+            keys, at = distinct_windows(chunk, single, window)
+            ids = np.array([NO_ID if d is None else d for d in chunk.doc_ids], np.int64)
+            docs = ids[np.searchsorted(chunk.starts, single[at], side="right") - 1]
+            used, cuts = range_cuts(keys, phrase_ranges)
+            ends = [*cuts[1:], len(keys)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(used.astype(np.int32)),
+                    pa.array([chunk.number] * len(used), pa.int64()),
+                    pa.array([keys[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
+                    pa.array([docs[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
+                ],
+                ["range", "chunk", "keys", "docs"],
+            )
+
+    def answer_windows(table: pa.Table) -> pa.Table:
+        each = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
+        keys, docs = np.concatenate(each), np.concatenate([np.frombuffer(d, np.int64) for d in table.column("docs").to_pylist()])
+        sizes = [len(k) for k in each]
+        order = np.lexsort((np.repeat(table.column("chunk").to_numpy(), sizes), docs, keys))
+        found = np.zeros(len(keys), bool)
+        found[order[1:]] = keys[order[1:]] == keys[order[:-1]]
+        bits = pa.array([np.packbits(f).tobytes() for f in np.split(found, np.cumsum(sizes)[:-1])], pa.binary())
+        return pa.table([table.column("range"), table.column("chunk"), bits], names=["range", "chunk", "bits"])
+
     later = asked(chunks, ask, answer, "places binary, phrases binary", "later")
+    told = chunks.join(later, "chunk", "left")
+    if len(common):
+        told = told.join(asked(chunks, ask_windows, answer_windows, "keys binary, docs binary", "single"), "chunk", "left")
+    else:
+        told = told.withColumn("single", F.lit(None).cast("array<binary>"))
 
     def cut(batches):
-        for chunk, hit, bits in opened(batches, "hits", "later"):
-            start, count, _, first, hashes = repeated_phrases(chunk, hit)
-            gone = np.zeros(len(chunk.data), bool)
+        for chunk, hit, bits, single_bits in opened(batches, "hits", "later", "single"):
+            start, count, _, first, hashes, single = repeated_phrases(chunk, hit)
+            if len(single):
+                keys, at = distinct_windows(chunk, single, window)
+                again = np.ones(len(single), bool)
+                again[at] = repeated(keys, single_bits, phrase_ranges)
+                single = single[again]
+            gone = covered(single, window, len(chunk.data))
             if len(start):
                 cuts = range_cuts(hashes[first], phrase_ranges)[1]
                 sizes = np.add.reduceat(count[first], cuts)
@@ -199,7 +278,7 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, gram: int = 32)
                 own = count[first]
                 repeats[np.repeat((ends - count)[first] - (np.cumsum(own) - own), own) + np.arange(own.sum())] = told
                 windows = np.repeat(start - (ends - count), count) + np.arange(ends[-1])
-                gone = covered(windows[repeats], window, len(chunk.data))
+                gone |= covered(windows[repeats], window, len(chunk.data))
             sums = np.concatenate(([0], np.cumsum(gone)))
             opens = np.concatenate(([0], np.cumsum(gone & ~np.concatenate(([False], gone[:-1])))))
             removed = sums[chunk.stops] - sums[chunk.starts]
@@ -210,4 +289,4 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, gram: int = 32)
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "text"],
             )
 
-    return chunks.join(later, "chunk", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, text binary")
+    return told.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, text binary")

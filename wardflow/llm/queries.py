@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import decontamination, hilbert, lines, nearest, passages, pieces, simhash, suffixes, toxicity
+from wardflow.llm import clusters, collocations, decontamination, hilbert, lines, mixing, nearest, passages, pieces, simhash, suffixes, toxicity
 
 SHARDS = 24
 BENCHMARK_WINDOW = 10
@@ -92,3 +92,20 @@ def hilbert_sharding(spark: SparkSession, tables: str) -> DataFrame:
     docs = hilbert.hilbert_shards(table(spark, tables, "documents"), SHARDS, ["size", "lang", "source"])
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return docs.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve")
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Eight k-means clusters of the embeddings on a grid of 1/1024."""
+    found = clusters.vector_clusters(table(spark, tables, "embeddings"), clusters=8, rounds=10, size=64)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words a mix with a share for every source takes from each document."""
+    return mixing.source_mix(table(spark, tables, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language."""
+    return collocations.collocations(table(spark, tables, "documents"), longest=5, least=100, most=2000)

@@ -34,11 +34,22 @@ KINDS[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
 
 
 def _squeezed(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(1).compress(values.astype(np.int32).tobytes())
+    """Numbers as compressed bytes: all lowest bytes first, then the next ones, which are mostly zero."""
+    return zstandard.ZstdCompressor(1).compress(values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _opened(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.int32).astype(np.int64)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel().astype(np.int64)
+
+
+def _interleaved(sizes: np.ndarray) -> np.ndarray:
+    """Codes from 1 for words that are listed by range: the first of each range, then the
+    second ones and so on.  Ranges list common words first, so these get small codes."""
+    rank = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    codes = np.empty(len(rank), np.int64)
+    codes[np.argsort(rank, kind="stable")] = np.arange(1, len(rank) + 1)
+    return codes
 
 
 def word_codes(data: bytes) -> tuple[np.ndarray, pa.Array, int]:
@@ -66,21 +77,18 @@ def _word_chunks(docs: DataFrame, ranges: int) -> DataFrame:
             langs = part.column("lang").to_pylist()
             for lang in sorted(set(langs)):
                 codes, words, n = word_codes(b"\n".join(t for t, own in zip(texts, langs) if own == lang))
-                words = np.array(words.to_pylist() + [None], object)[:-1]
-                at = np.fromiter((xxhash.xxh32_intdigest(w) * ranges >> 32 for w in words), np.int64, len(words))
-                order = np.argsort(at, kind="stable")
-                code = np.zeros(len(words) + 1, np.int64)
-                code[order + 1] = np.arange(1, len(words) + 1)
-                codes = code[codes]
                 counts = np.bincount(codes, minlength=len(words) + 1)[1:]
+                at = np.fromiter((xxhash.xxh32_intdigest(w.as_buffer()) * ranges >> 32 for w in words), np.int64, len(words))
+                order = np.lexsort((-counts, at))
                 used, cuts = np.unique(at[order], return_index=True)
-                asked = [
-                    {"range": int(r), "words": words[order[a:b]].tolist(), "counts": counts[a:b].tolist()}
-                    for r, a, b in zip(used, cuts, [*cuts[1:], len(words)])
-                ]
-                row = {"lang": lang, "chunk": number, "n_words": n, "words": _squeezed(codes), "asked": asked}
+                code = np.zeros(len(words) + 1, np.int64)
+                code[order + 1] = _interleaved(np.diff([*cuts, len(words)]))
+                edges = pa.array([*cuts, len(words)], pa.int32())
+                lists = [pa.ListArray.from_arrays(edges, v) for v in (words.take(pa.array(order)), pa.array(counts[order]))]
+                asked = pa.StructArray.from_arrays([pa.array(used, pa.int32()), *lists], fields=list(question))
+                row = [pa.array([lang]), pa.array([number]), pa.array([n]), pa.array([_squeezed(code[codes])], pa.binary())]
+                yield pa.RecordBatch.from_arrays([*row, pa.ListArray.from_arrays(pa.array([0, len(used)], pa.int32()), asked)], schema=schema)
                 number += 1
-                yield pa.RecordBatch.from_pylist([row], schema)
 
     question = pa.struct([("range", pa.int32()), ("words", pa.list_(pa.binary())), ("counts", pa.list_(pa.int64()))])
     schema = pa.schema([("lang", pa.string()), ("chunk", pa.int64()), ("n_words", pa.int64()), ("words", pa.binary()), ("asked", pa.list_(question))])
@@ -117,7 +125,9 @@ def _merged_words(least: int, ranges: int):
         place = words.indices.to_numpy(zero_copy_only=False)
         total = np.zeros(len(words.dictionary), np.int64)
         np.add.at(total, place, counts.flatten().to_numpy(zero_copy_only=False))
-        ids = _numbered(total, least, ranges, table.column("range")[0].as_py())
+        common = np.argsort(-total, kind="stable")
+        ids = np.empty_like(total)
+        ids[common] = _numbered(total[common], least, ranges, table.column("range")[0].as_py())
         kept = np.flatnonzero(ids)
         sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
         frequent = {"id": ids[kept], "word": words.dictionary.take(pa.array(kept)), "a": total[kept]}
@@ -148,6 +158,16 @@ def _phrase_keys(words: np.ndarray, heads: np.ndarray, length: int, word_bits: i
     return at, heads[at].astype(np.uint64) << np.uint64(word_bits) | words[at + length - 1].astype(np.uint64)
 
 
+def _candidates(words: np.ndarray, heads: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Only the words of the phrases that start at ``at``.  Heads that start no such phrase
+    and end none become 0, so that phrases which move together do not form new ones."""
+    kept, used = np.zeros(len(words), bool), np.zeros(len(words), bool)
+    for i in range(length):
+        kept[at + i] = True
+    used[at] = used[at + 1] = True
+    return words[kept], np.where(used, heads, 0)[kept]
+
+
 def _phrase_chunks(chunks: DataFrame, answers: DataFrame, length: int, sizes: list[int], ranges: int) -> DataFrame:
     """Apply the answers for phrases of ``length - 1`` words, and count those of ``length`` words.
 
@@ -159,20 +179,26 @@ def _phrase_chunks(chunks: DataFrame, answers: DataFrame, length: int, sizes: li
     def read(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                given = np.concatenate([np.zeros(0, np.int64), *(_opened(a["ids"]) for a in row["answers"] or [])])
-                words = _opened(row["words"])
+                answers = [np.zeros(0, np.int64), *(_opened(a["ids"]) for a in row["answers"] or [])]
+                given, words = np.concatenate(answers), _opened(row["words"])
                 if length == 2:  # the answers are for words
-                    words = heads = np.concatenate(([0], given))[words]
+                    ids = np.zeros(len(given) + 1, np.int64)
+                    ids[_interleaved(np.array([len(a) for a in answers]))] = given
+                    words = heads = ids[words]
                 else:
                     last = words if length == 3 else _opened(row["heads"])
                     at, keys = _phrase_keys(words, last, length - 1, word_bits)
                     keys = counters.Permutation(sizes[-2] + word_bits).mix(keys)
                     heads = np.zeros(len(words), np.int64)
                     heads[at] = given[np.unique(keys, return_inverse=True)[1]] if len(at) else 0
-                mixed, counts = np.unique(mix.mix(_phrase_keys(words, heads, length, word_bits)[1]), return_counts=True)
+                at, keys = _phrase_keys(words, heads, length, word_bits)
+                mixed, counts = np.unique(mix.mix(keys), return_counts=True)
                 used, cuts = np.unique(mix.ranges(mixed, ranges), return_index=True)
                 filters = [{"range": int(r), "filter": counters.pack(mixed[a:b], counts[a:b], mix.bits)} for r, a, b in zip(used, cuts, [*cuts[1:], len(mixed)])]
-                kept = {"lang": row["lang"], "chunk": row["chunk"], "words": _squeezed(words), "heads": _squeezed(heads), "asked": filters}
+                kept = {"lang": row["lang"], "chunk": row["chunk"], "words": _squeezed(words), "asked": filters}
+                if length > 2:
+                    words, heads = _candidates(words, heads, at, length)
+                    kept |= {"words": _squeezed(words), "heads": _squeezed(heads)}
                 yield pa.RecordBatch.from_pylist([kept], schema)
 
     question = pa.struct([("range", pa.int32()), ("filter", pa.binary())])

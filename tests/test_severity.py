@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow.operators import clean, hourly, severity
+from wardflow.plans import core
 
 WORST = (
     "encounter_block bigint, fio2_max double, resp_support_max string, po2_arterial_min double, pao2_imputed_min double, "
@@ -68,3 +69,31 @@ def test_paralytic_flags_include_rocuronium(spark):
 def test_per_kg_vasopressin_multiplies_by_weight(spark):
     df = spark.createDataFrame([("vasopressin", 0.5, "milliunits/kg/min", 80.0)], "med_category string, med_dose double, med_dose_unit string, weight_kg double")
     assert clean.convert_doses(df).first().med_dose_converted == 0.04
+
+
+def test_days_share_their_boundaries_and_carry_weight(spark):
+    t0 = dt.datetime(2021, 5, 1, 12, 0)
+
+    def at(hours: float) -> dt.datetime:
+        return t0 + dt.timedelta(hours=hours)
+
+    spans = spark.createDataFrame([(1, t0, at(96)), (2, t0, at(-1))], "encounter_block bigint, block_vent_start_dttm timestamp, block_last_vital_dttm timestamp")
+    days = severity.scoring_days(spans)
+    assert {r.encounter_block: r.n_days for r in days.collect()} == {1: 5, 2: 1}
+    times = [(1, at(h)) for h in (-1, 0, 23.9, 24, 60, 96, 119, 121)]
+    events = spark.createDataFrame(times, "encounter_block bigint, recorded_dttm timestamp")
+    found = sorted((r.recorded_dttm, r.day) for r in severity.in_windows(events, days, "recorded_dttm").collect())
+    assert found == [(at(0), 1), (at(23.9), 1), (at(24), 1), (at(24), 2), (at(60), 3), (at(96), 4), (at(96), 5), (at(119), 5)]
+    dialysis = severity.in_windows(events.limit(1), days, "recorded_dttm", 72.0)
+    assert sorted(r.day for r in dialysis.collect()) == [1, 2, 3]
+    vitals = spark.createDataFrame([(1, at(30), "weight_kg", 80.0), (1, at(73), "weight_kg", 90.0)], "encounter_block bigint, recorded_dttm timestamp, vital_category string, vital_value double")
+    assert sorted((r.day, r.weight_kg) for r in severity.window_weight(vitals, days).collect()) == [(2, 80.0), (3, 80.0), (4, 90.0), (5, 90.0)]
+
+
+def test_first_day_scores_equal_the_daily_ones(spark, sf0001):
+    daily = core.daily_organ_scores(spark, sf0001)
+    first = core.sofa_total(spark, sf0001)
+    one = daily.where("day = 1").drop("day")
+    assert first.exceptAll(one).count() == 0 and one.exceptAll(first).count() == 0 and first.count() > 0
+    assert daily.where("day > 1").count() > first.count()
+    assert daily.groupBy("encounter_block", "day").count().where("count > 1").count() == 0

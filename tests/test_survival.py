@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from wardflow.operators import survival
+from wardflow.operators import pooling, survival
 from wardflow.plans import analysis
 from wardflow.plans.study import study
 
@@ -93,3 +93,44 @@ def test_fine_gray_does_not_depend_on_the_number_of_rows():
         return [t["coef"] for t in survival.fine_gray_from_counts(counts, LEVELS)["terms"]]
 
     np.testing.assert_allclose(fit(10**10 // total), fit(1), rtol=1e-7, atol=1e-9)
+
+
+def _counts(cells: dict) -> list[dict]:
+    return [{"group": LEVELS[g], "time": float(t), "status": s, "n": n} for (g, t, s), n in cells.items()]
+
+
+def test_fits_without_a_finite_maximum_have_null_coefficients():
+    # Made-up sites: no event in the baseline group; one group always first, so its effect has no end.
+    no_baseline = {(0, 5, 2): 4, (1, 1, 1): 3, (2, 2, 1): 3, (3, 3, 1): 2, (3, 1, 0): 2}
+    always_first = {(0, 5, 1): 3, (1, 1, 1): 3, (2, 5, 1): 3, (3, 5, 1): 2}
+    for cells in (no_baseline, always_first):
+        fit = survival.fine_gray_from_counts(_counts(cells), LEVELS)
+        assert [t["coef"] for t in fit["terms"]] == [None] * 3
+        assert fit["n"] == sum(cells.values())
+    one_missing = {(0, 2, 1): 3, (0, 4, 1): 2, (1, 1, 1): 3, (1, 4, 1): 3, (2, 2, 1): 3, (2, 5, 1): 1, (3, 5, 3): 2}
+    assert [t["coef"] is None for t in survival.fine_gray_from_counts(_counts(one_missing), LEVELS)["terms"]] == [False, False, True]
+    assert survival.fine_gray_from_counts([], LEVELS)["n"] == 0
+
+
+def test_sites_are_pooled_by_inverse_variance(spark):
+    rng = np.random.default_rng(4)
+    rows, fits = [], {}
+    for site, n in (("A", 400), ("B", 250), ("C", 30), ("no baseline", 40)):
+        group = rng.integers(1 if site == "no baseline" else 0, 4, n)
+        time = np.ceil(rng.exponential(20 / (1 + group), n))
+        status = rng.choice([0, 1, 1, 2, 3], n)
+        rows += [("all", site, LEVELS[g], float(t), int(s)) for g, t, s in zip(group, time, status)]
+        if site != "no baseline":
+            fits[site] = fine_gray_rows(time, status, group, 4)
+    events = spark.createDataFrame(rows, "run string, hospital string, group string, time double, status int")
+    found = pooling.site_fits(events, LEVELS, ["hospital", "run"])
+    pooled = {(r.run, r.term): r for r in pooling.pooled_effects(found, "run", ["all", "weekday"], LEVELS[1:]).collect()}
+    assert len(pooled) == 6 and pooled["weekday", LEVELS[1]].n_sites == 0 and pooled["weekday", LEVELS[1]].coef is None
+    for i, term in enumerate(LEVELS[1:]):
+        coef = np.array([beta[i] for beta, _ in fits.values()])
+        w = np.array([1 / cov[i][i] for _, cov in fits.values()])
+        mean = (w * coef).sum() / w.sum()
+        r = pooled["all", term]
+        expected = [mean, w.sum() ** -0.5, np.exp(mean), np.exp(mean - 1.959964 * w.sum() ** -0.5), (w * (coef - mean) ** 2).sum()]
+        assert r.n_sites == 3
+        np.testing.assert_allclose([r.coef, r.se, r.hazard_ratio, r.lower, r.q], expected, rtol=1e-6)

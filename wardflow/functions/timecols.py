@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 SITE_TZ = "US/Central"
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_MINUTE = 60_000_000
 
 
 def col_(c) -> Column:
@@ -30,6 +31,36 @@ def local_wall(ts, tz: str = SITE_TZ) -> Column:
     return F.timestamp_add("MICROSECOND", shifted, F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")))
 
 
+ZONED_TEXT = r"\d:\d{1,2}(:\d{1,2}(\.\d*)?)?\s*[A-Za-z+-]"
+
+
+def instant_of_wall(wall, tz: str = SITE_TZ) -> Column:
+    """The instant at which clocks in zone ``tz`` show the ``timestamp_ntz`` ``wall``.
+
+    An hour that occurs twice in autumn counts as its first pass; a time that is
+    skipped in spring becomes the instant of the change.
+    """
+    w = col_(wall)
+    minute = (F.unix_date(F.to_date(w)) * 24 + F.hour(w)).cast("long") * 60 + F.minute(w)
+    shown = minute * F.lit(MICROS_PER_MINUTE) + (F.extract(F.lit("SECOND"), w) * 1_000_000).cast("long")
+
+    def clock(instant: Column) -> Column:
+        return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(instant), F.lit(tz)))
+
+    after = F.unix_micros(F.to_utc_timestamp(F.timestamp_micros(shown), F.lit(tz)))  # a skipped time moves on by the gap's length
+    before = after - (clock(after) - shown)
+    minutes = F.sequence(before - F.pmod(before, F.lit(MICROS_PER_MINUTE)), after, F.lit(MICROS_PER_MINUTE))
+    change = F.array_min(F.filter(minutes, lambda t: clock(t) > shown))
+    return F.timestamp_micros(F.when(clock(after) == shown, after).otherwise(change))
+
+
+def instant_of_text(text, tz: str = SITE_TZ) -> Column:
+    """The instant that a text names: one with a zone keeps its instant, any other is wall
+    time in zone ``tz``, whatever the session's zone.  Text that is no time gives null."""
+    t = F.trim(col_(text))
+    return F.when(t.rlike(ZONED_TEXT), t.try_cast("timestamp")).otherwise(instant_of_wall(t.try_cast("timestamp_ntz"), tz))
+
+
 def local_date(ts, tz: str = SITE_TZ) -> Column:
     return F.to_date(local_wall(ts, tz))
 

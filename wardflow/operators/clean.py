@@ -119,13 +119,18 @@ def bound_by_category(
     raise ValueError(f"unknown mode {mode!r}")
 
 
-def rescale_fio2(df: DataFrame, col: str = "fio2_set") -> DataFrame:
+def rescale_fio2(df: DataFrame, col: str = "fio2_set", by: str | None = None) -> DataFrame:
     """Divide values above 1 by 100 when the table-wide mean shows percent charting.
 
-    The mean is a scalar subquery that Spark evaluates once and inlines.
+    The mean is a scalar subquery that Spark evaluates once and inlines.  With ``by``
+    each value of that column, which has few, goes by a mean of its own.
     """
-    mean = df.select(F.avg(col)).scalar()
-    return df.withColumn(col, F.when((mean > 1) & (F.col(col) > 1), F.col(col) / 100.0).otherwise(F.col(col)))
+    if by is None:
+        percent = df.select(F.avg(col)).scalar() > 1
+    else:
+        df = df.join(df.groupBy(by).agg((F.avg(col) > 1).alias("_percent")), by, "left")
+        percent = F.col("_percent")
+    return df.withColumn(col, F.when(percent & (F.col(col) > 1), F.col(col) / 100.0).otherwise(F.col(col))).drop("_percent")
 
 
 def cannula_fio2(lpm: Column) -> Column:

@@ -37,6 +37,22 @@ def events_in_window(
     return events.join(w, key).where((F.col(ts_col) >= lo) & (F.col(ts_col) <= F.col(stop)))
 
 
+def events_in_days(events: DataFrame, days: DataFrame, ts_col: str, lookback_hours: float = 0.0, key: str = "encounter_block") -> DataFrame:
+    """Events with the ``day`` of their entity in which they count, from 1.
+
+    Day d runs from ``start_dttm`` + 24 (d - 1) h to ``start_dttm`` + 24 d h, both ends
+    included, and reaches back by the look-back; ``days`` has ``n_days`` for each key.
+    The days of an event follow from its time, so long stays don't meet all their days.
+    """
+    df = events.join(days.select(key, "start_dttm", "n_days"), key)
+    after = micros_between(F.col("start_dttm"), F.col(ts_col))
+    day = 24 * MICROS_PER_HOUR
+    first = F.greatest(F.ceil(after / day), F.lit(1))
+    last = F.least(F.floor((after + int(lookback_hours * MICROS_PER_HOUR)) / day) + 1, F.col("n_days"))
+    df = df.withColumns({"_first": first.cast("int"), "_last": last.cast("int")}).where("_first <= _last")
+    return df.withColumn("day", F.explode(F.sequence("_first", "_last"))).drop("_first", "_last", "start_dttm", "n_days")
+
+
 def nearest_baseline(
     long_df: DataFrame,
     anchors: DataFrame,

@@ -213,3 +213,23 @@ def organ_system_failures(flagged: DataFrame, criteria: Mapping[str, tuple[str,
         F.count("*").cast("long").alias("n_blocks"),
         *[F.avg(c).alias(c) for c in ("pct_resp_only", "pct_cardio_only", "pct_both", "pct_any", "pct_met")],
     )
+
+
+def compared_sites(events: DataFrame, criterion: str, site: str, severity: str) -> DataFrame:
+    """Eligible blocks (``status`` 1) per criterion and site against their expected number.
+
+    A block is expected to be eligible as often as all blocks of its severity; a missing
+    severity is a group of its own.  ``ratio`` compares both numbers, and ``pct_adjusted``
+    applies it to the share over all sites.
+    """
+    cells = events.groupBy(criterion, severity, site).agg(F.count("*").alias("n"), F.count_if(F.col("status") == 1).alias("hits"))
+    group = Window.partitionBy(criterion, severity)
+    cells = cells.withColumn("expected", F.col("n") * F.sum("hits").over(group) / F.sum("n").over(group))
+    sites = cells.groupBy(criterion, site).agg(F.sum("n").alias("n_blocks"), F.sum("hits").alias("n_eligible"), F.sum("expected").alias("n_expected"))
+    every = Window.partitionBy(criterion)
+    share = 100 * F.sum("n_eligible").over(every) / F.sum("n_blocks").over(every)
+    ratio = F.try_divide("n_eligible", "n_expected")
+    return sites.select(
+        criterion, site, "n_blocks", "n_eligible", (100 * F.col("n_eligible") / F.col("n_blocks")).alias("pct_eligible"),
+        "n_expected", ratio.alias("ratio"), (ratio * share).alias("pct_adjusted"),
+    )

@@ -1,7 +1,9 @@
-"""First-day organ failure score (SOFA) from the worst values in a scoring window.
+"""Organ failure score (SOFA) from the worst values in a scoring window.
 
 Each source is reduced to one row per block inside the window with a single
-grouped aggregate; the six organ scores are then a projection.
+grouped aggregate; the six organ scores are then a projection.  The windows are
+either one per block (:func:`scoring_windows`) or every day of a block
+(:func:`scoring_days`); with days, all results have one row per block and ``day``.
 """
 
 from __future__ import annotations
@@ -10,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.timecols import add_hours
+from ..functions.timecols import add_hours, hours_between
 from . import clean
-from .joins import events_in_window
+from .joins import events_in_days, events_in_window
+from .timeseries import fill_forward
 
 KEY = "encounter_block"
 
@@ -24,14 +27,34 @@ def scoring_windows(spans: DataFrame, hours: float = 24.0) -> DataFrame:
     )
 
 
+def scoring_days(spans: DataFrame) -> DataFrame:
+    """``start_dttm`` = anchor and ``n_days``, the days that start at or before the last vital (at least 1)."""
+    hours = hours_between(F.col("block_vent_start_dttm"), F.col("block_last_vital_dttm"))
+    days = F.greatest(F.floor(hours / 24) + 1, F.lit(1)).cast("int")
+    return spans.select(KEY, F.col("block_vent_start_dttm").alias("start_dttm"), days.alias("n_days"))
+
+
+def _daily(windows: DataFrame) -> bool:
+    return "n_days" in windows.columns
+
+
+def _keys(windows: DataFrame) -> list[str]:
+    return [KEY, "day"] if _daily(windows) else [KEY]
+
+
+def in_windows(events: DataFrame, windows: DataFrame, ts_col: str, lookback_hours: float = 0.0) -> DataFrame:
+    """Events of each window; with days, one row for every ``day`` in which an event counts."""
+    return (events_in_days if _daily(windows) else events_in_window)(events, windows, ts_col, lookback_hours)
+
+
 def worst_labs(labs: DataFrame, windows: DataFrame) -> DataFrame:
     """Max creatinine and bilirubin, min platelets and PaO2, timed by order time."""
     df = clean.bound_by_category(labs, rules.SCORE_LAB_BOUNDS, "lab_category", "lab_value_numeric", mode="drop")
-    df = events_in_window(df.where(F.col("lab_order_dttm").isNotNull()), windows, "lab_order_dttm")
+    df = in_windows(df.where(F.col("lab_order_dttm").isNotNull()), windows, "lab_order_dttm")
     def v(c: str) -> Column:
         return F.when(F.col("lab_category") == c, F.col("lab_value_numeric"))
 
-    return df.groupBy(KEY).agg(
+    return df.groupBy(*_keys(windows)).agg(
         F.max(v("creatinine")).alias("creatinine_max"),
         F.max(v("bilirubin_total")).alias("bilirubin_total_max"),
         F.min(v("platelet_count")).alias("platelet_count_min"),
@@ -51,9 +74,9 @@ def worst_vitals(vitals: DataFrame, windows: DataFrame) -> DataFrame:
     """Lowest charted MAP (>= 30), lowest SpO2 (60 to 100) and lowest PaO2 imputed from SpO2."""
     cat, v = F.col("vital_category"), F.col("vital_value")
     df = vitals.where(((cat == "map") & (v >= 30)) | ((cat == "spo2") & v.between(60, 100)))
-    df = events_in_window(df, windows, "recorded_dttm")
+    df = in_windows(df, windows, "recorded_dttm")
     spo2 = F.when(cat == "spo2", v)
-    return df.groupBy(KEY).agg(
+    return df.groupBy(*_keys(windows)).agg(
         F.min(F.when(cat == "map", v)).alias("map_min"),
         F.min(spo2).alias("spo2_min"),
         F.min(pao2_from_spo2(spo2)).alias("pao2_imputed_min"),
@@ -63,38 +86,44 @@ def worst_vitals(vitals: DataFrame, windows: DataFrame) -> DataFrame:
 def worst_gcs(assessments: DataFrame, windows: DataFrame) -> DataFrame:
     """Lowest total coma score in the window (no range check)."""
     df = assessments.where((F.col("assessment_category") == "gcs_total") & F.col("numerical_value").isNotNull())
-    return events_in_window(df, windows, "recorded_dttm").groupBy(KEY).agg(F.min("numerical_value").alias("gcs_total_min"))
+    return in_windows(df, windows, "recorded_dttm").groupBy(*_keys(windows)).agg(F.min("numerical_value").alias("gcs_total_min"))
 
 
 def window_weight(vitals: DataFrame, windows: DataFrame) -> DataFrame:
-    """The first non-null weight in the window (earliest, then smaller value)."""
+    """The first non-null weight in the window (earliest, then smaller value); a day
+    without one has that of the nearest earlier day."""
     w = vitals.where((F.col("vital_category") == "weight_kg") & F.col("vital_value").isNotNull())
-    return events_in_window(w, windows, "recorded_dttm").groupBy(KEY).agg(
+    weights = in_windows(w, windows, "recorded_dttm").groupBy(*_keys(windows)).agg(
         F.min_by("vital_value", F.struct("recorded_dttm", "vital_value")).alias("weight_kg")
     )
+    if not _daily(windows):
+        return weights
+    days = windows.select(KEY, F.explode(F.sequence(F.lit(1), "n_days")).alias("day"))
+    filled = fill_forward(days.join(weights, [KEY, "day"], "left"), [KEY], ["day"], ["weight_kg"])
+    return filled.where(F.col("weight_kg").isNotNull())
 
 
 def peak_pressors(meds: DataFrame, vitals: DataFrame, windows: DataFrame) -> DataFrame:
     """Highest converted dose of each scored drug in the window, using the
     window's first weight; blocks without a weight get no row."""
-    df = events_in_window(meds.where(F.col("med_category").isin(rules.SCORED_PRESSORS)), windows, "admin_dttm")
-    df = clean.convert_doses(df.join(window_weight(vitals, windows), KEY), "weight_kg", rules.SCORED_PRESSORS)
-    return df.groupBy(KEY).agg(
+    df = in_windows(meds.where(F.col("med_category").isin(rules.SCORED_PRESSORS)), windows, "admin_dttm")
+    df = clean.convert_doses(df.join(window_weight(vitals, windows), _keys(windows)), "weight_kg", rules.SCORED_PRESSORS)
+    return df.groupBy(*_keys(windows)).agg(
         *[F.max(F.when(F.col("med_category") == d, F.col("med_dose_converted"))).alias(f"{d}_max") for d in rules.SCORED_PRESSORS]
     )
 
 
 def support_rows(resp: DataFrame, windows: DataFrame) -> DataFrame:
     """Raw respiratory rows in the window, classified, bounded and FiO2-completed."""
-    df = events_in_window(resp, windows, "recorded_dttm")
-    df = clean.rescale_fio2(clean.normalize_types(df))
+    df = in_windows(resp, windows, "recorded_dttm")
+    df = clean.rescale_fio2(clean.normalize_types(df), by="day" if _daily(windows) else None)
     return clean.complete_fio2(clean.null_outliers(clean.classify_device(df)))
 
 
 def peak_support(resp: DataFrame, windows: DataFrame) -> DataFrame:
     """Maximum completed FiO2 and the most intensive device class in the window."""
     rank = F.array_position(F.array(*[F.lit(d) for d in rules.DEVICE_RANK]), F.col("device_class"))
-    return support_rows(resp, windows).groupBy(KEY).agg(
+    return support_rows(resp, windows).groupBy(*_keys(windows)).agg(
         F.max("fio2_full").alias("fio2_max"),
         F.min_by(F.col("device_class"), F.when(rank > 0, rank)).alias("resp_support_max"),
     )
@@ -185,7 +214,7 @@ def worst_values(tables: dict, windows: DataFrame) -> DataFrame:
         worst_gcs(tables["patient_assessments"], windows),
         peak_pressors(tables["medication_admin_continuous"], tables["vitals"], windows),
     ):
-        out = out.join(part, KEY, "left")
+        out = out.join(part, _keys(windows), "left")
     return out
 
 
@@ -193,8 +222,8 @@ def sofa_total(scores: DataFrame, dialysis: DataFrame | None, windows: DataFrame
     """Dialysis in ``[start - lookback, stop]`` forces the renal score to 4; adds ``sofa_total``."""
     df = scores
     if dialysis is not None:
-        on = events_in_window(dialysis, windows, "recorded_dttm", lookback_hours).select(KEY).distinct().withColumn("_crrt", F.lit(True))
-        df = df.join(on, KEY, "left").withColumn(
+        on = in_windows(dialysis, windows, "recorded_dttm", lookback_hours).select(*_keys(windows)).distinct().withColumn("_crrt", F.lit(True))
+        df = df.join(on, _keys(windows), "left").withColumn(
             "sofa_renal", F.when(F.col("_crrt"), F.lit(4)).otherwise(F.col("sofa_renal")).cast("int")
         ).drop("_crrt")
     total = F.col(SCORES[0])

@@ -165,8 +165,29 @@ def fine_gray(
     return fine_gray_from_counts(rows, levels, cause, tol, max_iter)
 
 
+def has_single_maximum(events: np.ndarray, risk: np.ndarray) -> bool:
+    """Whether the likelihood of group effects has one finite maximum.
+
+    ``events`` and ``risk`` count the rows of each group at each event time.  An event in
+    one group while another is at risk speaks against a lower effect of the first.  If
+    such comparisons lead from every group to every other, no effect can run away;
+    otherwise some groups only ever win, or are never compared.
+    """
+    k = events.shape[1]
+    beats = np.eye(k, dtype=bool)
+    for won, there in zip(events > 0, risk > 0):
+        beats |= won[:, None] & there[None, :]
+    for _ in range(k):
+        beats = beats | (beats.astype(int) @ beats.astype(int) > 0)
+    return bool(beats.all())
+
+
 def fine_gray_from_counts(rows: Sequence, levels: Sequence[str], cause: int = 1, tol: float = 1e-9, max_iter: int = 100) -> dict:
-    """The fit of :func:`fine_gray` from rows of ``group``, ``time``, ``status`` and their number ``n``."""
+    """The fit of :func:`fine_gray` from rows of ``group``, ``time``, ``status`` and their number ``n``.
+
+    Groups without an event have null coefficients, and so have all groups when the
+    likelihood of the others has no single finite maximum, as without a baseline event.
+    """
     k = len(levels)
     idx = {g: i for i, g in enumerate(levels)}
     n_g = np.zeros(k)
@@ -194,10 +215,17 @@ def fine_gray_from_counts(rows: Sequence, levels: Sequence[str], cause: int = 1,
     R = np.array(risk) if times else np.zeros((0, k))
     has_events = E.sum(axis=0) > 0
     free = [i for i in range(1, k) if has_events[i]]
+    compared = [0, *free]
+    if not has_single_maximum(E[:, compared], R[:, compared]):
+        free = []
     beta = np.zeros(k)
     n_total, n_events = int(n_g.sum()), int(E.sum())
     converged = False
     info = np.zeros((len(free), len(free)))
+
+    def likelihood(b: np.ndarray) -> float:
+        return float((E @ b).sum() - (E.sum(axis=1) * np.log(R @ np.exp(b))).sum())
+
     for _ in range(max_iter):
         w = R * np.exp(beta)[None, :]
         s0 = w.sum(axis=1)
@@ -212,8 +240,12 @@ def fine_gray_from_counts(rows: Sequence, levels: Sequence[str], cause: int = 1,
         if len(free) == 0:
             converged = True
             break
-        step = np.linalg.solve(info, U)
-        beta[free] += step
+        step = np.zeros(k)
+        step[free] = np.linalg.solve(info, U)
+        now = likelihood(beta)
+        while np.max(np.abs(step)) > tol and likelihood(beta + step) < now - 1e-9 * abs(now):
+            step /= 2  # a full step from far away can overshoot
+        beta += step
         # The score itself keeps a rounding error that grows with the row count.
         if np.max(np.abs(step)) < tol:
             converged = True

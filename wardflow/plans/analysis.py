@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..operators import clean, eligibility as el, failures as fa, hourly, joins, profile, reports, severity, survival
+from ..operators import clean, eligibility as el, failures as fa, hourly, joins, pooling, profile, reports, severity, survival
 from ..operators.severity import SCORES
 from ..operators.joins import PANEL_KEY
-from ..sources.stages import export_csv
+from ..sources.stages import export_csv, export_json
 from .study import ID, KEY, Study, study
 
 DISPLAY_FLAGS = {"Patel": "patel_flag", "TEAM": "team_flag", "Yellow": "any_yellow_or_green_no_red", "Green": "all_green"}
@@ -305,14 +305,18 @@ def outcome_counts(spark: SparkSession, path: str) -> DataFrame:
 REGRESSION_LEVELS = ["patel_flag", "team_flag", "any_yellow_or_green_no_red", "all_green_no_red"]
 
 
+RUNS = ["all", "all_72h", "weekday_72h"]
+
+
+def regression_rows(events: DataFrame) -> DataFrame:
+    """Event rows of the compared criteria in each run, with the criterion as ``group``."""
+    runs = event_runs(events).withColumn("group", F.regexp_replace("flag", "_weekday$", ""))
+    return runs.where(F.col("group").isin(REGRESSION_LEVELS))
+
+
 def regression_fits(events: DataFrame) -> list[tuple[str, dict]]:
-    runs = event_runs(events)
-    fits = []
-    for run in ("all", "all_72h", "weekday_72h"):
-        rows = runs.where(F.col("run") == run).withColumn("group", F.regexp_replace("flag", "_weekday$", ""))
-        rows = rows.where(F.col("group").isin(REGRESSION_LEVELS))
-        fits.append((run, survival.fine_gray(rows.select("group", "time", "status"), REGRESSION_LEVELS)))
-    return fits
+    rows = regression_rows(events)
+    return [(run, survival.fine_gray(rows.where(F.col("run") == run).select("group", "time", "status"), REGRESSION_LEVELS)) for run in RUNS]
 
 
 def subhazard_regression(spark: SparkSession, path: str) -> DataFrame:
@@ -321,6 +325,32 @@ def subhazard_regression(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, "run string, term string, coef double, se double, hazard_ratio double, n bigint, n_events bigint")
 
 
+def pooled_hospital_hazards(spark: SparkSession, path: str) -> DataFrame:
+    """The eligibility model fitted in each hospital alone, and its coefficients pooled.
+
+    Each hospital's coefficients, covariance and counts are kept as JSON, one object per
+    hospital and run; the pooled figures come from these files.
+    """
+    s = study(spark, path)
+    hospitals = s.blocks.where(F.col("hospital_id").isNotNull()).select(KEY, "hospital_id")
+    rows = regression_rows(s.events).join(hospitals, KEY)
+    fits = pooling.site_fits(rows, REGRESSION_LEVELS, by=["hospital_id", "run"])
+    folder = os.path.join(s.outputs, "hospital_fits")
+    export_json(fits, folder, single_file=False)
+    shared = spark.read.schema(fits.schema).json(folder)
+    return pooling.pooled_effects(shared, "run", RUNS, REGRESSION_LEVELS[1:]).withColumnRenamed("n_sites", "n_hospitals")
+
+
+def hospital_comparison(spark: SparkSession, path: str) -> DataFrame:
+    """Blocks eligible within 72 hours per hospital and criterion, against the number expected
+    from their severity on the first day."""
+    s = study(spark, path)
+    hospitals = s.blocks.where(F.col("hospital_id").isNotNull()).select(KEY, "hospital_id")
+    blocks = s.retained.join(hospitals, KEY).join(s.sofa.select(KEY, "sofa_total"), KEY, "left")
+    events = survival.censor_at_horizon(s.events.where(F.col("flag").isin(REGRESSION_LEVELS)), 72.0)
+    return reports.compared_sites(events.join(blocks, KEY), "flag", "hospital_id", "sofa_total").withColumnRenamed("flag", "criterion")
+
+
 # ----------------------------------------------------------------------------- profiling and descriptive tables
 
 
@@ -336,6 +366,20 @@ def dose_summary(spark: SparkSession, path: str) -> DataFrame:
     return profile.dose_summary(study(spark, path).meds_cohort)
 
 
+def pooled_hospital_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """Vitals and drug doses over all hospitals, from summaries that each hospital shares instead of rows."""
+    s = study(spark, path)
+    doses = s.meds_cohort.where(F.col("med_category").isin(rules.SUMMARY_DRUGS) & F.col("med_dose_unit").isNotNull())
+    vitals = s.bounded_vitals.select(KEY, F.lit("vital").alias("source"), F.col("vital_category").alias("category"), F.lit("").alias("unit"), F.col("vital_value").alias("value"))
+    doses = doses.select(KEY, F.lit("dose").alias("source"), F.col("med_category").alias("category"), F.col("med_dose_unit").alias("unit"), F.col("med_dose").alias("value"))
+    hospitals = s.blocks.where(F.col("hospital_id").isNotNull()).select(KEY, "hospital_id")
+    by = ["source", "category", "unit"]
+    shared = pooling.value_summaries(vitals.unionByName(doses).join(hospitals, KEY), "value", ["hospital_id", *by])
+    folder = os.path.join(s.outputs, "hospital_summaries")
+    shared.write.mode("overwrite").partitionBy("hospital_id").parquet(folder)
+    return pooling.pooled_summaries(spark.read.parquet(folder), by).withColumnRenamed("n_sites", "n_hospitals")
+
+
 def unit_audit(spark: SparkSession, path: str) -> DataFrame:
     return profile.unit_audit(study(spark, path).table("medication_admin_continuous"))
 

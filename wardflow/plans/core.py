@@ -6,12 +6,15 @@ with the documented columns.
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.timecols import SITE_TZ
-from ..operators import clean, cohort, hourly, joins, respiratory, severity, timeseries
+from ..operators import clean, cohort, hourly, joins, quarantine, respiratory, severity, timeseries
 from ..sources.tables import read_table
 from .study import ID, KEY, study
 
@@ -407,3 +410,36 @@ def organ_scores(spark: SparkSession, path: str) -> DataFrame:
 
 def sofa_total(spark: SparkSession, path: str) -> DataFrame:
     return study(spark, path).sofa.select(KEY, *severity.SCORES, "sofa_total")
+
+
+def daily_organ_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Organ failure scores for every day on the ventilator, each scored as :func:`sofa_total` scores the first."""
+    s = study(spark, path)
+    days = severity.scoring_days(s.spans)
+    scores = severity.organ_scores(severity.worst_values(s.scoring_tables, days))
+    return severity.sofa_total(scores, s.dialysis, days).select(KEY, "day", *severity.SCORES, "sofa_total")
+
+
+CLINICAL_TIMES = {
+    "vitals": ["recorded_dttm"], "labs": ["lab_order_dttm", "lab_result_dttm"], "medication_admin_continuous": ["admin_dttm"],
+    "respiratory_support": ["recorded_dttm"], "patient_assessments": ["recorded_dttm"], "crrt_therapy": ["recorded_dttm"],
+}
+
+
+def quarantine_stray_times(spark: SparkSession, path: str) -> DataFrame:
+    """Clinical rows dated far outside their stay, per table, stay and reason.
+
+    Each table is written once in parts by ``reason``: the part ``kept`` holds the rows to
+    go on with, the others those set aside.
+    """
+    s = study(spark, path)
+    limits, parts = quarantine.stay_limits(s.table("hospitalization")), []
+    for name, times in CLINICAL_TIMES.items():
+        if name == "crrt_therapy" and not s.has_dialysis:
+            continue
+        folder = os.path.join(s.outputs, "checked", name)
+        rows = quarantine.label_stray_rows(s.table(name), limits, times)
+        rows.write.mode("overwrite").partitionBy("reason").parquet(folder)
+        checked = spark.read.schema(rows.schema).parquet(folder)
+        parts.append(quarantine.stray_summary(checked, times).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)

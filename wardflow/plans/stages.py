@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import survival
-from ..sources.stages import export_csv, path_exists
+from ..sources.stages import export_csv, export_set, path_exists
 from ..streaming import hourly_vitals_result, hourly_vitals_stream, infusion_runs_result, infusion_runs_stream
 from . import analysis
 from .study import ID, KEY, study
@@ -30,6 +30,11 @@ def output_root(spark: SparkSession, path: str) -> str:
     return study(spark, path).outputs
 
 
+def event_table(spark: SparkSession, path: str) -> str:
+    """Folder of the event table that stage two writes and stage three reads; new input has its own."""
+    return os.path.join(study(spark, path).stages.root, "event_table")
+
+
 def attrition_counts(spark: SparkSession, path: str) -> DataFrame:
     """Distinct stays and blocks kept and lost at each cohort step."""
     s = study(spark, path)
@@ -101,13 +106,14 @@ def eligibility_stage(spark: SparkSession, path: str) -> DataFrame:
     if missing:
         raise ValueError(f"hourly panel lacks required columns {missing}")
     events = s.events.withColumnRenamed("flag", "criterion")
-    events.write.mode("overwrite").partitionBy("criterion").parquet(os.path.join(out, "events"))
+    events_path = event_table(spark, path)
+    events.write.mode("overwrite").partitionBy("criterion").parquet(events_path)
     for name in ("eligibility_summary", "failure_overview", "flag_totals", "daily_trend"):
         export_csv(getattr(analysis, name)(spark, path), os.path.join(out, "reports", name), s.site)
     # One file per criterion, from a single pass over the flagged panel.
     export_csv(analysis.component_failure_rates(spark, path), os.path.join(out, "reports", "component_failure_rates"), s.site,
                partition_by=["criterion"])
-    ev = spark.read.parquet(os.path.join(out, "events"))
+    ev = spark.read.parquet(events_path)
     return ev.select("criterion", KEY, "time_eligibility", "time_death", "time_discharge_alive", "t_event", "outcome")
 
 
@@ -115,7 +121,7 @@ def competing_risk_stage(spark: SparkSession, path: str) -> DataFrame:
     """Stage three: curves, medians, outcome counts and the Fine-Gray model from the event table."""
     s = study(spark, path)
     out = output_root(spark, path)
-    events_path = os.path.join(out, "events")
+    events_path = event_table(spark, path)
     if not path_exists(spark, os.path.join(events_path, "_SUCCESS")):
         eligibility_stage(spark, path)
     ev = spark.read.schema(
@@ -140,6 +146,28 @@ def competing_risk_stage(spark: SparkSession, path: str) -> DataFrame:
     return result
 
 
+SITE_REPORTS = [
+    "numeric_summary", "dose_summary", "device_settings_summary", "respiratory_settings_summary", "fill_missingness", "never_measured",
+    "table_one", "ever_failed_share", "failure_dispositions", "discharge_failure_analysis", "barrier_prevalence", "business_hour_exposure",
+    "component_failure_rates", "primary_blocker", "primary_blocker_summary", "failure_combinations", "combination_concentration",
+    "failure_overview", "outcome_counts", "eligibility_summary", "daily_trend", "hour_of_day_profile", "organ_system_failures",
+    "mean_hours_by_day", "criteria_discordance", "weekday_sensitivity", "cumulative_incidence", "median_time_to_eligibility",
+]
+
+
+def export_site_results(spark: SparkSession, path: str) -> DataFrame:
+    """Run the whole study and write every report to the site's ``results`` folder.
+
+    All reports are computed and kept as stage tables first; only then are those of an
+    earlier run replaced.  So a run that fails leaves the earlier results whole.
+    Returns the rows written to each report.
+    """
+    s = study(spark, path)
+    build = {"attrition_counts": attrition_counts} | {name: getattr(analysis, name) for name in SITE_REPORTS}
+    reports = {name: s.stages.get_or_write(f"result_{name}", lambda f=f: f(spark, path)) for name, f in build.items()}
+    return export_set(spark, reports, os.path.join(s.outputs, "results"), s.site).select("report", "n_rows")
+
+
 def write_json_object(spark: SparkSession, payload: dict, path: str) -> None:
     """Write one JSON object (coefficients, covariance, n, event counts) as a one-line text file."""
     spark.createDataFrame([(json.dumps(payload),)], "value string").coalesce(1).write.mode("overwrite").text(path)

@@ -10,6 +10,7 @@ alone and keeps every report query's plan small.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from functools import cached_property
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.timecols import SITE_TZ
 from ..operators import clean, cohort, eligibility, hourly, joins, respiratory, severity, survival, timeseries
-from ..sources.stages import StageStore, input_state
+from ..sources.stages import StageStore, input_state, qualified
 from ..sources.tables import SCHEMAS, read_table, table_exists
 
 ID = "hospitalization_id"
@@ -42,6 +43,7 @@ class Study:
         stage_root: str | None = None,
     ):
         self.spark = spark
+        self.folder_key = hashlib.sha1(qualified(spark, tables_path).encode()).hexdigest()[:12]
         self.path = tables_path
         self.tz = tz
         self.start, self.end, self.min_age, self.gap_hours = start, end, min_age, gap_hours
@@ -53,8 +55,9 @@ class Study:
 
     @property
     def outputs(self) -> str:
-        """Folder of the site's exported results."""
-        return os.path.join(self.stages.root, "outputs", self.site)
+        """Folder of the site's exported results; it stays the same when the tables change,
+        so that a rerun replaces what an earlier one wrote."""
+        return os.path.join(self.stages.base, "wardflow-outputs", self.folder_key, self.site)
 
     # ------------------------------------------------------------------ sources
 

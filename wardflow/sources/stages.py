@@ -13,8 +13,11 @@ import os
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from .tables import EXACT_CSV
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -47,11 +50,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path."""
+    p, fs = _hadoop_path(spark, path)
+    return str(fs.makeQualified(p))
+
+
 def input_state(spark: SparkSession, tables_path: str, names: Iterable[str]) -> str:
     """The folder's full address with the size, file count and last change of each
     table in it; another text means other input."""
-    root, fs = _hadoop_path(spark, tables_path)
-    state = [str(fs.makeQualified(root))]
+    _, fs = _hadoop_path(spark, tables_path)
+    state = [qualified(spark, tables_path)]
     for name in names:
         for fmt in ("parquet", "csv"):
             p, _ = _hadoop_path(spark, os.path.join(tables_path, f"{name}.{fmt}"))
@@ -106,7 +115,8 @@ class StageStore:
     def __init__(self, spark: SparkSession, key: str, root: str | None = None):
         self.spark = spark
         digest = hashlib.sha1(f"{key}|{CODE_FINGERPRINT}".encode()).hexdigest()[:16]
-        self.root = os.path.join(root or checkpoint_root(spark), f"wardflow-{digest}")
+        self.base = root or checkpoint_root(spark)
+        self.root = os.path.join(self.base, f"wardflow-{digest}")
 
     def finished(self, name: str) -> str | None:
         """Folder of the finished copy of a stage table, if there is one."""
@@ -134,19 +144,42 @@ def export_csv(df: DataFrame, path: str, site: str | None = None, single_file: b
 
     Reports are aggregates, so they are written as one file (per partition
     value with ``partition_by``); pass ``single_file=False`` for row-level exports.
+    Fields are quoted, so text with commas, quotes or line breaks reads back unchanged;
+    nested columns become JSON text.
     """
+    nested = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
+    df = df.withColumns({c: F.to_json(c) for c in nested})
     if site is not None:
         df = df.withColumn("site_name", F.lit(site))
     if single_file:
         df = df.coalesce(1)
-    writer = df.write.mode("overwrite").option("header", True)
+    writer = df.write.mode("overwrite").options(**EXACT_CSV, quoteAll=True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
     return path
 
 
-def export_json(df: DataFrame, path: str) -> str:
-    """Write a small nested result (one object per row) as JSON lines."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+def export_set(spark: SparkSession, reports: dict[str, DataFrame], folder: str, site: str) -> DataFrame:
+    """Export a set of reports and a ``manifest`` with the rows written to each.
+
+    Every report replaces its earlier version.  The manifest goes last, so one whose
+    ``run`` differs from that of a report's neighbours tells of an unfinished export.
+    """
+    run, written = uuid.uuid4().hex, []
+    for name, report in reports.items():
+        seen = Observation()
+        export_csv(report.observe(seen, F.count("*").alias("n_rows")), os.path.join(folder, name), site)
+        written.append((name, seen.get["n_rows"], run))
+    manifest = spark.createDataFrame(written, "report string, n_rows bigint, run string")
+    export_csv(manifest, os.path.join(folder, "manifest"), site)
+    return manifest
+
+
+def export_json(df: DataFrame, path: str, single_file: bool = True) -> str:
+    """Write a small nested result (one object per row) as JSON lines.
+
+    ``single_file=False`` keeps the tasks that make the rows apart.
+    """
+    (df.coalesce(1) if single_file else df).write.mode("overwrite").json(path)
     return path

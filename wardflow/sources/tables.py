@@ -10,9 +10,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import DataType, StructType, _parse_datatype_string
+
+from ..functions.timecols import SITE_TZ, instant_of_text
 
 SCHEMAS: dict[str, str] = {
     "patient": (
@@ -90,9 +92,12 @@ def read_table(
     filters: Mapping[str, object] | None = None,
     limit: int | None = None,
     fmt: str | None = None,
+    tz: str = SITE_TZ,
 ) -> DataFrame:
     """Read one source table with its declared schema.
 
+    Times in CSV files that carry no zone are wall time in the site's zone ``tz``.
+
     ``filters`` maps a column to a value (equality) or a list (membership);
     all filters must hold and a null never matches.  A missing file, a file in
     another format or a missing required column raises an error.
@@ -111,7 +116,7 @@ def read_table(
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = read_text_table(spark, path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     wanted = list(columns) if columns is not None else [f.name for f in schema.fields]
@@ -121,7 +126,7 @@ def read_table(
     types = {f.name: f.dataType for f in schema.fields}
     df = raw
     for col, value in (filters or {}).items():
-        typed = F.col(col).cast(types[col]) if fmt == "csv" else F.col(col)
+        typed = _typed(F.col(col), types[col], tz) if fmt == "csv" else F.col(col)
         if isinstance(value, (list, tuple, set, frozenset)):
             vals = [v for v in value if v is not None]
             df = df.where(typed.isin(vals)) if vals else df.where(F.lit(False))
@@ -129,18 +134,54 @@ def read_table(
             df = df.where(F.lit(False))
         else:
             df = df.where(typed == F.lit(value))
-    df = df.select(*[_typed(F.col(c), types[c], fmt).alias(c) for c in wanted])
+    df = df.select(*[(_typed(F.col(c), types[c], tz) if fmt == "csv" else F.col(c).cast(types[c])).alias(c) for c in wanted])
     if limit is not None:
         df = df.limit(int(limit))
     return df
 
 
-def _typed(col, dtype, fmt):
-    if fmt == "csv" and dtype.simpleString() == "timestamp":
-        return F.try_to_timestamp(col)
-    if fmt == "csv" and dtype.simpleString() in ("double", "int", "bigint"):
-        return col.try_cast(dtype)
-    return col.cast(dtype)
+def _typed(text: Column, dtype: DataType, tz: str) -> Column:
+    """A column of text in its declared type; what can't be read is null."""
+    if dtype.simpleString() == "timestamp":
+        return instant_of_text(text, tz)
+    return text if dtype.simpleString() == "string" else F.trim(text).try_cast(dtype)
+
+
+#: Quoted CSV that keeps every text as it is, with its blanks, quotes and line breaks.
+EXACT_CSV = {
+    "header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def read_text_table(spark: SparkSession, path: str, null_text: str = "", line_breaks: bool = False) -> DataFrame:
+    """A CSV file or folder with a header, all columns as text.
+
+    ``line_breaks`` allows them inside quoted fields; each file is then read by one task.
+    """
+    return spark.read.options(**EXACT_CSV, nullValue=null_text, multiLine=line_breaks).csv(path)
+
+
+def write_text_table(df: DataFrame, path: str, null_text: str = "") -> None:
+    """Write a table as CSV files that :func:`read_text_table` reads back unchanged."""
+    df.write.options(**EXACT_CSV, quoteAll=True, nullValue=null_text, emptyValue="").csv(path)
+
+
+def import_extract(
+    spark: SparkSession, path: str, schema: str, times: Mapping[str, str] | None = None, tz: str = SITE_TZ, null_text: str = ""
+) -> DataFrame:
+    """Read a site's CSV extract into a typed table.
+
+    ``schema`` declares the columns to return.  ``times`` maps a time column to the text
+    column that it is read from, which may be returned too.  Times without a zone are the
+    site's wall time (see :func:`instant_of_text`).  Rows keep their repeats; text that
+    can't be read in a column's type gives null.
+    """
+    raw = read_text_table(spark, path, null_text, line_breaks=True)
+    fields, source = _parse_datatype_string(schema).fields, dict(times or {})
+    missing = [f.name for f in fields if source.get(f.name, f.name) not in raw.columns]
+    if missing:
+        raise ValueError(f"the extract lacks columns for {missing}")
+    return raw.select(*[_typed(F.col(source.get(f.name, f.name)), f.dataType, tz).alias(f.name) for f in fields])
 
 
 def load_tables(spark: SparkSession, tables_path: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:

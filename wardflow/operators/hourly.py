@@ -16,7 +16,7 @@ from ..functions import rules
 from ..functions.timecols import SITE_TZ, hour_key, micros_between
 from . import scan
 from .joins import PANEL_KEY, panel_keys
-from .timeseries import HOUR_KEY, fill_down_up, fill_forward, lookback_value, relative_clock, running, sticky_flag
+from .timeseries import HOUR_KEY, fill_down_up, fill_forward, lookback_value, ordered, relative_clock, running, sticky_flag
 
 VENT_STATS = ["fio2_set", "peep_set", "lpm_set", "resp_rate_obs"]
 
@@ -184,7 +184,11 @@ def assemble_panel(
     panel = keys.join(ventilation, PANEL_KEY, "left").join(vitals.join(vital_keys, PANEL_KEY, "left_semi"), PANEL_KEY, "left")
     for addon in addons:
         panel = panel.join(addon, PANEL_KEY, "left")
-    return relative_clock(panel, "encounter_block", HOUR_KEY, cool_off)
+    # The clock's order puts repeated keys side by side; the panel then fails before it is stored.
+    hour = F.struct(*HOUR_KEY)
+    repeated = F.lag(hour).over(ordered(["encounter_block"], HOUR_KEY)) == hour
+    clock = F.when(repeated, F.raise_error(F.lit("hour keys repeat in the panel")).cast("int")).otherwise(F.col("time_from_vent"))
+    return relative_clock(panel, "encounter_block", HOUR_KEY, cool_off).withColumn("time_from_vent", clock)
 
 
 def audit_panel(grid: DataFrame, ventilation: DataFrame, excluded_blocks: DataFrame, vitals: DataFrame,

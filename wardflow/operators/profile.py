@@ -22,15 +22,28 @@ def distinct_counts(df: DataFrame, cols: Mapping[str, str]) -> DataFrame:
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
+def value_counts(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """How often each value occurs in each group, null included, as a stored table: all
+    statistics then come from it, and the rows are read once.  Rows with a null key are left out."""
+    counts = df.dropna(subset=list(by)).groupBy(*by, F.col(value).cast("double").alias("_value"))
+    return scan.cut(counts.agg(F.count("*").alias("_n")))
+
+
 def exact_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Mapping[str, float] = QUARTILES) -> DataFrame:
     """Exact quantiles per group, linear between neighbours, one column per name in ``probs``.
 
-    Equal values are counted first and the counts added up over ranges of values, so
-    no task holds all values of a group.  Groups without a value, or with a null key, have no row.
+    Groups without a value, or with a null key, have no row.
+    """
+    return quantiles_of_counts(value_counts(df, value, by), by, probs)
+
+
+def quantiles_of_counts(counts: DataFrame, by: Sequence[str], probs: Mapping[str, float] = QUARTILES) -> DataFrame:
+    """The quantiles of :func:`exact_quantiles` from :func:`value_counts`.
+
+    Counts are added up over ranges of values, so no task holds all values of a group.
     """
     by = list(by)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_value")).agg(F.count("*").alias("_n"))
-    counts = counts.dropna(subset=by)
+    counts = counts.where(F.col("_value").isNotNull())
     upto = scan.running_sums(scan.add_ranges(counts, by, "_value"), by, ["_value"], {"_upto": F.col("_n")})
     placed = upto.join(counts.groupBy(*by).agg(F.sum("_n").alias("_size")), by)
     parts, results = [], []
@@ -51,33 +64,22 @@ def numeric_summary(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
     Rows with a null key are left out.
     """
-    v = F.col(value)
-    known = df.dropna(subset=list(by))
-    summary = known.groupBy(*by).agg(
-        F.count(v).cast("long").alias("n"),
-        F.count_if(v.isNull()).cast("long").alias("n_missing"),
-        F.min(v).alias("min"),
-        F.avg(v).alias("mean"),
-        F.max(v).alias("max"),
+    counts, v, n = value_counts(df, value, by), F.col("_value"), F.col("_n")
+    known = F.coalesce(F.sum(F.when(v.isNotNull(), n)), F.lit(0))
+    summary = counts.groupBy(*by).agg(
+        known.alias("n"), (F.sum("_n") - known).alias("n_missing"), F.min(v).alias("min"), F.max(v).alias("max"),
+        F.try_divide(F.sum(v * n), known).alias("mean"),
     )
-    return summary.join(exact_quantiles(known, value, by), list(by), "left").select(
+    return summary.join(quantiles_of_counts(counts, by), list(by), "left").select(
         *by, "n", "n_missing", "min", "q1", "median", "q3", "mean", "max"
     )
 
 
 def dose_summary(meds: DataFrame, drugs: Sequence[str] = rules.SUMMARY_DRUGS) -> DataFrame:
     """Per drug and unit as written: rows, missing doses, range and quartiles."""
-    df = meds.where(F.col("med_category").isin(list(drugs)) & F.col("med_dose_unit").isNotNull())
-    d = F.col("med_dose")
-    out = df.groupBy("med_category", "med_dose_unit").agg(
-        F.count("*").cast("long").alias("n_rows"),
-        F.count_if(d.isNull()).cast("long").alias("n_missing"),
-        F.min(d).alias("min"), F.max(d).alias("max"),
-    )
     by = ["med_category", "med_dose_unit"]
-    return out.join(exact_quantiles(df, "med_dose", by), by, "left").select(
-        *by, "n_rows", "n_missing", "min", "q1", "median", "q3", "max", (F.col("n_missing") == F.col("n_rows")).alias("all_missing")
-    )
+    found = numeric_summary(meds.where(F.col("med_category").isin(list(drugs))), "med_dose", by)
+    return found.select(*by, (F.col("n") + F.col("n_missing")).alias("n_rows"), "n_missing", "min", "q1", "median", "q3", "max", (F.col("n") == 0).alias("all_missing"))
 
 
 def unit_audit(meds: DataFrame, units: Mapping[str, Sequence[str]] = rules.AUDIT_UNITS) -> DataFrame:

@@ -86,7 +86,7 @@ def cumulative_incidence(events: DataFrame, groups: Sequence[str] = ("run", "fla
         F.count_if(F.col("status") > 0).alias("d"),
         F.count_if(F.col("status") == cause).alias("e"),
     )
-    per_time = scan.add_ranges(per_time, g, "time", ranges)
+    per_time = scan.cut(scan.add_ranges(scan.cut(per_time), g, "time", ranges))  # the events are read once
     order = ["time"]
     totals = per_time.groupBy(*g).agg(F.sum("_rows").alias("_total"))
     df = scan.running_sums(per_time, g, order, {"_before": F.col("_rows")}, exclusive=True)
@@ -97,7 +97,7 @@ def cumulative_incidence(events: DataFrame, groups: Sequence[str] = ("run", "fla
     df = scan.running_sums(df, g, order, {"_zb": zero, "_lb": logs}, exclusive=True)
     df = df.withColumn("s_prev", F.when(F.col("_zb") > 0, F.lit(0.0)).otherwise(F.exp(F.col("_lb"))))
     n, d, e, sp = F.col("n"), F.col("d"), F.col("e"), F.col("s_prev")
-    df = scan.running_sums(df, g, order, {"estimate": sp * e / n})
+    df = scan.cut(scan.running_sums(df, g, order, {"estimate": sp * e / n}))
     a = F.when(n > d, d / (n * (n - d))).otherwise(F.lit(0.0))
     fj = F.col("estimate")
     df = scan.running_sums(

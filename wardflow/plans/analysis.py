@@ -280,11 +280,13 @@ def event_runs(events: DataFrame) -> DataFrame:
 
 
 def cumulative_incidence(spark: SparkSession, path: str) -> DataFrame:
-    return survival.cumulative_incidence(event_runs(study(spark, path).events))
+    """Incidence curves of every run, kept as a stage table for the medians."""
+    s = study(spark, path)
+    return s.stages.get_or_write("incidence_curves", lambda: survival.cumulative_incidence(event_runs(s.events)))
 
 
 def median_time_to_eligibility(spark: SparkSession, path: str) -> DataFrame:
-    med = survival.median_time(survival.cumulative_incidence(event_runs(study(spark, path).events)))
+    med = survival.median_time(cumulative_incidence(spark, path))
     med = med.withColumn("criterion", F.regexp_replace("flag", "_weekday$", ""))
     wide = med.groupBy("criterion").agg(
         *[F.max(F.when(F.col("run") == r, F.col("median_time"))).alias(f"median_{r}") for r in ("all", "all_72h", "weekday_72h")]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,15 +56,12 @@ def attrition_counts(spark: SparkSession, path: str) -> DataFrame:
         "blocks_with_pressors": s.pressor_doses.select(KEY).join(final, KEY, "left_semi"),
         "blocks_with_lactate": lactate_blocks,
     }
-    counts = {name: df.agg(F.count_distinct(F.col(df.columns[0])).cast("long").alias("value")) for name, df in steps.items()}
-    linked = counts["stays_adult_in_window"].scalar() - counts["blocks_stitched"].scalar()
-    counts["stays_linked"] = spark.range(1).select(linked.cast("long").alias("value"))
+    keys = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("metric"), F.col(df.columns[0]).alias("key")) for name, df in steps.items()])
+    found = keys.groupBy("metric").agg(F.count_distinct("key").alias("value"))
+    counts = found.agg(*[F.coalesce(F.max(F.when(F.col("metric") == name, F.col("value"))), F.lit(0)).alias(name) for name in steps])
+    counts = counts.withColumn("stays_linked", F.col("stays_adult_in_window") - F.col("blocks_stitched"))
     order = list(steps)[:4] + ["stays_linked"] + list(steps)[4:]
-    out = None
-    for name in order:
-        part = counts[name].select(F.lit(name).alias("metric"), "value")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in order])))
 
 
 def cohort_stage(spark: SparkSession, path: str) -> DataFrame:
@@ -128,7 +126,7 @@ def competing_risk_stage(spark: SparkSession, path: str) -> DataFrame:
         "encounter_block bigint, time_eligibility double, time_death double, time_discharge_alive double, t_event double, outcome int, criterion string"
     ).parquet(events_path).withColumnRenamed("criterion", "flag")
     runs = analysis.event_runs(ev)
-    curves = survival.cumulative_incidence(runs)
+    curves = analysis.cumulative_incidence(spark, path)
     export_csv(curves, os.path.join(out, "competing_risk", "cumulative_incidence"), s.site)
     medians = survival.median_time(curves)
     fits = analysis.regression_fits(ev)
@@ -173,15 +171,22 @@ def write_json_object(spark: SparkSession, payload: dict, path: str) -> None:
     spark.createDataFrame([(json.dumps(payload),)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
+def stream_root(spark: SparkSession, path: str, name: str) -> str:
+    """Folder of a stream's state.  It goes by the tables' folder, not by their contents,
+    so that the stream goes on when files are added."""
+    s = study(spark, path)
+    return os.path.join(s.stages.base, "wardflow-streams", s.folder_key, name)
+
+
 def streaming_hourly_vitals(spark: SparkSession, path: str) -> DataFrame:
     """Hourly vital statistics maintained by a restartable stream over the vitals table."""
-    root = os.path.join(study(spark, path).stages.root, "streams", "hourly_vitals")
+    root = stream_root(spark, path, "hourly_vitals")
     hourly_vitals_stream(spark, path, root)
     return hourly_vitals_result(spark, root)
 
 
 def streaming_infusion_runs(spark: SparkSession, path: str) -> DataFrame:
     """Infusion runs maintained by a restartable stream over the infusion table."""
-    root = os.path.join(study(spark, path).stages.root, "streams", "infusion_runs")
+    root = stream_root(spark, path, "infusion_runs")
     infusion_runs_stream(spark, path, root)
     return infusion_runs_result(spark, root)

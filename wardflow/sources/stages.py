@@ -40,6 +40,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
+def delete_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory, or its warehouse where none is set; both
     name shared storage on a cluster."""
@@ -132,8 +138,7 @@ class StageStore:
             path = os.path.join(self.root, name, uuid.uuid4().hex)
             build().write.parquet(path)
             for scratch in _SCRATCH[before:]:
-                folder, fs = _hadoop_path(self.spark, scratch)
-                fs.delete(folder, True)
+                delete_dir(self.spark, scratch)
             del _SCRATCH[before:]
         return self.spark.read.parquet(path)
 

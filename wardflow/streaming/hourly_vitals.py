@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.timecols import SITE_TZ, hour_key
 from ..operators.clean import bound_by_category
-from .common import batch_dir, run_available, source_stream
+from .common import BucketedState, run_available, source_stream
 
 GROUP = ["hospitalization_id", "recorded_date", "recorded_hour", "vital_category"]
+STATE = (
+    "hospitalization_id bigint, recorded_date date, recorded_hour int, vital_category string, n_values bigint, sum_value double, "
+    "min_value double, max_value double"
+)
 
 
 def partial_hourly_vitals(rows: DataFrame, tz: str = SITE_TZ) -> DataFrame:
@@ -28,28 +32,29 @@ def partial_hourly_vitals(rows: DataFrame, tz: str = SITE_TZ) -> DataFrame:
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine partial statistics into the final hourly values."""
-    out = partials.groupBy(*GROUP).agg(
-        F.sum("n_values").alias("n_values"), F.sum("sum_value").alias("_s"), F.min("min_value").alias("min_value"),
+    """Statistics of the same hour as one row."""
+    return partials.groupBy(*GROUP).agg(
+        F.sum("n_values").alias("n_values"), F.sum("sum_value").alias("sum_value"), F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
     )
-    return out.select(
-        *GROUP, F.col("n_values").cast("long"), "min_value", "max_value",
-        F.when(F.col("n_values") > 0, F.col("_s") / F.col("n_values")).alias("avg_value"),
-    )
+
+
+def _state(spark: SparkSession, root: str) -> BucketedState:
+    return BucketedState(spark, root, STATE, ["hospitalization_id", "recorded_date"])
 
 
 def hourly_vitals_stream(spark: SparkSession, tables_path: str, state_root: str, tz: str = SITE_TZ, files_per_batch: int | None = None):
-    """Process every vitals row available now; partials land under ``state_root/partials``."""
-    partial_root = os.path.join(state_root, "partials")
+    """Take in every vitals row that is new since the last run."""
+    state = _state(spark, state_root)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial_hourly_vitals(batch, tz).write.mode("overwrite").parquet(batch_dir(partial_root, batch_id))
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        state.update(partial_hourly_vitals(batch, tz), batch_id, merge_partials)
 
     stream = source_stream(spark, tables_path, "vitals", files_per_batch)
-    return run_available(stream.writeStream.foreachBatch(write_batch), os.path.join(state_root, "checkpoint"))
+    return run_available(stream.writeStream.foreachBatch(take_in), os.path.join(state_root, "checkpoint"))
 
 
 def hourly_vitals_result(spark: SparkSession, state_root: str) -> DataFrame:
-    """The current hourly statistics from all partials written so far."""
-    return merge_partials(spark.read.parquet(os.path.join(state_root, "partials")))
+    """The current hourly statistics."""
+    average = F.when(F.col("n_values") > 0, F.col("sum_value") / F.col("n_values")).alias("avg_value")
+    return _state(spark, state_root).read().select(*GROUP, "n_values", "min_value", "max_value", average)

@@ -2,7 +2,7 @@
 
 State is the table of runs: intervals ``[run_start, run_end]`` with a row
 count per stay and drug.  Each micro-batch adds its records as one-point
-intervals and re-sessionizes only the affected (stay, drug) keys: intervals
+intervals and re-sessionizes only the buckets of the stays and drugs in it: intervals
 sorted by start begin a new run when they start more than the gap after the
 latest end so far.  A late record inside or between runs therefore joins or
 merges them exactly as the batch rule would.
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecols import MICROS_PER_HOUR
-from ..sources.stages import list_dir, path_exists
-from .common import batch_dir, run_available, source_stream
+from .common import BucketedState, run_available, source_stream
 
 KEYS = ["hospitalization_id", "med_category"]
+STATE = "hospitalization_id bigint, med_category string, run_start timestamp, run_end timestamp, n_rows bigint"
 
 
 def sessionize_intervals(intervals: DataFrame, max_gap_hours: float = 1.0) -> DataFrame:
@@ -30,53 +30,29 @@ def sessionize_intervals(intervals: DataFrame, max_gap_hours: float = 1.0) -> Da
     new = F.coalesce(gap > F.lit(int(max_gap_hours * MICROS_PER_HOUR)), F.lit(True)).cast("int")
     marked = intervals.withColumn("_new", new).withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     runs = marked.groupBy(*KEYS, "_run").agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), F.sum("n_rows").alias("n_rows"))
-    return runs.drop("_run").withColumn(
-        "run_hours", (F.unix_micros("run_end") - F.unix_micros("run_start")) / F.lit(float(MICROS_PER_HOUR))
-    )
+    return runs.drop("_run")
+
+
+def _state(spark: SparkSession, root: str) -> BucketedState:
+    return BucketedState(spark, root, STATE, KEYS)
 
 
 def infusion_runs_stream(spark: SparkSession, tables_path: str, state_root: str, max_gap_hours: float = 1.0,
                          files_per_batch: int | None = None):
-    """Process every infusion record available now; run states land under ``state_root/runs``."""
-    runs_root = os.path.join(state_root, "runs")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        points = batch.where(F.col("admin_dttm").isNotNull() & F.col("med_category").isNotNull()).groupBy(*KEYS, "admin_dttm").agg(
-            F.count("*").alias("n_rows")
-        ).select(*KEYS, F.col("admin_dttm").alias("run_start"), F.col("admin_dttm").alias("run_end"), "n_rows")
-        previous = _latest_state(spark, runs_root, before=batch_id)
-        if previous is None:
-            merged = sessionize_intervals(points, max_gap_hours)
-        else:
-            prev = previous.select(*KEYS, "run_start", "run_end", "n_rows")
-            touched = points.select(*KEYS).distinct()
-            untouched = prev.join(touched, KEYS, "left_anti")
-            redo = sessionize_intervals(prev.join(touched, KEYS, "left_semi").unionByName(points), max_gap_hours)
-            merged = untouched.withColumn(
-                "run_hours", (F.unix_micros("run_end") - F.unix_micros("run_start")) / F.lit(float(MICROS_PER_HOUR))
-            ).unionByName(redo)
-        merged.write.mode("overwrite").parquet(batch_dir(runs_root, batch_id))
+    """Take in every infusion record that is new since the last run."""
+    state = _state(spark, state_root)
 
-    stream = source_stream(spark, tables_path, "medication_admin_continuous", files_per_batch)
-    return run_available(stream.writeStream.foreachBatch(write_batch), os.path.join(state_root, "checkpoint"))
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.where(F.col("admin_dttm").isNotNull() & F.col("med_category").isNotNull())
+        points = timed.groupBy(*KEYS, "admin_dttm").agg(F.count("*").alias("n_rows"))
+        points = points.select(*KEYS, F.col("admin_dttm").alias("run_start"), F.col("admin_dttm").alias("run_end"), "n_rows")
+        state.update(points, batch_id, lambda runs: sessionize_intervals(runs, max_gap_hours))
 
-
-def _latest_state(spark: SparkSession, runs_root: str, before: int | None = None) -> DataFrame | None:
-    done = [
-        d for d in list_dir(spark, runs_root)
-        if d.startswith("batch_id=") and path_exists(spark, os.path.join(runs_root, d, "_SUCCESS"))
-        and (before is None or int(d.split("=")[1]) < before)
-    ]
-    if not done:
-        return None
-    return spark.read.parquet(os.path.join(runs_root, done[-1]))
+    stream = source_stream(spark, tables_path, "medication_admin_continuous", files_per_batch)
+    return run_available(stream.writeStream.foreachBatch(take_in), os.path.join(state_root, "checkpoint"))
 
 
 def infusion_runs_result(spark: SparkSession, state_root: str) -> DataFrame:
-    """The current runs (the state written by the latest completed batch)."""
-    state = _latest_state(spark, os.path.join(state_root, "runs"))
-    if state is None:
-        return spark.createDataFrame(
-            [], "hospitalization_id bigint, med_category string, run_start timestamp, run_end timestamp, n_rows bigint, run_hours double"
-        )
-    return state.select(*KEYS, "run_start", "run_end", F.col("n_rows").cast("long"), "run_hours")
+    """The current runs."""
+    hours = (F.unix_micros("run_end") - F.unix_micros("run_start")) / F.lit(float(MICROS_PER_HOUR))
+    return _state(spark, state_root).read().select(*KEYS, "run_start", "run_end", "n_rows", hours.alias("run_hours"))

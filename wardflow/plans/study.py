@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,11 @@ KEY = "encounter_block"
 
 
 class Study:
-    """One site's study over the tables under ``tables_path``."""
+    """One site's study over the tables under ``tables_path``.
+
+    ``only`` limits the work to some blocks (``encounter_block``).  What is taken from a
+    whole table, such as the commonest device labels, still comes from all of them.
+    """
 
     def __init__(
         self,
@@ -41,6 +46,7 @@ class Study:
         gap_hours: float = 6.0,
         site: str = "site",
         stage_root: str | None = None,
+        only: DataFrame | None = None,
     ):
         self.spark = spark
         self.folder_key = hashlib.sha1(qualified(spark, tables_path).encode()).hexdigest()[:12]
@@ -48,7 +54,10 @@ class Study:
         self.tz = tz
         self.start, self.end, self.min_age, self.gap_hours = start, end, min_age, gap_hours
         self.site = site
+        self.only = only
         key = f"{input_state(spark, tables_path, SCHEMAS)}|{tz}|{start}|{end}|{min_age}|{gap_hours}"
+        if only is not None:
+            key += f"|{uuid.uuid4().hex}"  # the stages of some blocks serve this run alone
         # ``wardflow.stage.root`` (a session setting) places stage tables elsewhere
         # under shared storage, e.g. to time a run from scratch.
         self.stages = StageStore(spark, key, stage_root or spark.conf.get("wardflow.stage.root", None))
@@ -106,9 +115,16 @@ class Study:
             "ventilated_stays", lambda: cohort.ventilated_stays(self.table("respiratory_support"), self.id_map)
         )
 
+    @cached_property
+    def chosen_stays(self) -> DataFrame:
+        return self.vent_stays if self.only is None else self.vent_stays.join(self.only, KEY, "left_semi")
+
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        return rows if self.only is None else rows.join(self.chosen_stays.select(ID), ID, "left_semi")
+
     def blocked(self, name: str) -> DataFrame:
         """Rows of a clinical table for ventilated cohort stays, with their block."""
-        return joins.attach_blocks(self.table(name), self.vent_stays)
+        return joins.attach_blocks(self.table(name), self.chosen_stays)
 
     # ------------------------------------------------------------------ respiratory log
 
@@ -121,7 +137,7 @@ class Study:
         """Respiratory rows with inferred devices."""
         prepared = respiratory.prepare(self.resp_vent_raw)
         return self.stages.get_or_write(
-            "respiratory_inferred", lambda: respiratory.infer_device(prepared, respiratory.modal_labels(prepared))
+            "respiratory_inferred", lambda: respiratory.infer_device(self._chosen(prepared), respiratory.modal_labels(prepared))
         )
 
     @cached_property
@@ -135,7 +151,7 @@ class Study:
     def episodes_log(self) -> DataFrame:
         """Cleaned rows and hour markers with numbered episodes."""
         return self.stages.get_or_write(
-            "respiratory_episodes", lambda: respiratory.nested_episodes(respiratory.add_hour_markers(self.cleaned_log, self.resp_vent_raw))
+            "respiratory_episodes", lambda: respiratory.nested_episodes(respiratory.add_hour_markers(self.cleaned_log, self._chosen(self.resp_vent_raw)))
         )
 
     @cached_property

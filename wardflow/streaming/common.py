@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..sources.stages import delete_dir, list_dir, path_exists
 from ..sources.tables import _locate, schema_of
 
 
@@ -32,53 +29,6 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
 
 
-class BucketedState:
-    """Results of a stream in hash buckets, of which a batch rewrites only those it touches.
-
-    Each batch writes its buckets to a folder of its own and then an index that says where
-    the current version of every bucket lies.  A batch that is replayed after a stop starts
-    from the index before it, so nothing is lost or counted twice.  Versions that this
-    process has written and replaced are deleted.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], buckets: int = 64):
-        self.spark, self.schema = spark, schema
-        self.data, self.indexes = os.path.join(root, "data"), os.path.join(root, "index")
-        self.bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-        self.own: set[str] = set()
-
-    def index(self, before: int | None = None) -> dict[int, str]:
-        """Folder of each bucket's version after the last finished batch (``before`` a batch)."""
-        numbers = (int(name) for name in reversed(list_dir(self.spark, self.indexes)) if name.isdigit())
-        for number in numbers:
-            path = os.path.join(self.indexes, f"{number:012d}")
-            if (before is None or number < before) and path_exists(self.spark, os.path.join(path, "_SUCCESS")):
-                return {r.bucket: r.path for r in self.spark.read.schema("bucket int, path string").json(path).collect()}
-        return {}
-
-    def read(self, index: dict[int, str] | None = None) -> DataFrame:
-        """The current results, or those of the buckets in ``index``."""
-        paths = list((self.index() if index is None else index).values())
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
-
-    def update(self, rows: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge new results, in the state's schema, into their buckets."""
-        rows = rows.persist()
-        index = self.index(before=batch_id)
-        touched = [r.bucket for r in rows.select(self.bucket.alias("bucket")).distinct().collect()]
-        old = {b: index[b] for b in touched if b in index}
-        folder = os.path.join(self.data, f"{batch_id:012d}")
-        merged = merge(self.read(old).unionByName(rows)).withColumn("bucket", self.bucket)
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
-        index |= {b: os.path.join(folder, f"bucket={b}") for b in touched}
-        now = self.spark.createDataFrame(sorted(index.items()), "bucket int, path string")
-        now.coalesce(1).write.mode("overwrite").json(os.path.join(self.indexes, f"{batch_id:012d}"))
-        rows.unpersist()
-        for path in self.own & set(old.values()):
-            delete_dir(self.spark, path)
-        self.own = self.own - set(old.values()) | {index[b] for b in touched}
-
-
 def run_available(query_builder, checkpoint: str):
     """Run a streaming query over everything available now and wait for it."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.timecols import SITE_TZ, hour_key
 from ..operators.clean import bound_by_category
-from .common import BucketedState, run_available, source_stream
+from ..sources.buckets import BucketedState
+from .common import run_available, source_stream
 
 GROUP = ["hospitalization_id", "recorded_date", "recorded_hour", "vital_category"]
 STATE = (

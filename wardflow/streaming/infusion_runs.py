@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecols import MICROS_PER_HOUR
-from .common import BucketedState, run_available, source_stream
+from ..sources.buckets import BucketedState
+from .common import run_available, source_stream
 
 KEYS = ["hospitalization_id", "med_category"]
 STATE = "hospitalization_id bigint, med_category string, run_start timestamp, run_end timestamp, n_rows bigint"

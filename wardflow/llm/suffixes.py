@@ -83,12 +83,6 @@ def common_triggers(chunks: DataFrame, window: int, gram: int) -> np.ndarray:
     return np.array([t for t, _ in common.collect()], np.int64).view(np.uint64)
 
 
-def distinct_windows(chunk: Chunk, places: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct hashes of the windows at ascending places, and where in ``places`` each comes first."""
-    hashes = window_hashes(BYTE_VALUES[np.frombuffer(chunk.data, np.uint8)], window)
-    return np.unique(hashes[places], return_index=True)
-
-
 def window_classes(data: bytes, starts: np.ndarray, width: int) -> np.ndarray:
     """Rank of the ``width`` bytes from each start in the order of all such strings;
     equal strings get equal ranks.  Known order is doubled from 8 bytes on."""
@@ -160,26 +154,38 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, gram: int = 32)
     def repeated_phrases(chunk: Chunk, hits: list[bytes] | None):
         """Phrases with a repeated trigger: their places, which of them are the first of
         their kind in the chunk, in order of trigger hash, and that hash.  Common
-        triggers are left out; the places of their windows come last."""
+        triggers are left out."""
         start, count, trigger, hashes = parse(chunk, window, gram)
         hit = repeated(hashes, hits, ranges)
-        often = np.isin(hashes, common)
-        size = count[often]
-        single = np.repeat(start[often] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        hit &= ~often
+        hit &= ~np.isin(hashes, common)
         start, count, trigger, hashes = start[hit], count[hit], trigger[hit], hashes[hit]
         seen: dict[tuple[int, bytes], int] = {}
         own = [seen.setdefault(chunk.data[a:b], i) == i for i, (a, b) in enumerate(zip(start.tolist(), (start + count + window - 1).tolist()))]
         first = np.flatnonzero(np.array(own, bool))
-        return start, count, trigger, first[np.argsort(hashes[first], kind="stable")], hashes, single
+        return start, count, trigger, first[np.argsort(hashes[first], kind="stable")], hashes
 
+    def common_windows(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the windows around common triggers, and their hashes."""
+        start, count, _, hashes = parse(chunk, window, gram)
+        often = np.isin(hashes, common)
+        size = count[often]
+        places = np.repeat(start[often] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        return places, window_hashes(BYTE_VALUES[np.frombuffer(chunk.data, np.uint8)], window)[places] if len(places) else none
+
+    def repeated_windows(chunk: Chunk, hits: list[bytes] | None):
+        """Of these windows those that occur again: their places, distinct hashes in order and where each comes first."""
+        places, hashes = common_windows(chunk)
+        places, hashes = (x[repeated(hashes, hits, phrase_ranges)] for x in (places, hashes))
+        return places, *np.unique(hashes, return_index=True)
+
+    none = np.zeros(0, np.uint64)
     hits = repeated_keys(chunks, triggers, ranges, "hits", exact=False)
     common = common_triggers(chunks, window, gram)
-    chunks = chunks.join(hits, "chunk", "left")
+    texts, chunks = chunks, chunks.join(hits, "chunk", "left")
 
     def ask(batches):
         for chunk, hit in opened(batches, "hits"):
-            start, count, trigger, first, hashes, _ = repeated_phrases(chunk, hit)
+            start, count, trigger, first, hashes = repeated_phrases(chunk, hit)
             if not len(first):
                 continue
             doc = np.searchsorted(chunk.starts, start[first], side="right") - 1
@@ -223,11 +229,10 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, gram: int = 32)
         return pa.table([table.column("range"), table.column("chunk"), bits], names=["range", "chunk", "bits"])
 
     def ask_windows(batches):
-        for chunk, hit in opened(batches, "hits"):
-            single = repeated_phrases(chunk, hit)[-1]
+        for chunk, again in opened(batches, "again"):
+            single, keys, at = repeated_windows(chunk, again)
             if not len(single):
                 continue
-            keys, at = distinct_windows(chunk, single, window)
             ids = np.array([NO_ID if d is None else d for d in chunk.doc_ids], np.int64)
             docs = ids[np.searchsorted(chunk.starts, single[at], side="right") - 1]
             used, cuts = range_cuts(keys, phrase_ranges)
@@ -254,20 +259,22 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, gram: int = 32)
 
     later = asked(chunks, ask, answer, "places binary, phrases binary", "later")
     told = chunks.join(later, "chunk", "left")
-    if len(common):
-        told = told.join(asked(chunks, ask_windows, answer_windows, "keys binary, docs binary", "single"), "chunk", "left")
+    if len(common):  # most of these windows occur once; short keys find the others, and only those ask which place is first
+        again = repeated_keys(texts, lambda c: (keys := common_windows(c)[1], np.ones(len(keys), bool)), phrase_ranges, "again", exact=False)
+        single = asked(texts.join(again, "chunk"), ask_windows, answer_windows, "keys binary, docs binary", "single")
+        told = told.join(again.join(single, "chunk", "left"), "chunk", "left")
     else:
-        told = told.withColumn("single", F.lit(None).cast("array<binary>"))
+        told = told.withColumns({c: F.lit(None).cast("array<binary>") for c in ("again", "single")})
 
     def cut(batches):
-        for chunk, hit, bits, single_bits in opened(batches, "hits", "later", "single"):
-            start, count, _, first, hashes, single = repeated_phrases(chunk, hit)
-            if len(single):
-                keys, at = distinct_windows(chunk, single, window)
-                again = np.ones(len(single), bool)
-                again[at] = repeated(keys, single_bits, phrase_ranges)
-                single = single[again]
-            gone = covered(single, window, len(chunk.data))
+        for chunk, hit, bits, again, single_bits in opened(batches, "hits", "later", "again", "single"):
+            start, count, _, first, hashes = repeated_phrases(chunk, hit)
+            gone = np.zeros(len(chunk.data), bool)
+            if again:
+                single, keys, at = repeated_windows(chunk, again)
+                later = np.ones(len(single), bool)
+                later[at] = repeated(keys, single_bits, phrase_ranges)
+                gone |= covered(single[later], window, len(chunk.data))
             if len(start):
                 cuts = range_cuts(hashes[first], phrase_ranges)[1]
                 sizes = np.add.reduceat(count[first], cuts)

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -130,6 +131,30 @@ def test_short_pages_lose_long_shared_lines(spark):
     assert {r.doc.doc_id: r.doc.text for r in found} == {i: text.removesuffix(f"\n{shared}") for i, text, _ in rows}
 
 
+def test_a_footer_of_articles_on_many_sites_goes(spark):
+    articles = [" ".join(f"word{a * 1000 + i}" for i in range(80)) for a in range(12)]
+    rows = [(12 * a + s, f"{text}\r\n\r\nshared footer \r\n", f"site{s}") for a, text in enumerate(articles) for s in range(12)]
+    found = without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=10).collect()
+    assert Counter(r.doc.text for r in found) == {f"{text}\r\n\r\n": 12 for text in articles}
+
+
+def test_widespread_lines_match_a_count(spark):
+    pick = random.Random(12)
+    shared = [f"line {i}" for i in range(40)]
+    rows = []
+    for i in range(300):
+        own = " ".join(str(pick.randrange(10**6)) for _ in range(60))  # no two texts are alike
+        rows.append((i, "\n".join([own, *pick.choices(shared, range(1, 41), k=4)]), pick.choice([None, *(f"site{s}" for s in range(14))])))
+    sites: dict[str, set] = {}
+    for _, text, site in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line, set()).update({site} - {None})
+    found = without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=10).collect()
+    kept = {i: "\n".join(line for line in text.split("\n") if len(sites[line]) < 10) for i, text, _ in rows}
+    assert {r.doc.doc_id: r.doc.text for r in found} == kept
+    assert 5 < sum(len(s) >= 10 for s in sites.values()) < 35
+
+
 def test_shards_are_even_gapless_and_close(spark):
     rows = [(i, "x" * (i % 97), i % 16, i // 16 % 16, "en" if i % 3 else None) for i in range(1000)] + [(None, None, None, None, None)] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string, a int, b int, curve string")

@@ -151,11 +151,11 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, gram: int = 32)
         hashes = parse(chunk, window, gram)[3]
         return hashes, np.ones(len(hashes), bool)
 
-    def repeated_phrases(chunk: Chunk, hits: list[bytes] | None):
+    def repeated_phrases(chunk: Chunk, parsed: tuple, hits: list[bytes] | None):
         """Phrases with a repeated trigger: their places, which of them are the first of
         their kind in the chunk, in order of trigger hash, and that hash.  Common
         triggers are left out."""
-        start, count, trigger, hashes = parse(chunk, window, gram)
+        start, count, trigger, hashes = parsed
         hit = repeated(hashes, hits, ranges)
         hit &= ~np.isin(hashes, common)
         start, count, trigger, hashes = start[hit], count[hit], trigger[hit], hashes[hit]
@@ -164,17 +164,17 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, gram: int = 32)
         first = np.flatnonzero(np.array(own, bool))
         return start, count, trigger, first[np.argsort(hashes[first], kind="stable")], hashes
 
-    def common_windows(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    def common_windows(chunk: Chunk, parsed: tuple) -> tuple[np.ndarray, np.ndarray]:
         """Places of the windows around common triggers, and their hashes."""
-        start, count, _, hashes = parse(chunk, window, gram)
+        start, count, _, hashes = parsed
         often = np.isin(hashes, common)
         size = count[often]
         places = np.repeat(start[often] - (np.cumsum(size) - size), size) + np.arange(size.sum())
         return places, window_hashes(BYTE_VALUES[np.frombuffer(chunk.data, np.uint8)], window)[places] if len(places) else none
 
-    def repeated_windows(chunk: Chunk, hits: list[bytes] | None):
+    def repeated_windows(chunk: Chunk, parsed: tuple, hits: list[bytes] | None):
         """Of these windows those that occur again: their places, distinct hashes in order and where each comes first."""
-        places, hashes = common_windows(chunk)
+        places, hashes = common_windows(chunk, parsed)
         places, hashes = (x[repeated(hashes, hits, phrase_ranges)] for x in (places, hashes))
         return places, *np.unique(hashes, return_index=True)
 
@@ -185,7 +185,7 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, gram: int = 32)
 
     def ask(batches):
         for chunk, hit in opened(batches, "hits"):
-            start, count, trigger, first, hashes = repeated_phrases(chunk, hit)
+            start, count, trigger, first, hashes = repeated_phrases(chunk, parse(chunk, window, gram), hit)
             if not len(first):
                 continue
             doc = np.searchsorted(chunk.starts, start[first], side="right") - 1
@@ -230,7 +230,7 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, gram: int = 32)
 
     def ask_windows(batches):
         for chunk, again in opened(batches, "again"):
-            single, keys, at = repeated_windows(chunk, again)
+            single, keys, at = repeated_windows(chunk, parse(chunk, window, gram), again)
             if not len(single):
                 continue
             ids = np.array([NO_ID if d is None else d for d in chunk.doc_ids], np.int64)
@@ -260,7 +260,7 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, gram: int = 32)
     later = asked(chunks, ask, answer, "places binary, phrases binary", "later")
     told = chunks.join(later, "chunk", "left")
     if len(common):  # most of these windows occur once; short keys find the others, and only those ask which place is first
-        again = repeated_keys(texts, lambda c: (keys := common_windows(c)[1], np.ones(len(keys), bool)), phrase_ranges, "again", exact=False)
+        again = repeated_keys(texts, lambda c: (keys := common_windows(c, parse(c, window, gram))[1], np.ones(len(keys), bool)), phrase_ranges, "again", exact=False)
         single = asked(texts.join(again, "chunk"), ask_windows, answer_windows, "keys binary, docs binary", "single")
         told = told.join(again.join(single, "chunk", "left"), "chunk", "left")
     else:
@@ -268,10 +268,11 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, gram: int = 32)
 
     def cut(batches):
         for chunk, hit, bits, again, single_bits in opened(batches, "hits", "later", "again", "single"):
-            start, count, _, first, hashes = repeated_phrases(chunk, hit)
+            parsed = parse(chunk, window, gram)
+            start, count, _, first, hashes = repeated_phrases(chunk, parsed, hit)
             gone = np.zeros(len(chunk.data), bool)
             if again:
-                single, keys, at = repeated_windows(chunk, again)
+                single, keys, at = repeated_windows(chunk, parsed, again)
                 later = np.ones(len(single), bool)
                 later[at] = repeated(keys, single_bits, phrase_ranges)
                 gone |= covered(single[later], window, len(chunk.data))

@@ -1,5 +1,6 @@
 """Text operators against direct versions on small rows made up for the tests."""
 
+import itertools
 import os
 import random
 import re
@@ -231,6 +232,26 @@ def test_toxicity_on_held_out_documents(spark, sf001):
     assert right[0] > 0.98 and right[1] > 0.9
 
 
+def test_word_probabilities_match_all_labellings():
+    rng = np.random.default_rng(5)
+    words = queries.toxicity.read_words([b"one two three four five six seven eight nine", b"", b"ten", b"one two two two one"])
+    tagger = queries.toxicity.Tagger(rng.normal(size=1 << queries.toxicity.FEATURE_BITS), 0.3, rng.normal(size=(2, 2)))
+    odds, expected = np.log(tagger.odds(words.features)), []
+    for text in np.unique(words.text):
+        own = odds[words.text == text]
+        states = np.array(list(itertools.product((0, 1), repeat=len(own))))
+        weight = np.exp(states @ own + tagger.moves[states[:, :-1], states[:, 1:]].sum(axis=1))
+        expected.extend(weight @ states / weight.sum())
+    np.testing.assert_allclose(tagger.toxic(words), expected, rtol=1e-9)
+
+
+def test_a_long_text_is_tagged_as_one_chain():
+    rng = np.random.default_rng(6)
+    odds, begins, moves = np.exp(rng.normal(size=5000)), np.arange(5000) == 0, np.exp([[3.0, -3.0], [-3.0, 3.0]])
+    whole = queries.toxicity.messages(odds[:, None], begins[:, None], moves)[:, 0]
+    np.testing.assert_allclose(queries.toxicity.whole_messages(odds, begins, moves), whole, rtol=1e-9)
+
+
 def test_toxic_spans_and_odd_rows(spark):
     plain = ["the sun is out", "a walk in the park", "we like the rain", "é à la mer"]
     rows = [(i, f"{plain[i // 4 % 4]} {i} foulword{'s' * (i % 3)} {i} {plain[i % 3]}" if i % 4 == 0 else f"{plain[i // 4 % 4]} {i} {i} {plain[i % 3]}") for i in range(400)]

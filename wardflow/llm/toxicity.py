@@ -25,7 +25,7 @@ from wardflow.llm.common import byte_slices
 WORD_BYTES = bytes(b if 48 <= b < 58 or 97 <= b < 123 or b > 127 else b + 32 if 65 <= b < 91 else 32 for b in range(256))
 PREFIXES = (4, 5, 6, 8)
 FEATURE_BITS = 20
-#: Words of a text are tagged in runs of this length.
+#: The field is fitted to runs of words of this length; texts are tagged whole.
 CHAIN = 64
 SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())])
 #: A spelling is offensive from this log-likelihood ratio and this ratio of rates on.
@@ -68,19 +68,43 @@ def in_chains(text: np.ndarray) -> np.ndarray:
     return np.where(at < stops, at, -1)
 
 
-def passes(odds: np.ndarray, used: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward and backward messages as ratios of toxic to clean.
+def messages(odds: np.ndarray, begins: np.ndarray, moves: np.ndarray, enter: np.ndarray | float = 1.0) -> np.ndarray:
+    """Ratio of toxic to clean at each word, given the words above it in its column.
 
     ``odds`` are the words' own ratios, ``moves[a, b]`` the weight of state b after a.
+    A word in ``begins`` has none before it; ``enter`` is the ratio before the first row.
     """
-    forward, backward = np.empty_like(odds), np.ones_like(odds)
-    forward[0] = odds[0]
-    for i in range(1, len(odds)):
-        forward[i] = odds[i] * (moves[0, 1] + forward[i - 1] * moves[1, 1]) / (moves[0, 0] + forward[i - 1] * moves[1, 0])
-    for i in range(len(odds) - 2, -1, -1):
-        after = odds[i + 1] * backward[i + 1]
-        backward[i] = np.where(used[i + 1], (moves[1, 0] + after * moves[1, 1]) / (moves[0, 0] + after * moves[0, 1]), 1)
-    return forward, backward
+    found = np.empty_like(odds)
+    for i in range(len(odds)):
+        found[i] = odds[i] * np.where(begins[i], 1, (moves[0, 1] + enter * moves[1, 1]) / (moves[0, 0] + enter * moves[1, 0]))
+        enter = found[i]
+    return found
+
+
+def both_ways(odds: np.ndarray, begins: np.ndarray, moves: np.ndarray, along=messages) -> tuple[np.ndarray, np.ndarray]:
+    """Messages from the words before and from those after; both count the word itself."""
+    ends = np.concatenate([begins[1:], np.ones_like(begins[:1])])
+    return along(odds, begins, moves), along(odds[::-1], ends[::-1], moves.T)[::-1]
+
+
+def whole_messages(odds: np.ndarray, begins: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Messages along texts of any length that lie one after another.
+
+    The words are laid out in columns that are passed at once.  Each column then starts
+    again from the end of the one before it, until nothing changes.
+    """
+    height = int(len(odds) ** 0.5) + 1
+    width = len(odds) // height + 1
+    rest = height * width - len(odds)
+    table = np.concatenate([odds, np.ones(rest)]).reshape(width, height).T.copy()
+    starts = np.concatenate([begins, np.ones(rest, bool)]).reshape(width, height).T.copy()
+    enter = np.ones(width)
+    while True:
+        found = messages(table, starts, moves, enter)
+        after = np.concatenate([[1.0], found[-1, :-1]])
+        if np.allclose(after, enter, rtol=1e-12, atol=0):
+            return found.T.ravel()[: len(odds)]
+        enter = after
 
 
 @dataclass
@@ -98,13 +122,11 @@ class Tagger:
 
     def toxic(self, words: Words) -> np.ndarray:
         """Probability of each word to be toxic."""
-        chains = in_chains(words.text)
-        used = chains >= 0
-        forward, backward = passes(self.odds(words.features)[chains], used, np.exp(self.moves))
-        ratio = (forward * backward)[used]
-        found = np.empty(len(words.text))
-        found[chains[used]] = ratio / (1 + ratio)
-        return found
+        begins = np.diff(words.text, prepend=-1) != 0
+        odds = self.odds(words.features)
+        forward, backward = both_ways(odds, begins, np.exp(self.moves), whole_messages)
+        ratio = forward * backward / odds
+        return ratio / (1 + ratio)
 
     def evidence(self, words: Words, toxic: np.ndarray, texts: int) -> np.ndarray:
         """Log odds that a text has any toxic word at all."""
@@ -149,6 +171,8 @@ def trained(texts: list[bytes], toxic: np.ndarray, shares: np.ndarray, steps: in
         drawn = others[np.random.default_rng(0).permutation(len(others))[:most_chains]]
         chains = np.hstack([chains[:, hot], chains[:, drawn]])
         used = chains >= 0
+        begins = ~used
+        begins[0] = True
         # Runs that were drawn stand for all of their kind.
         counts = np.where(np.arange(chains.shape[1]) < hot.sum(), 1.0, len(others) / max(1, len(drawn)))
         weight = np.broadcast_to(counts, chains.shape)[used]
@@ -163,10 +187,10 @@ def trained(texts: list[bytes], toxic: np.ndarray, shares: np.ndarray, steps: in
             moves = np.exp(weights[-4:].reshape(2, 2))
             odds = np.ones(used.shape)
             odds[used] = np.exp(np.clip(weights[-5] + sum(weights[f] for f in own), -30, 30))
-            forward, backward = passes(odds, used, moves)
-            ratio = (forward * backward)[used]
+            forward, backward = both_ways(odds, begins, moves)
+            ratio = (forward * backward / odds)[used]
             miss = weight * (ratio / (1 + ratio) - target)
-            before, after = forward[:-1][used[1:]], (odds * backward)[1:][used[1:]]
+            before, after = forward[:-1][used[1:]], backward[1:][used[1:]]
             pairs = [[moves[0, 0], moves[0, 1] * after], [moves[1, 0] * before, moves[1, 1] * before * after]]
             every = (pairs[0][0] + pairs[0][1] + pairs[1][0] + pairs[1][1]) / pair_weight
             expected = np.array([[(p / every).sum() for p in row] for row in pairs])
@@ -185,20 +209,29 @@ def trained(texts: list[bytes], toxic: np.ndarray, shares: np.ndarray, steps: in
     return tagger
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 2500, most_bytes: int = 1 << 13) -> Tagger:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 2500, most_bytes: int = 1 << 23) -> Tagger:
     """Fit a tagger to labelled documents: ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1).
 
-    The sample has up to ``most_rows`` texts of each label, of up to ``most_bytes``
-    each, so at most 40 MB.  Null labels and texts are left out; a document with
-    both labels counts as toxic.
+    The sample has up to ``most_rows`` texts of each label, whole and of any length, in
+    an order given by a hash of their ids.  Texts that no longer fit into ``most_bytes``
+    for each label are passed over, so the sample stays within twice that size.  Null
+    labels and texts are left out; a document with both labels counts as toxic.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("long").alias("labelled")).agg(F.max("toxic").alias("toxic"))
     counts = dict(known.groupBy("toxic").count().collect())
     drawn = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("labelled"), "labelled").limit(most_rows) for kind in (0, 1)]
-    texts = docs.select(F.col("doc_id").cast("long").alias("labelled"), F.col("text").cast("string").alias("text"))
-    texts = texts.where(F.octet_length("text").between(1, most_bytes))
+    texts = docs.select(F.col("doc_id").cast("long").alias("labelled"), F.col("text").cast("string").alias("text")).where("text != ''")
     # The drawn ids are few by construction, so the texts stay where they are.
-    rows = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "labelled").select("text", "toxic").limit(2 * most_rows).collect()
+    sizes = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "labelled").groupBy("labelled", "toxic").agg(F.max(F.octet_length("text")).alias("size"))
+    left, chosen = {0: most_bytes, 1: most_bytes}, []
+    for row in sizes.orderBy(F.xxhash64("labelled"), "labelled").collect():
+        if row["size"] <= left[row["toxic"]]:
+            left[row["toxic"]] -= row["size"]
+            chosen.append((row["labelled"], row["toxic"]))
+    picked = docs.sparkSession.createDataFrame(chosen, "labelled long, toxic int")
+    # A repeated id gives one of its texts.
+    rows = texts.join(F.broadcast(picked), "labelled").groupBy("labelled").agg(F.max("text").alias("text"), F.first("toxic").alias("toxic")).collect()
+    rows.sort(key=lambda r: r["labelled"])
     toxic = np.array([r["toxic"] for r in rows], bool)
     used = {k: max(1, int((toxic == k).sum())) for k in (0, 1)}
     return trained([r["text"].encode() for r in rows], toxic, np.array([counts.get(int(t), 0) / used[int(t)] for t in toxic]))

@@ -178,10 +178,15 @@ def trained(texts: list[bytes], toxic: np.ndarray, shares: np.ndarray, steps: in
         weight = np.broadcast_to(counts, chains.shape)[used]
         pair_weight = np.broadcast_to(counts, chains[1:].shape)[used[1:]]
         own, target = words.features[:, chains[used]], label[chains[used]].astype(float)
+        # Only spellings that occur have a weight to fit.
+        present = np.unique(own)
+        number = np.zeros(len(tagger.weights), np.int32)
+        number[present] = np.arange(len(present))
+        own = number[own]
         wanted = np.zeros((2, 2))
         state = np.where(used, label[chains], 0).astype(int)
         np.add.at(wanted, (state[:-1][used[1:]], state[1:][used[1:]]), pair_weight)
-        weights, seen = np.zeros(len(tagger.weights) + 5), np.full(len(tagger.weights) + 5, 1e-3)
+        weights, seen = np.zeros(len(present) + 5), np.full(len(present) + 5, 1e-3)
         weights[-5] = tagger.base
         for _ in range(steps):
             moves = np.exp(weights[-4:].reshape(2, 2))
@@ -194,10 +199,11 @@ def trained(texts: list[bytes], toxic: np.ndarray, shares: np.ndarray, steps: in
             pairs = [[moves[0, 0], moves[0, 1] * after], [moves[1, 0] * before, moves[1, 1] * before * after]]
             every = (pairs[0][0] + pairs[0][1] + pairs[1][0] + pairs[1][1]) / pair_weight
             expected = np.array([[(p / every).sum() for p in row] for row in pairs])
-            slope = np.concatenate([sum(np.bincount(f, miss, len(tagger.weights)) for f in own), [miss.sum()], (expected - wanted).ravel()]) + 0.05 * weights
+            slope = np.concatenate([sum(np.bincount(f, miss, len(present)) for f in own), [miss.sum()], (expected - wanted).ravel()]) + 0.05 * weights
             seen += slope**2
             weights -= 0.5 * slope / np.sqrt(seen)
-        tagger.weights, tagger.base, tagger.moves = weights[:-5], weights[-5], weights[-4:].reshape(2, 2)
+        tagger.weights[present] = weights[:-5]
+        tagger.base, tagger.moves = weights[-5], weights[-4:].reshape(2, 2)
         # A line from the evidence to the labels, fitted by Newton steps.
         x = tagger.evidence(words, tagger.toxic(words), len(texts))
         line, table = np.array([0.0, 0.0]), np.stack([x, np.ones_like(x)])

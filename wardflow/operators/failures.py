@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import eligibility as el
+from . import scan
 from .profile import exact_quantiles
 
 KEY = "encounter_block"
@@ -158,25 +159,25 @@ def failure_combinations(flagged: DataFrame, population: DataFrame, components:
         F.sort_array(F.collect_list(F.struct("pos", F.concat_ws(":", "component", F.col("value").cast("string")).alias("s")))).alias("parts")
     ).select("criterion", KEY, F.array_join(F.transform("parts", lambda x: x["s"]), "|").alias("signature"))
     sizes = _population_sizes(population, list(components))
-    counts = sig.groupBy("criterion", "signature").agg(F.count("*").alias("n_blocks")).join(sizes, "criterion")
-    w = Window.partitionBy("criterion").orderBy(F.col("n_blocks").desc(), F.col("signature").asc())
-    return counts.select(
-        "criterion", "signature", F.col("n_blocks").cast("long"), (F.col("n_blocks") / F.col("n_pop")).alias("share"),
-        F.row_number().over(w).cast("int").alias("rank"),
-    )
+    counts = sig.groupBy("criterion", "signature").agg(F.count("*").alias("n_blocks"))
+    # Most patterns are rare and their number grows with the blocks, so the ranking is shared out.
+    order = ["_fewer", "signature"]
+    ranged = scan.add_sorted_ranges(counts.withColumn("_fewer", -F.col("n_blocks")), ["criterion"], order)
+    ranked = scan.running_sums(ranged, ["criterion"], order, {"rank": F.lit(1)}).join(sizes, "criterion")
+    return ranked.select("criterion", "signature", "n_blocks", (F.col("n_blocks") / F.col("n_pop")).alias("share"), F.col("rank").cast("int").alias("rank"))
 
 
 def combination_concentration(combos: DataFrame, population: DataFrame, criteria: Sequence[str]) -> DataFrame:
     """Number of patterns, the commonest one and how many cover half the failing blocks."""
-    w = Window.partitionBy("criterion").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    run = combos.withColumn("_cum", F.sum("share").over(w))
+    sizes = _population_sizes(population, criteria)
+    ranged = scan.add_ranges(scan.cut(combos), ["criterion"], "rank")
+    run = scan.running_sums(ranged, ["criterion"], ["rank"], {"_upto": F.col("n_blocks")}).join(sizes, "criterion")
     per = run.groupBy("criterion").agg(
         F.count("*").alias("unique_combinations"),
-        F.max_by("signature", -F.col("rank")).alias("most_common_combination"),
-        F.max_by("n_blocks", -F.col("rank")).alias("most_common_count"),
-        (F.count_if(F.round("_cum", 12) <= 0.5) + 1).alias("combinations_affecting_50pct"),
+        F.min_by("signature", "rank").alias("most_common_combination"),
+        F.min_by("n_blocks", "rank").alias("most_common_count"),
+        (F.count_if(2 * F.col("_upto") <= F.col("n_pop")) + 1).alias("combinations_affecting_50pct"),
     )
-    sizes = _population_sizes(population, criteria)
     return sizes.join(per, "criterion", "left").select(
         "criterion",
         F.col("n_pop").cast("long").alias("total_failed_blocks"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecols import SITE_TZ, local_wall, wall_of_key
+from . import scan
 
 KEY = "encounter_block"
 
@@ -39,30 +40,23 @@ def eligibility_summary(flagged: DataFrame, criteria: Mapping[str, tuple[str, st
     ``criteria`` maps a name to (all-hours flag, business flag); a horizon of
     ``None`` keeps every row, otherwise rows with ``time_from_vent <= h``.
     """
-    parts = []
-    for hname, h in horizons.items():
-        rows = flagged if h is None else flagged.where(F.col("time_from_vent") <= h)
-        long = stack_criteria(rows, criteria, [KEY, "recorded_hour"], ("all_flag", "bus_flag"))
-        per_block = long.groupBy("criterion", KEY).agg(
-            F.count("*").alias("h"),
-            F.count_if(business()).alias("bh"),
-            F.max("all_flag").alias("ever"),
-            F.sum("all_flag").alias("eh"),
-            F.sum(F.when(business(), F.col("bus_flag")).otherwise(0)).alias("ebh"),
-        )
-        parts.append(
-            per_block.groupBy("criterion").agg(
-                F.count("*").alias("total_blocks"),
-                F.count_if(F.col("ever") == 1).alias("eligible_blocks"),
-                F.sum("h").alias("total_hours"),
-                F.sum("eh").alias("eligible_hours"),
-                F.sum("bh").alias("total_business_hours"),
-                F.sum("ebh").alias("eligible_business_hours"),
-            ).withColumn("horizon", F.lit(hname))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    per_block = {}
+    for horizon, most in horizons.items():
+        within = F.lit(True) if most is None else F.col("time_from_vent") <= most
+        per_block |= {f"{horizon} h": within, f"{horizon} bh": within & business()}
+        for name, (every, in_business) in criteria.items():
+            per_block[f"{horizon} {name} eh"] = within & (F.col(every) == 1)
+            per_block[f"{horizon} {name} ebh"] = within & business() & (F.col(in_business) == 1)
+    blocks = flagged.groupBy(KEY).agg(*[F.count_if(rows).alias(name) for name, rows in per_block.items()])
+    totals = blocks.agg(*[F.sum(f"`{n}`").alias(n) for n in per_block], *[F.count_if(F.col(f"`{n}`") > 0).alias(f"{n} blocks") for n in per_block])
+    columns = ["total_blocks", "eligible_blocks", "total_hours", "eligible_hours", "total_business_hours", "eligible_business_hours"]
+
+    def cell(horizon: str, name: str) -> Column:
+        own = f"{horizon} {name}"
+        sources = [f"{horizon} h blocks", f"{own} eh blocks", f"{horizon} h", f"{own} eh", f"{horizon} bh", f"{own} ebh"]
+        return F.struct(F.lit(horizon).alias("horizon"), F.lit(name).alias("criterion"), *[F.col(f"`{s}`").alias(c) for s, c in zip(sources, columns)])
+
+    out = totals.select(F.inline(F.array(*[cell(h, c) for h in horizons for c in criteria]))).where("total_blocks > 0")
 
     def pct(a: str, b: str) -> Column:
         return F.lit(100.0) * F.col(a) / F.when(F.col(b) != 0, F.col(b))
@@ -91,14 +85,13 @@ def daily_trend(flagged: DataFrame, criteria: Mapping[str, str], max_clock: int
 
 def eligible_fraction_ecdf(flagged: DataFrame, criteria: Mapping[str, str]) -> DataFrame:
     """Distribution over blocks of the eligible share of their hours."""
-    long = stack_criteria(flagged, criteria, [KEY])
-    per_block = long.groupBy("criterion", KEY).agg(F.avg("flag").alias("fraction"))
-    counts = per_block.groupBy("criterion", "fraction").agg(F.count("*").alias("n_blocks"))
-    w = Window.partitionBy("criterion").orderBy("fraction").rowsBetween(Window.unboundedPreceding, 0)
-    return counts.select(
-        "criterion", "fraction", F.col("n_blocks").cast("long"),
-        (F.sum("n_blocks").over(w) / F.sum("n_blocks").over(Window.partitionBy("criterion"))).alias("cum_share"),
-    )
+    shares = flagged.groupBy(KEY).agg(*[F.avg(flag).alias(flag) for flag in criteria.values()])
+    counts = stack_criteria(shares, criteria, [], ("fraction",)).groupBy("criterion", "fraction").agg(F.count("*").alias("n_blocks"))
+    counts = scan.cut(counts)
+    totals = counts.groupBy("criterion").agg(F.sum("n_blocks").alias("_all"))
+    # Nearly every block can have a fraction of its own, so the running sum is shared out.
+    upto = scan.running_sums(scan.add_ranges(counts, ["criterion"], "fraction"), ["criterion"], ["fraction"], {"_upto": F.col("n_blocks")})
+    return upto.join(totals, "criterion").select("criterion", "fraction", "n_blocks", (F.col("_upto") / F.col("_all")).alias("cum_share"))
 
 
 def hour_of_day_profile(flagged: DataFrame, flags: Sequence[str]) -> DataFrame:

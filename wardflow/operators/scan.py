@@ -57,6 +57,15 @@ def add_ranges(df: DataFrame, part: Sequence[str], value: str, ranges: int = 32)
     return df.join(cuts, list(part)).withColumn(CHUNK, chunk).drop("_cuts")
 
 
+def add_sorted_ranges(df: DataFrame, part: Sequence[str], order: Sequence) -> DataFrame:
+    """Add ``_chunk`` as ranges of the whole order, for orders that one value doesn't settle.
+
+    The rows are written with their range, so later steps agree on it.
+    """
+    ranged = df.repartitionByRange(*part, *order_cols(order))
+    return cut(ranged.withColumn(CHUNK, F.spark_partition_id().cast("long")))
+
+
 def _local(part: Sequence[str], order: Sequence, reverse: bool = False, frame: bool = True):
     w = Window.partitionBy(*part, CHUNK).orderBy(*order_cols(order, reverse))
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow) if frame else w

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..operators import clean, eligibility as el, failures as fa, hourly, joins, pooling, profile, reports, severity, survival
+from ..operators import clean, eligibility as el, failures as fa, hourly, joins, pooling, predictors, profile, reports, severity, survival
 from ..operators.severity import SCORES
 from ..operators.joins import PANEL_KEY
 from ..sources.stages import export_csv, export_json
@@ -327,6 +327,27 @@ def subhazard_regression(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, "run string, term string, coef double, se double, hazard_ratio double, n bigint, n_events bigint")
 
 
+#: Covariates of the predictor models as SQL; null where a trait is unknown.
+PREDICTORS = {
+    "age_10": "age_at_admission / 10",
+    "female": "case lower(trim(sex_category)) when 'female' then 1 when 'male' then 0 end",
+    "black": "if(race_group = 'Missing', null, int(race_group = 'Black'))",
+    "other": "if(race_group = 'Missing', null, int(race_group = 'Other'))",
+    "sofa_total": "sofa_total",
+}
+
+
+def eligibility_predictors(spark: SparkSession, path: str) -> DataFrame:
+    """Which traits of patients go with becoming eligible sooner within 72 hours, per criterion.
+
+    Death and discharge compete.  Blocks without one of the traits are left out.
+    """
+    traits = block_features(spark, path).select(KEY, *[F.expr(trait).cast("double").alias(name) for name, trait in PREDICTORS.items()]).dropna()
+    flags = list(fa.NEVER_FLAGS.values())
+    events = censor_at_horizon(spark, path).where(F.col("flag").isin(flags)).withColumnRenamed("flag", "criterion")
+    return predictors.hazard_predictors(events.join(traits, KEY), "criterion", flags, list(PREDICTORS))
+
+
 def pooled_hospital_hazards(spark: SparkSession, path: str) -> DataFrame:
     """The eligibility model fitted in each hospital alone, and its coefficients pooled.
 

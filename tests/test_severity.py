@@ -71,6 +71,12 @@ def test_per_kg_vasopressin_multiplies_by_weight(spark):
     assert clean.convert_doses(df).first().med_dose_converted == 0.04
 
 
+def test_a_weight_of_zero_gives_no_dose_per_kg(spark):
+    rows = [("norepinephrine", 8.0, "mcg/min", 0.0), ("norepinephrine", 0.1, "mcg/kg/min", 0.0), ("norepinephrine", 8.0, "mcg/min", 80.0)]
+    doses = clean.convert_doses(spark.createDataFrame(rows, "med_category string, med_dose double, med_dose_unit string, weight_kg double"))
+    assert [r.med_dose_converted for r in doses.collect()] == [None, 0.1, 0.1]
+
+
 def test_days_share_their_boundaries_and_carry_weight(spark):
     t0 = dt.datetime(2021, 5, 1, 12, 0)
 

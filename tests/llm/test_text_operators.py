@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -245,6 +246,19 @@ def test_word_probabilities_match_all_labellings():
     np.testing.assert_allclose(tagger.toxic(words), expected, rtol=1e-9)
 
 
+def test_training_holds_a_small_part_of_its_words_at_once():
+    rng = np.random.default_rng(7)
+    words = np.array([b"".join(bytes([97 + c]) for c in rng.integers(0, 26, 5)) for _ in range(5000)])
+    texts = [b" ".join(words[rng.integers(0, 5000, 2000)].tolist()) for _ in range(600)]
+    toxic = np.arange(600) % 4 == 0
+    texts = [text + b" offensive" * 3 if bad else text for text, bad in zip(texts, toxic)]
+    tracemalloc.start()
+    tagger = queries.toxicity.trained(texts, toxic, np.ones(600), steps=1, most_chains=100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tagger.weights.any() and peak < 18 * sum(map(len, texts))
+
+
 def test_a_long_text_is_tagged_as_one_chain():
     rng = np.random.default_rng(6)
     odds, begins, moves = np.exp(rng.normal(size=5000)), np.arange(5000) == 0, np.exp([[3.0, -3.0], [-3.0, 3.0]])

@@ -11,6 +11,7 @@ the spans and, over the whole text, the score.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.llm.chunks import mixed
-from wardflow.llm.common import byte_slices
+from wardflow.llm.common import byte_slices, slices
 
 WORD_BYTES = bytes(b if 48 <= b < 58 or 97 <= b < 123 or b > 127 else b + 32 if 65 <= b < 91 else 32 for b in range(256))
 PREFIXES = (4, 5, 6, 8)
@@ -30,6 +31,8 @@ CHAIN = 64
 SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())])
 #: A spelling is offensive from this log-likelihood ratio and this ratio of rates on.
 EVIDENCE, TIMES = 25.0, 20.0
+#: Bytes of a sample's texts, and words, that are worked on at once.
+PART_BYTES, PART_WORDS = 1 << 21, 1 << 18
 
 
 @dataclass
@@ -58,14 +61,18 @@ def read_words(texts: list[bytes]) -> Words:
     return Words(begins, ends, np.searchsorted(stops, begins, side="right"), np.array(features))
 
 
-def in_chains(text: np.ndarray) -> np.ndarray:
-    """Word numbers as columns of up to ``CHAIN`` words of one text; -1 fills up."""
-    new = np.concatenate(([True], text[1:] != text[:-1])) if len(text) else np.zeros(0, bool)
-    first = np.maximum.accumulate(np.where(new, np.arange(len(text)), 0))
-    starts = np.flatnonzero((np.arange(len(text)) - first) % CHAIN == 0)
-    stops = np.append(starts[1:], len(text))
-    at = starts + np.arange(CHAIN)[:, None]
-    return np.where(at < stops, at, -1)
+def in_parts(texts: list[bytes]) -> Iterator[tuple[int, int, Words]]:
+    """The words of some consecutive texts at a time, with the range of these texts."""
+    for start, stop in slices(np.array([len(t) for t in texts], np.int64), PART_BYTES):
+        yield start, stop, read_words(texts[start:stop])
+
+
+def in_chains(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of up to ``CHAIN`` words of one text start and stop."""
+    number = np.arange(len(text), dtype=np.int32)
+    first = np.maximum.accumulate(np.where(np.diff(text, prepend=-1) != 0, number, 0))
+    starts = np.flatnonzero((number - first) % CHAIN == 0)
+    return starts, np.append(starts[1:], len(text))[: len(starts)]
 
 
 def messages(odds: np.ndarray, begins: np.ndarray, moves: np.ndarray, enter: np.ndarray | float = 1.0) -> np.ndarray:
@@ -137,17 +144,26 @@ class Tagger:
         return 1 / (1 + np.exp(-self.slope * self.evidence(words, toxic, texts) - self.offset))
 
 
-def offensive_words(words: Words, toxic_text: np.ndarray) -> np.ndarray:
+def first_in_context(spelling: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The first word of each spelling between its neighbours, apart for toxic and clean texts."""
+    near = np.concatenate(([0], spelling, [0])).astype(np.uint32)
+    context = np.empty(len(spelling), np.uint64)
+    for start in range(0, len(spelling), PART_WORDS):
+        stop = min(start + PART_WORDS, len(spelling))
+        before, own, after = (near[start + i : stop + i].astype(np.uint64) for i in range(3))
+        context[start:stop] = mixed(before * np.uint64(3) + (own << np.uint64(21)) + (after << np.uint64(42))) << np.uint64(1) | toxic[start:stop]
+    # Equal contexts share their low bits, so each part finds its own.
+    parts = (np.flatnonzero(context >> np.uint64(1) & np.uint64(7) == k) for k in range(8))
+    return np.concatenate([at[np.unique(context[at], return_index=True)[1]] for at in parts])
+
+
+def offensive_words(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Training labels: words of toxic texts with an offensive spelling."""
-    toxic = toxic_text[words.text]
-    whole = words.features[-1].astype(np.uint64)
-    near = np.concatenate(([0], whole, [0])).astype(np.uint64)
-    context = mixed(near[:-2] * np.uint64(3) + (near[1:-1] << np.uint64(21)) + (near[2:] << np.uint64(42)))
-    once = np.unique(context << np.uint64(1) | toxic, return_index=True)[1]
+    once = first_in_context(features[-1], toxic)
     share = max(toxic[once].mean(), 1e-9) if len(once) else 0.5
     label = np.zeros(len(toxic), bool)
-    for feature in words.features:
-        bad, all_ = (np.bincount(feature[once], w, 1 << FEATURE_BITS) for w in (toxic[once], np.ones(len(once))))
+    for feature in features:
+        all_, bad = (np.bincount(feature[at], minlength=1 << FEATURE_BITS) for at in (once, once[toxic[once]]))
         good = all_ - bad
         with np.errstate(divide="ignore", invalid="ignore"):
             ratio = np.nan_to_num(bad * np.log(bad / (all_ * share))) + np.nan_to_num(good * np.log(good / (all_ * (1 - share))))
@@ -160,16 +176,24 @@ def trained(texts: list[bytes], toxic: np.ndarray, shares: np.ndarray, steps: in
     """Fit the field to labelled texts; ``shares`` weighs them for the document score.
 
     All runs of words with a toxic one are used, and up to ``most_chains`` others.
+    The texts are read in parts, twice, so their words never lie in memory all at once.
     """
     tagger = Tagger(np.zeros(1 << FEATURE_BITS), -4.0, np.zeros((2, 2)))
-    words = read_words(texts)
-    if len(words.text) and toxic.any() and not toxic.all():
-        label = offensive_words(words, toxic)
-        chains = in_chains(words.text)
-        hot = (label[chains] & (chains >= 0)).any(axis=0)
+    if toxic.any() and not toxic.all():
+        read = [((words.text + start).astype(np.int32), words.features) for start, _, words in in_parts(texts)]
+        text, features = (np.concatenate(part, axis=-1) for part in zip(*read))
+        del read
+        if not len(text):
+            return tagger
+        label = offensive_words(features, toxic[text])
+        starts, stops = in_chains(text)
+        # A run is hot if a toxic word stands in it.
+        hot = np.diff(np.concatenate(([0], np.cumsum(label)))[np.append(starts, len(text))]) > 0
         others = np.flatnonzero(~hot)
         drawn = others[np.random.default_rng(0).permutation(len(others))[:most_chains]]
-        chains = np.hstack([chains[:, hot], chains[:, drawn]])
+        taken = np.concatenate([np.flatnonzero(hot), drawn])
+        at = starts[taken] + np.arange(CHAIN)[:, None]
+        chains = np.where(at < stops[taken], at, -1)
         used = chains >= 0
         begins = ~used
         begins[0] = True
@@ -177,7 +201,7 @@ def trained(texts: list[bytes], toxic: np.ndarray, shares: np.ndarray, steps: in
         counts = np.where(np.arange(chains.shape[1]) < hot.sum(), 1.0, len(others) / max(1, len(drawn)))
         weight = np.broadcast_to(counts, chains.shape)[used]
         pair_weight = np.broadcast_to(counts, chains[1:].shape)[used[1:]]
-        own, target = words.features[:, chains[used]], label[chains[used]].astype(float)
+        own, target = features[:, chains[used]], label[chains[used]].astype(float)
         # Only spellings that occur have a weight to fit.
         present = np.unique(own)
         number = np.zeros(len(tagger.weights), np.int32)
@@ -185,6 +209,7 @@ def trained(texts: list[bytes], toxic: np.ndarray, shares: np.ndarray, steps: in
         own = number[own]
         wanted = np.zeros((2, 2))
         state = np.where(used, label[chains], 0).astype(int)
+        del text, features, label
         np.add.at(wanted, (state[:-1][used[1:]], state[1:][used[1:]]), pair_weight)
         weights, seen = np.zeros(len(present) + 5), np.full(len(present) + 5, 1e-3)
         weights[-5] = tagger.base
@@ -205,7 +230,7 @@ def trained(texts: list[bytes], toxic: np.ndarray, shares: np.ndarray, steps: in
         tagger.weights[present] = weights[:-5]
         tagger.base, tagger.moves = weights[-5], weights[-4:].reshape(2, 2)
         # A line from the evidence to the labels, fitted by Newton steps.
-        x = tagger.evidence(words, tagger.toxic(words), len(texts))
+        x = np.concatenate([tagger.evidence(words, tagger.toxic(words), stop - start) for start, stop, words in in_parts(texts)])
         line, table = np.array([0.0, 0.0]), np.stack([x, np.ones_like(x)])
         for _ in range(25):
             p = 1 / (1 + np.exp(-line @ table))

@@ -29,3 +29,16 @@ def test_more_rows_under_the_same_path_are_other_input(spark, tmp_path):
     assert before == input_state(spark, str(tmp_path), ["vitals", "labs"])
     spark.range(5).write.mode("append").parquet(table)
     assert before != input_state(spark, str(tmp_path), ["vitals", "labs"])
+
+
+def test_wide_rows_are_built_with_code_that_the_jvm_compiles(spark, tmp_path):
+    limit, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(limit)
+
+    def build():
+        rows = spark.range(3)
+        seen.append(int(spark.conf.get(limit)))
+        return rows
+
+    assert StageStore(spark, "wide rows", str(tmp_path)).get_or_write("rows", build).count() == 3
+    assert seen == [8000] and spark.conf.get(limit) == before

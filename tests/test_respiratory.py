@@ -109,3 +109,17 @@ def test_meaningless_tidal_volumes_are_blanked(spark):
     rows = [ps | tv | {"pressure_support_set": 8.0}, ps | tv, tv | {"device_name": "trach"}, tv | {"device_name": "trach", "mode_category": "simv"}, tv]
     found = respiratory.apply_setting_rules(log_of(spark, list(enumerate(rows)))).orderBy("recorded_dttm").collect()
     assert [r.tidal_volume_set for r in found] == [None, 400.0, None, 400.0, 400.0]
+
+
+def test_inferred_devices_change_who_is_neighbour_to_whom(spark):
+    pressures = {"device_name": "a", "peak_inspiratory_pressure_set": 12.0, "pressure_support_set": 8.0}
+    full = {"peep_set": 5.0, "resp_rate_set": 14.0, "tidal_volume_set": 400.0}
+    log = log_of(spark, [(0, MASK), (1, pressures), (1, full), (2, VENT)])
+    # The row with full settings becomes a ventilator row and so moves between the mask and the other row of its time.
+    found = respiratory.infer_device(log, spark.createDataFrame(LABELS, "label string, value string, n_rows bigint"))
+    assert {(r.device_category, r.device_name) for r in found.collect() if r.recorded_dttm.hour == 11} == {("imv", "vent"), (None, "a")}
+
+
+def test_devices_are_inferred_in_one_shuffle_of_the_log(spark):
+    found = respiratory.infer_device(log_of(spark, [(0, VENT)]), spark.createDataFrame(LABELS, "label string, value string, n_rows bigint"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

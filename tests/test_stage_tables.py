@@ -42,3 +42,15 @@ def test_wide_rows_are_built_with_code_that_the_jvm_compiles(spark, tmp_path):
 
     assert StageStore(spark, "wide rows", str(tmp_path)).get_or_write("rows", build).count() == 3
     assert seen == [8000] and spark.conf.get(limit) == before
+
+
+def test_panels_are_built_with_code_that_the_jvm_compiles_soon(spark, tmp_path):
+    names, seen = ["spark.sql.codegen.hugeMethodLimit", "spark.sql.execution.arrow.maxBytesPerBatch"], []
+    before = [spark.conf.get(n) for n in names]
+
+    def build():
+        seen.extend(spark.conf.get(n) for n in names)
+        return spark.range(3)
+
+    assert StageStore(spark, "panel", str(tmp_path)).get_or_write("rows", build, wide=True).count() == 3
+    assert seen == ["2000", str(2**31 - 1)] and [spark.conf.get(n) for n in names] == before

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardflow.operators import cohort, hourly, joins, timeseries
 
@@ -124,3 +125,10 @@ def test_nearest_size_and_ward(spark):
 def test_blocks_found_on_one_side_only(spark):
     a, b = (spark.createDataFrame([(i,) for i in ids], "encounter_block bigint") for ids in ([1, 1, 2], [2, 3]))
     assert {tuple(r) for r in cohort.key_differences(a, b).collect()} == {(1, "grid_only"), (3, "ventilation_only")}
+
+
+def test_hours_of_a_small_table_of_spans_are_made_by_many_tasks(spark):
+    spans = spark.createDataFrame([(b, at(0), at(2)) for b in range(40)], "encounter_block bigint, block_vent_start_dttm timestamp, block_last_vital_dttm timestamp")
+    hours = timeseries.hourly_grid(spans.coalesce(1)).withColumn("task", F.spark_partition_id())
+    assert hours.count() == 120
+    assert hours.select("task").distinct().count() > 4

@@ -58,3 +58,8 @@ def test_first_hour_rows_pick_the_first_qualifying_hour(spark, sf001):
     hit = rows[rows.patel_flag == 1].sort_values("time_from_vent").groupby("encounter_block").first().sort_index()
     assert list(got.index) == list(hit.index)
     np.testing.assert_allclose(got.max_peep_set.to_numpy(dtype=float), hit.max_peep_set.to_numpy(dtype=float), equal_nan=True)
+
+
+def test_missingness_after_the_fills_is_read_from_the_flagged_panel(spark, sf001):
+    plan = analysis.fill_missingness(spark, sf001)._jdf.queryExecution().toString()
+    assert "MapInArrow" not in plan  # the gaps aren't filled a second time
